@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tripworks.jobs import checks, reference_sql as R, reports, warehouse
+from tripworks.jobs import checks, lake, reference_sql as R, reports, warehouse
 
 CASES = {
     "dim_zones": (warehouse.dim_zones, R.DIM_ZONES),
@@ -38,6 +38,16 @@ CASES = {
     "orphan_zone_refs": (checks.orphan_zone_refs, R.ORPHAN_ZONE_REFS),
     "feed_freshness": (checks.feed_freshness, R.FEED_FRESHNESS),
     "table_profile": (checks.table_profile, R.TABLE_PROFILE),
+    "feed_partitioned_table": (lake.feed_partitioned_table, R.YELLOW_BY_PICKUP_DATE),
+    "feed_clustered_table": (lake.feed_clustered_table, R.YELLOW_BY_PICKUP_DATE),
+    "pruned_distinct_vendors": (lake.pruned_distinct_vendors, R.PRUNED_DISTINCT_VENDORS),
+    "partition_row_stats": (lake.partition_row_stats, R.PARTITION_ROW_STATS),
+    "trips_in_period": (lake.trips_in_period, R.TRIPS_IN_PERIOD),
+    "base_trips_in_period": (lake.base_trips_in_period, R.BASE_TRIPS_IN_PERIOD),
+    "time_grain_partitions": (lake.time_grain_partitions, R.TIME_GRAIN_PARTITIONS),
+    "retention_purge": (lake.retention_purge, R.RETENTION_PURGE),
+    "recluster_partitions": (lake.recluster_partitions, R.YELLOW_BY_PICKUP_DATE),
+    "feed_external_table": (lake.feed_external_table, R.FEED_EXTERNAL_TABLE),
 }
 
 

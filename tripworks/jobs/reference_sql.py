@@ -296,3 +296,31 @@ TABLE_PROFILE = "\nUNION ALL\n".join(
   '{d}' AS data_type, (SELECT count(*) FROM {t}) AS row_count,
   (SELECT count(*) FROM {t} WHERE "{c}" IS NULL) AS null_count"""
     for t, cols in _PROFILED.items() for i, (c, d) in enumerate(cols))
+
+# ------------------------------------------------------------------ lake layout
+
+YELLOW_BY_PICKUP_DATE = """SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date
+FROM yellow_trips"""
+
+PRUNED_DISTINCT_VENDORS = """SELECT DISTINCT VendorID FROM yellow_trips
+WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2019-06-30'"""
+
+PARTITION_ROW_STATS = """SELECT 'yellow_tripdata_partitioned' AS table_name,
+  strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d') AS partition_id, count(*) AS total_rows
+FROM yellow_trips GROUP BY 2"""
+
+TRIPS_IN_PERIOD = """SELECT count(*) AS trips FROM yellow_trips
+WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2020-12-31'
+  AND VendorID IN (1)"""
+
+BASE_TRIPS_IN_PERIOD = """SELECT count(*) AS trips FROM fhv_trips
+WHERE CAST(dropoff_datetime AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2019-02-01'
+  AND dispatching_base_num IN ('B10451', 'B11000', 'B15555')"""
+
+TIME_GRAIN_PARTITIONS = """SELECT *, strftime(tpep_pickup_datetime, '%Y%m') AS partition_id
+FROM yellow_trips"""
+
+RETENTION_PURGE = """SELECT * FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2020-01-02 00:00:00+00'"""
+
+FEED_EXTERNAL_TABLE = "SELECT * FROM yellow_trips"
