@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tripworks.jobs import checks, lake, reference_sql as R, reports, warehouse
+from tripworks.jobs import checks, lake, reference_sql as R, reports, streams, warehouse
 
 CASES = {
     "dim_zones": (warehouse.dim_zones, R.DIM_ZONES),
@@ -48,6 +48,22 @@ CASES = {
     "retention_purge": (lake.retention_purge, R.RETENTION_PURGE),
     "recluster_partitions": (lake.recluster_partitions, R.YELLOW_BY_PICKUP_DATE),
     "feed_external_table": (lake.feed_external_table, R.FEED_EXTERNAL_TABLE),
+    "ride_stream_decode": (streams.ride_stream_decode, R.RIDE_STREAM_DECODE),
+    "vendor_ride_counts": (streams.vendor_ride_counts, R.VENDOR_RIDE_COUNTS),
+    "vendor_count_state_read": (streams.vendor_count_state_read, R.VENDOR_RIDE_COUNTS),
+    "vendor_minute_counts": (streams.vendor_minute_counts, R.VENDOR_MINUTE_COUNTS),
+    "vendor_sliding_counts": (streams.vendor_sliding_counts, R.VENDOR_SLIDING_COUNTS),
+    "ride_event_time_counts": (streams.ride_event_time_counts, R.RIDE_EVENT_TIME_COUNTS),
+    "vendor_session_counts": (streams.vendor_session_counts, R.VENDOR_SESSION_COUNTS),
+    "ride_amount_branch": (streams.ride_amount_branch, R.RIDE_AMOUNT_BRANCH),
+    "ride_stream_tap": (streams.ride_stream_tap, R.RIDE_STREAM_TAP),
+    "ride_stream_sql": (streams.ride_stream_sql, R.RIDE_STREAM_SQL),
+    "ride_stream_to_table": (streams.ride_stream_to_table, R.RIDE_STREAM_DECODE),
+    "vendor_state_join": (streams.vendor_state_join, R.VENDOR_STATE_JOIN),
+    "latest_ride_per_vendor": (streams.latest_ride_per_vendor, R.LATEST_RIDE_PER_VENDOR),
+    "ride_version_conform": (streams.ride_version_conform, R.RIDE_VERSION_CONFORM),
+    "trip_stream_zone_lookup": (streams.trip_stream_zone_lookup, R.TRIP_STREAM_ZONE_LOOKUP),
+    "event_stream_join": (streams.event_stream_join, R.EVENT_STREAM_JOIN),
 }
 
 

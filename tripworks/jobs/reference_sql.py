@@ -324,3 +324,134 @@ RETENTION_PURGE = """SELECT * FROM yellow_trips
 WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2020-01-02 00:00:00+00'"""
 
 FEED_EXTERNAL_TABLE = "SELECT * FROM yellow_trips"
+
+# ------------------------------------------------------------------ ride topic
+
+# Messages whose value is a JSON object, with that object as ``o``.
+_RIDE_OBJECTS = """(SELECT partition, "offset", "timestamp", key, value, topic,
+  CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS o
+  FROM (SELECT *, try(decode(value)) AS t FROM ride_messages))"""
+
+_INT_OK = ("(json_type(o, '$.{f}') IN ('UBIGINT', 'BIGINT') AND "
+           "TRY_CAST(o->>'$.{f}' AS INTEGER) IS NOT NULL)")
+_NUM_OK = "json_type(o, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+_VALID_CONDITION = " AND ".join(
+    [_INT_OK.format(f=f) for f in ("vendorId", "passenger_count", "payment_type")] +
+    [_NUM_OK.format(f=f) for f in ("trip_distance", "total_amount")])
+
+VALID_RIDES_SQL = f"""(SELECT partition, "offset", "timestamp", key, value, o,
+  CAST(o->>'$.vendorId' AS INTEGER) AS vendorId,
+  CAST(o->>'$.passenger_count' AS INTEGER) AS passenger_count,
+  CAST(o->>'$.trip_distance' AS DOUBLE) AS trip_distance,
+  CAST(o->>'$.payment_type' AS INTEGER) AS payment_type,
+  CAST(o->>'$.total_amount' AS DOUBLE) AS total_amount
+FROM {_RIDE_OBJECTS} WHERE o IS NOT NULL AND {_VALID_CONDITION})"""
+
+RIDE_STREAM_DECODE = f"""SELECT partition, "offset", "timestamp", vendorId, passenger_count,
+  trip_distance, payment_type, total_amount FROM {VALID_RIDES_SQL}"""
+
+VENDOR_RIDE_COUNTS = f"SELECT vendorId, count(*) AS rides FROM {VALID_RIDES_SQL} GROUP BY 1"
+
+VENDOR_MINUTE_COUNTS = f"""SELECT date_trunc('minute', "timestamp") AS window_start,
+  date_trunc('minute', "timestamp") + INTERVAL 1 MINUTE AS window_end, vendorId,
+  count(*) AS rides FROM {VALID_RIDES_SQL} GROUP BY 1, 2, 3"""
+
+VENDOR_SLIDING_COUNTS = f"""WITH starts AS (
+  SELECT vendorId, to_timestamp(floor(epoch("timestamp") / 300) * 300) AS s
+  FROM {VALID_RIDES_SQL})
+SELECT w AS window_start, w + INTERVAL 10 MINUTE AS window_end, vendorId, count(*) AS rides
+FROM (SELECT vendorId, s AS w FROM starts
+      UNION ALL SELECT vendorId, s - INTERVAL 5 MINUTE FROM starts)
+GROUP BY 1, 2, 3"""
+
+RIDE_EVENT_TIME_COUNTS = f"""SELECT date_trunc('minute', et) AS window_start,
+  date_trunc('minute', et) + INTERVAL 1 MINUTE AS window_end, vendorId, count(*) AS rides
+FROM (SELECT vendorId, try_strptime(o->>'$.tpep_pickup_datetime', '%Y-%m-%d %H:%M:%S') AS et
+      FROM {VALID_RIDES_SQL}) WHERE et IS NOT NULL GROUP BY 1, 2, 3"""
+
+VENDOR_SESSION_COUNTS = f"""WITH ordered AS (
+  SELECT vendorId, "timestamp" AS ts,
+    CASE WHEN lag("timestamp") OVER (PARTITION BY vendorId ORDER BY "timestamp") IS NULL
+           OR "timestamp" - lag("timestamp") OVER (PARTITION BY vendorId ORDER BY "timestamp")
+              >= INTERVAL 60 SECOND THEN 1 ELSE 0 END AS starts
+  FROM {VALID_RIDES_SQL}),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY vendorId ORDER BY ts
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM ordered)
+SELECT vendorId, min(ts) AS session_start, max(ts) + INTERVAL 60 SECOND AS session_end,
+  count(*) AS rides FROM numbered GROUP BY vendorId, session"""
+
+RIDE_AMOUNT_BRANCH = f"""SELECT partition, "offset",
+  CASE WHEN total_amount >= 40.0 THEN 'high' ELSE 'low' END AS branch, key, value
+FROM {VALID_RIDES_SQL}"""
+
+RIDE_STREAM_TAP = """SELECT key, value, topic, partition, "offset", "timestamp"
+FROM ride_messages"""
+
+RIDE_STREAM_SQL = f"""SELECT payment_type, count(*) AS rides, sum(total_amount) AS total_amount,
+  avg(trip_distance) AS avg_trip_distance FROM {VALID_RIDES_SQL} GROUP BY 1"""
+
+VENDOR_STATE_JOIN = f"""WITH v AS (SELECT * FROM {VALID_RIDES_SQL}),
+latest AS (SELECT vendorId,
+  arg_max(struct_pack(p := partition, o := "offset", t := "timestamp", a := total_amount),
+          struct_pack(t := "timestamp", p := partition, o := "offset")) AS m
+  FROM v GROUP BY 1)
+SELECT c.vendorId, c.rides, m.p AS last_partition, m.o AS last_offset, m.t AS last_timestamp,
+  m.a AS last_total_amount
+FROM (SELECT vendorId, count(*) AS rides FROM v GROUP BY 1) c JOIN latest USING (vendorId)"""
+
+LATEST_RIDE_PER_VENDOR = """WITH keyed AS (
+  SELECT TRY_CAST(json_extract(try(decode(key)), '$.vendorId') AS INTEGER) AS vendorId,
+    json_type(try(decode(key)), '$.vendorId') AS kt, partition, "offset", "timestamp", value
+  FROM ride_messages),
+per_partition AS (SELECT vendorId, partition,
+  arg_max(struct_pack(p := partition, o := "offset", t := "timestamp", v := value), "offset") AS m
+  FROM keyed WHERE vendorId IS NOT NULL AND kt IN ('UBIGINT', 'BIGINT') GROUP BY 1, 2)
+SELECT vendorId, m.p AS partition, m.o AS "offset", m.t AS "timestamp", m.v AS value FROM (
+  SELECT vendorId, arg_max(m, struct_pack(t := m.t, p := m.p, o := m.o)) AS m
+  FROM per_partition GROUP BY 1)"""
+
+_LENIENT_INT = ("CASE WHEN json_type(o, '$.{f}') IN ('UBIGINT', 'BIGINT') OR "
+                "(json_type(o, '$.{f}') = 'VARCHAR' AND regexp_full_match(trim(o->>'$.{f}'), "
+                "'-?[0-9]+')) THEN TRY_CAST(trim(o->>'$.{f}') AS INTEGER) END")
+_LENIENT_NUM = ("CASE WHEN json_type(o, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR "
+                "(json_type(o, '$.{f}') = 'VARCHAR' AND regexp_full_match(trim(o->>'$.{f}'), "
+                "'-?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?')) "
+                "THEN TRY_CAST(trim(o->>'$.{f}') AS DOUBLE) END")
+
+_RIDE_FIELD_NAMES = ("vendorId", "passenger_count", "trip_distance", "payment_type",
+                     "total_amount")
+
+RIDE_VERSION_CONFORM = f"""WITH c AS (SELECT partition, "offset", o,
+  {_LENIENT_INT.format(f='vendorId')} AS vendorId,
+  {_LENIENT_INT.format(f='passenger_count')} AS passenger_count,
+  {_LENIENT_NUM.format(f='trip_distance')} AS trip_distance,
+  {_LENIENT_INT.format(f='payment_type')} AS payment_type,
+  {_LENIENT_NUM.format(f='total_amount')} AS total_amount,
+  o->>'$.tpep_pickup_datetime' AS pickup_text,
+  try_strptime(o->>'$.tpep_pickup_datetime', '%Y-%m-%d %H:%M:%S') AS pickup
+  FROM {_RIDE_OBJECTS}),
+r AS (SELECT *, CASE
+  WHEN o IS NULL THEN 'unparsable'
+  WHEN {' OR '.join(f"coalesce(json_type(o, '$.{f}'), 'NULL') = 'NULL'" for f in _RIDE_FIELD_NAMES)}
+    THEN 'missing_field'
+  WHEN {' OR '.join(f"{f} IS NULL" for f in _RIDE_FIELD_NAMES)}
+    OR (pickup_text IS NOT NULL AND pickup IS NULL) THEN 'bad_type'
+  END AS reject_reason FROM c)
+SELECT partition, "offset",
+  {', '.join(f"CASE WHEN reject_reason IS NULL THEN {f} END AS {f}" for f in _RIDE_FIELD_NAMES)},
+  CASE WHEN reject_reason IS NULL THEN pickup END AS pickup_datetime, reject_reason FROM r"""
+
+# ------------------------------------------------------------------ other streams
+
+TRIP_STREAM_ZONE_LOOKUP = """SELECT t.hvfhs_license_num, t.pickup_datetime, t.PULocationID,
+  pz.Zone AS pickup_zone, t.DOLocationID, dz.Zone AS dropoff_zone
+FROM hvfhv_trips t
+LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID"""
+
+EVENT_STREAM_JOIN = """SELECT c.event_id AS click_id, p.event_id AS purchase_id,
+  c.user_id AS user_id, c.ts AS click_ts, p.ts AS purchase_ts
+FROM events c JOIN events p ON c.user_id = p.user_id
+  AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 10 MINUTE
+WHERE c.event_type = 'click' AND p.event_type = 'purchase'"""
