@@ -64,6 +64,8 @@ CASES = {
     "ride_version_conform": (streams.ride_version_conform, R.RIDE_VERSION_CONFORM),
     "trip_stream_zone_lookup": (streams.trip_stream_zone_lookup, R.TRIP_STREAM_ZONE_LOOKUP),
     "event_stream_join": (streams.event_stream_join, R.EVENT_STREAM_JOIN),
+    "ride_json_publish": (streams.ride_json_publish, R.RIDE_JSON_PUBLISH),
+    "harmonize_yellow_layouts": (warehouse.harmonize_yellow_layouts, R.HARMONIZE_YELLOW_LAYOUTS),
 }
 
 

@@ -455,3 +455,30 @@ EVENT_STREAM_JOIN = """SELECT c.event_id AS click_id, p.event_id AS purchase_id,
 FROM events c JOIN events p ON c.user_id = p.user_id
   AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 10 MINUTE
 WHERE c.event_type = 'click' AND p.event_type = 'purchase'"""
+
+RIDE_JSON_PUBLISH = """SELECT encode('{"vendorId":' || VendorID || '}') AS key,
+  encode('{"vendorId":' || VendorID || ',"passenger_count":' || passenger_count ||
+         ',"trip_distance":' || CAST(trip_distance AS VARCHAR) ||
+         ',"payment_type":' || payment_type ||
+         ',"total_amount":' || CAST(total_amount AS VARCHAR) || '}') AS value
+FROM yellow_trips
+WHERE VendorID IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
+  AND payment_type IS NOT NULL AND total_amount IS NOT NULL"""
+
+_LEGACY_PAYMENT = """CASE upper({c}) WHEN 'CREDIT' THEN 1 WHEN 'CRD' THEN 1 WHEN 'CASH' THEN 2
+  WHEN 'CSH' THEN 2 WHEN 'NO CHARGE' THEN 3 WHEN 'NOC' THEN 3 WHEN 'DISPUTE' THEN 4
+  WHEN 'DIS' THEN 4 WHEN 'UNK' THEN 5 END"""
+_LEGACY_RATE = "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+HARMONIZE_YELLOW_LAYOUTS = f"""SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+  passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
+  payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+  total_amount, congestion_surcharge, 'current' AS layout, source_file FROM yellow_trips
+UNION ALL SELECT NULL, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+  {_LEGACY_RATE.format(c='rate_code')}, store_and_fwd_flag, NULL, NULL,
+  {_LEGACY_PAYMENT.format(c='payment_type')}, fare_amount, surcharge, mta_tax, tip_amount,
+  tolls_amount, NULL, total_amount, NULL, 'mid', source_file FROM yellow_mid_layout
+UNION ALL SELECT NULL, Trip_Pickup_DateTime, Trip_Dropoff_DateTime, Passenger_Count,
+  Trip_Distance, {_LEGACY_RATE.format(c='Rate_Code')}, store_and_forward, NULL, NULL,
+  {_LEGACY_PAYMENT.format(c='Payment_Type')}, Fare_Amt, surcharge, mta_tax, Tip_Amt, Tolls_Amt,
+  NULL, Total_Amt, NULL, 'old', source_file FROM yellow_old_layout"""

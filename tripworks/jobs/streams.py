@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripworks.operators.relational import checked_broadcast
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table
-from tripworks.streaming import rides, runner
+from tripworks.streaming import rides, runner, topics
 
 TOPIC = "ride_messages"
 
@@ -264,3 +264,45 @@ def event_stream_join(spark: SparkSession, root: str, within: str = "10 minutes"
         "purchase_ts")
     runner.append_files(pairs, f"{area}/out", f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/out")
+
+
+def ride_json_publish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
+    """Yellow trips published as keyed five-field JSON ride messages.
+
+    Messages are partitioned by key (vendor) and keep the input row order
+    (file, then row position) within each partition. Returns the published
+    messages as read back from the topic folder.
+    """
+    area = work_path(spark, "ride_json_publish")
+    trips = read_table(spark, root, "yellow_trips").select(
+        "*", F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"))
+    messages = rides.ride_json_messages(trips, keep=["__file", "__row"])
+    topics.publish(messages, ["__file", "__row"], partitions, f"{area}/topic")
+    return spark.read.parquet(f"{area}/topic").select("key", "value")
+
+
+def ride_stream_table_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each streamed valid ride joined with its vendor's current row in a
+    table kept from the changelog of valid rides (the vendor's latest ride).
+
+    One query keeps the table (an upsert log of the per-vendor latest ride);
+    the enrichment query joins every micro-batch with the table as it stands
+    when that batch runs: one snapshot per micro-batch, broadcast when small.
+    """
+    area = work_path(spark, "ride_stream_table_enrich")
+    runner.upsert_log(rides.latest_valid_ride(_valid(spark, root)), f"{area}/table",
+                      f"{area}/checkpoint-table")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        table = checked_broadcast(runner.latest_rows(spark, f"{area}/table", ["vendorId"]).select(
+            "vendorId", F.col("last_offset").alias("vendor_last_offset"),
+            F.col("last_timestamp").alias("vendor_last_timestamp"),
+            F.col("last_total_amount").alias("vendor_last_total_amount")))
+        out = batch.join(table, "vendorId", "left")
+        out.write.mode("overwrite").parquet(f"{area}/enriched/batch_id={batch_id}")
+
+    runner.run_batches(_valid(spark, root), enrich, f"{area}/checkpoint-enrich")
+    return spark.read.parquet(f"{area}/enriched").select(
+        "partition", "offset", "timestamp", "vendorId", "total_amount",
+        "vendor_last_offset", "vendor_last_timestamp", "vendor_last_total_amount")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.operators.layout import incremental_append, materialize, parquet_settings
-from tripworks.plans import core, staging
+from tripworks.plans import core, harmonize, staging
 from tripworks.plans.quality import DataTestFailure
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table
@@ -136,3 +136,11 @@ def incremental_trip_load(spark: SparkSession, root: str, existing_files=("2019-
         incremental_append(spark, batch, table_path, "tripid", time_col="pickup_datetime",
                            staging=f"{location}/incoming-{attempt}")
     return spark.read.parquet(table_path)
+
+
+def harmonize_yellow_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Current, middle and oldest yellow layouts in the current yellow
+    columns, with ``layout`` and ``source_file``."""
+    return harmonize.harmonize(read_table(spark, root, "yellow_trips"),
+                               read_table(spark, root, "yellow_mid_layout"),
+                               read_table(spark, root, "yellow_old_layout"))

@@ -8,6 +8,8 @@ timestamp.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,11 +90,12 @@ def key_vendor(messages: DataFrame) -> Column:
 # ------------------------------------------------------------ publishing
 
 
-def ride_json_messages(trips: DataFrame) -> DataFrame:
+def ride_json_messages(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Yellow trips as keyed five-field JSON ride messages.
 
     Rows with a NULL in any of the five fields are not published. Fields
     keep this order; doubles print in their shortest round-trip form.
+    ``keep`` carries extra columns along (such as a position to order by).
     """
     cols = {"vendorId": "VendorID", "passenger_count": "passenger_count",
             "trip_distance": "trip_distance", "payment_type": "payment_type",
@@ -103,7 +106,8 @@ def ride_json_messages(trips: DataFrame) -> DataFrame:
     return trips.where(complete).select(
         F.to_json(F.struct(F.col("VendorID").alias("vendorId"))).cast("binary").alias("key"),
         F.to_json(F.struct(*[F.col(src).alias(name) for name, src in cols.items()]))
-        .cast("binary").alias("value"))
+        .cast("binary").alias("value"),
+        *keep)
 
 
 # ------------------------------------------------------------ routing
