@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tripworks.jobs import checks, lake, reference_sql as R, reports, streams, warehouse
+from tripworks.jobs import checks, lake, reference_sql as R, reports, streams, tips, warehouse
 
 CASES = {
     "dim_zones": (warehouse.dim_zones, R.DIM_ZONES),
@@ -66,6 +66,8 @@ CASES = {
     "event_stream_join": (streams.event_stream_join, R.EVENT_STREAM_JOIN),
     "ride_json_publish": (streams.ride_json_publish, R.RIDE_JSON_PUBLISH),
     "harmonize_yellow_layouts": (warehouse.harmonize_yellow_layouts, R.HARMONIZE_YELLOW_LAYOUTS),
+    "tip_feature_table": (tips.tip_feature_table, R.TIP_FEATURE_TABLE),
+    "tip_feature_info": (tips.tip_feature_info, R.TIP_FEATURE_INFO),
 }
 
 

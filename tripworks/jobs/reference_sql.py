@@ -482,3 +482,30 @@ UNION ALL SELECT NULL, Trip_Pickup_DateTime, Trip_Dropoff_DateTime, Passenger_Co
   Trip_Distance, {_LEGACY_RATE.format(c='Rate_Code')}, store_and_forward, NULL, NULL,
   {_LEGACY_PAYMENT.format(c='Payment_Type')}, Fare_Amt, surcharge, mta_tax, Tip_Amt, Tolls_Amt,
   NULL, Total_Amt, NULL, 'old', source_file FROM yellow_old_layout"""
+
+# ------------------------------------------------------------------ tip regression
+
+TIP_FEATURE_TABLE = """SELECT passenger_count, trip_distance, CAST(PULocationID AS VARCHAR)
+  AS PULocationID, CAST(DOLocationID AS VARCHAR) AS DOLocationID,
+  CAST(payment_type AS VARCHAR) AS payment_type, fare_amount, tolls_amount, tip_amount
+FROM yellow_trips WHERE fare_amount IS NOT NULL AND fare_amount <> 0"""
+
+
+def _numeric_info(c: str) -> str:
+    return f"""SELECT '{c}' AS input, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max,
+  avg({c})::DOUBLE AS mean, quantile_disc({c}, 0.5)::DOUBLE AS median,
+  stddev_samp({c})::DOUBLE AS stddev, NULL::BIGINT AS category_count,
+  count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM labelled"""
+
+
+def _category_info(c: str) -> str:
+    return f"""SELECT '{c}', NULL, NULL, NULL, NULL, NULL, count(DISTINCT {c}),
+  count(*) FILTER (WHERE {c} IS NULL) FROM labelled"""
+
+
+TIP_FEATURE_INFO = f"WITH labelled AS ({TIP_FEATURE_TABLE} AND tip_amount IS NOT NULL)\n" + \
+    "\nUNION ALL\n".join(
+        _numeric_info(c) if c in ("passenger_count", "trip_distance", "fare_amount",
+                                  "tolls_amount") else _category_info(c)
+        for c in ("passenger_count", "trip_distance", "PULocationID", "DOLocationID",
+                  "payment_type", "fare_amount", "tolls_amount"))
