@@ -9,6 +9,8 @@ twice on the same checkpoint; the second run finds nothing new.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tripworks.streaming import rides, runner, topics
 
 TOPIC = "ride_messages"
 
+log = logging.getLogger(__name__)
+
 DECODED_COLUMNS = ["partition", "offset", "timestamp", *rides.RIDE_FIELDS]
 
 
@@ -306,3 +310,33 @@ def ride_stream_table_enrich(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{area}/enriched").select(
         "partition", "offset", "timestamp", "vendorId", "total_amount",
         "vendor_last_offset", "vendor_last_timestamp", "vendor_last_total_amount")
+
+
+def ride_avro_publish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
+    """Yellow trips published as Avro ride messages.
+
+    Rows that cannot be encoded (a NULL field) are counted, logged and
+    skipped; the rest are published keyed by vendor in input row order.
+    """
+    area = work_path(spark, "ride_avro_publish")
+    trips = read_table(spark, root, "yellow_trips").select(
+        "*", F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"))
+    messages = rides.ride_avro_messages(trips, keep=["__file", "__row"]).cache()
+    failed = messages.where(~rides.encodable(messages)).count()
+    if failed:
+        log.warning("ride_avro_publish: %d rows could not be encoded and were skipped", failed)
+    topics.publish(messages.where(rides.encodable(messages)), ["__file", "__row"], partitions,
+                   f"{area}/topic")
+    messages.unpersist()
+    return spark.read.parquet(f"{area}/topic").select("key", "value")
+
+
+def decode_avro_rides(messages: DataFrame) -> DataFrame:
+    """The five ride fields of every Avro message that decodes; the others
+    are counted and logged, then skipped."""
+    decoded = rides.decode_avro(messages).cache()
+    failed = decoded.where(F.col("ride").isNull()).count()
+    if failed:
+        log.warning("ride_avro_decode: %d messages failed to decode and were skipped", failed)
+    return decoded.where(F.col("ride").isNotNull()).select("ride.*")

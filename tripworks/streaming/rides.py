@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripworks.functions import avro
 from tripworks.schemas import flat_schema
 
 RIDE_FIELDS = ("vendorId", "passenger_count", "trip_distance", "payment_type", "total_amount")
@@ -110,6 +111,35 @@ def ride_json_messages(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep)
 
 
+AVRO_KEY = flat_schema("vendorId int")
+AVRO_VALUE = flat_schema(
+    "vendorId int, passenger_count int, trip_distance float, payment_type int, "
+    "total_amount float")
+
+
+def ride_avro_messages(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Yellow trips as Avro ride messages (plain binary, no header): key
+    ``{vendorId int}``, value of the five ride fields with the doubles
+    narrowed to 32-bit floats. A row with a NULL field has no encoding:
+    its ``value`` is NULL (see :func:`encodable`)."""
+    key = avro.encode_record([(F.col("VendorID"), "int")])
+    value = avro.encode_record([
+        (F.col("VendorID"), "int"), (F.col("passenger_count"), "int"),
+        (F.col("trip_distance"), "float"), (F.col("payment_type"), "int"),
+        (F.col("total_amount"), "float")])
+    return trips.select(key.alias("key"), value.alias("value"), *keep)
+
+
+def encodable(messages: DataFrame) -> Column:
+    return F.col("value").isNotNull()
+
+
+def decode_avro(messages: DataFrame) -> DataFrame:
+    """Ride records decoded from Avro values; ``ride`` is NULL for a value
+    that does not decode."""
+    return messages.withColumn("ride", avro.decoder(AVRO_VALUE)(F.col("value")))
+
+
 # ------------------------------------------------------------ routing
 
 
