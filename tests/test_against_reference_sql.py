@@ -68,6 +68,7 @@ CASES = {
     "harmonize_yellow_layouts": (warehouse.harmonize_yellow_layouts, R.HARMONIZE_YELLOW_LAYOUTS),
     "tip_feature_table": (tips.tip_feature_table, R.TIP_FEATURE_TABLE),
     "tip_feature_info": (tips.tip_feature_info, R.TIP_FEATURE_INFO),
+    "ride_stream_quarantine": (streams.ride_stream_quarantine, R.RIDE_STREAM_QUARANTINE),
 }
 
 

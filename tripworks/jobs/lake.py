@@ -21,6 +21,20 @@ from tripworks.sources.tables import read_table, table_path
 
 PICKUP = "tpep_pickup_datetime"
 
+# Layouts already written in this process: (context, data folder, layout) ->
+# (path, schema). Jobs that only read a layout reuse it instead of
+# rewriting it; the jobs that produce a layout always write a fresh one.
+_layouts: dict[tuple[int, str, str], tuple[str, T.StructType]] = {}
+
+
+def _layout(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
+    key = (id(spark.sparkContext), root, kind)
+    if key not in _layouts:
+        path = work_path(spark, f"yellow_tripdata_{kind}")
+        _layouts[key] = (path, build(path))
+    path, schema = _layouts[key]
+    return layout.read_partitioned(spark, path, schema)
+
 
 def _yellow(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "yellow_trips")
@@ -35,32 +49,38 @@ def write_yellow_by_day(spark: SparkSession, yellow: DataFrame, path: str,
     return layout.with_column_schema(yellow.schema, "pickup_date", T.DateType())
 
 
+def _write_layout(spark: SparkSession, root: str, kind: str, cluster_by=()) -> DataFrame:
+    """Writes a fresh layout and makes it the one later readers use."""
+    path = work_path(spark, f"yellow_tripdata_{kind}")
+    schema = write_yellow_by_day(spark, _yellow(spark, root), path, cluster_by=cluster_by)
+    _layouts[(id(spark.sparkContext), root, kind)] = (path, schema)
+    return layout.read_partitioned(spark, path, schema)
+
+
 def feed_partitioned_table(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips written with one partition per pickup date, read back."""
-    path = work_path(spark, "yellow_tripdata_partitioned")
-    schema = write_yellow_by_day(spark, _yellow(spark, root), path)
-    return layout.read_partitioned(spark, path, schema)
+    return _write_layout(spark, root, "partitioned")
 
 
 def feed_clustered_table(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips partitioned by pickup date and ordered by vendor in every
     file, so vendor filters skip row groups; read back."""
-    path = work_path(spark, "yellow_tripdata_clustered")
-    schema = write_yellow_by_day(spark, _yellow(spark, root), path, cluster_by=["VendorID"])
-    return layout.read_partitioned(spark, path, schema)
+    return _write_layout(spark, root, "clustered", cluster_by=["VendorID"])
 
 
 def pruned_distinct_vendors(spark: SparkSession, root: str, first: date = date(2019, 6, 1),
                             last: date = date(2019, 6, 30)) -> DataFrame:
     """Distinct vendors among pickups in [first, last], reading only those
     date partitions of the partitioned table."""
-    table = feed_partitioned_table(spark, root)
+    table = _layout(spark, root, "partitioned",
+                    lambda p: write_yellow_by_day(spark, _yellow(spark, root), p))
     return layout.scan_date_range(table, "pickup_date", first, last).select("VendorID").distinct()
 
 
 def partition_row_stats(spark: SparkSession, root: str) -> DataFrame:
     """Rows per partition of the date-partitioned yellow table, largest first."""
-    table = feed_partitioned_table(spark, root)
+    table = _layout(spark, root, "partitioned",
+                    lambda p: write_yellow_by_day(spark, _yellow(spark, root), p))
     counts = layout.partition_row_counts(table, "pickup_date")
     return (counts.select(F.lit("yellow_tripdata_partitioned").alias("table_name"),
                           F.date_format("pickup_date", "yyyyMMdd").alias("partition_id"),
@@ -72,7 +92,9 @@ def trips_in_period(spark: SparkSession, root: str, first: date = date(2019, 6,
                     last: date = date(2020, 12, 31), vendors: Sequence[int] = (1,)) -> DataFrame:
     """Trips of the given vendors picked up in [first, last], read from the
     clustered table: date partitions are pruned, vendor row groups skipped."""
-    table = feed_clustered_table(spark, root)
+    table = _layout(spark, root, "clustered",
+                    lambda p: write_yellow_by_day(spark, _yellow(spark, root), p,
+                                                  cluster_by=["VendorID"]))
     rows = layout.scan_date_range(table, "pickup_date", first, last).where(
         F.col("VendorID").isin(list(vendors)))
     return rows.agg(F.count(F.lit(1)).alias("trips"))

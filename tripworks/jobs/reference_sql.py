@@ -509,3 +509,10 @@ TIP_FEATURE_INFO = f"WITH labelled AS ({TIP_FEATURE_TABLE} AND tip_amount IS NOT
                                   "tolls_amount") else _category_info(c)
         for c in ("passenger_count", "trip_distance", "PULocationID", "DOLocationID",
                   "payment_type", "fare_amount", "tolls_amount"))
+
+RIDE_STREAM_QUARANTINE = f"""SELECT partition, "offset", "timestamp", key, value, CASE
+  WHEN o IS NULL THEN 'unparsable'
+  WHEN {' OR '.join(f"coalesce(json_type(o, '$.{f}'), 'NULL') = 'NULL'" for f in _RIDE_FIELD_NAMES)}
+    THEN 'missing_field'
+  ELSE 'bad_type' END AS reject_reason
+FROM {_RIDE_OBJECTS} WHERE o IS NULL OR NOT coalesce({_VALID_CONDITION}, false)"""

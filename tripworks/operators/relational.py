@@ -10,19 +10,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task. Larger
-# dimensions are joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension, in bytes as the optimizer estimates it, that is
+# broadcast to every task. Larger dimensions are joined by shuffle instead.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes, an upper
+    bound after filters and projections); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count runs once over the (small) dimension. Beyond the limit the
-    hint is left off and Spark picks a shuffle join.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+
+def checked_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``dim`` with a broadcast hint when its estimated size is at most
+    ``max_bytes``; beyond that the hint is left off and Spark picks a
+    shuffle join."""
+    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim
 
 
 def order_nulls_last(cols: Sequence[str | Column]) -> list[Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,13 +131,21 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     """
     stg_green = materialize(spark, stage_green(green_raw), "stg_green_tripdata", "view")
     stg_yellow = materialize(spark, stage_yellow(yellow_raw), "stg_yellow_tripdata", "view")
-    zones = materialize(spark, dim_zones(seed), "dim_zones", "table", location)
-    facts = materialize(spark, fact_trips(stg_green, stg_yellow, zones), "fact_trips",
-                        "table", location)
-    mart = materialize(spark, monthly_zone_revenue(facts), "dm_monthly_zone_revenue",
-                       "table", location)
-    report = trip_data_tests(spark, stg_green, stg_yellow, seed, mart, custom_tests)
-    report = spark.createDataFrame(report.collect(), report.schema)
+    # The facts and the staging tests both read the staged trips: keep them
+    # (memory, spilling to disk) for the build instead of deduplicating twice.
+    for staged in (stg_green, stg_yellow):
+        staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        zones = materialize(spark, dim_zones(seed), "dim_zones", "table", location)
+        facts = materialize(spark, fact_trips(stg_green, stg_yellow, zones), "fact_trips",
+                            "table", location)
+        mart = materialize(spark, monthly_zone_revenue(facts), "dm_monthly_zone_revenue",
+                           "table", location)
+        report = trip_data_tests(spark, stg_green, stg_yellow, seed, mart, custom_tests)
+        report = spark.createDataFrame(report.collect(), report.schema)
+    finally:
+        for staged in (stg_green, stg_yellow):
+            staged.unpersist()
     warehouse = Warehouse(stg_green, stg_yellow, zones, facts, mart, report)
     if stop_on_error:
         try:
