@@ -154,7 +154,8 @@ def recluster_partitions(spark: SparkSession, root: str, split_month: str = "202
                                  cluster_by=["VendorID"])
     later = yellow.where(month > split_month).withColumn("pickup_date", F.to_date(PICKUP))
     later.write.mode("append").partitionBy("pickup_date").parquet(path)
-    layout.recluster(spark, path, schema, "pickup_date", "VendorID", staging=f"{path}-staging")
+    layout.recluster(spark, path, schema, "pickup_date", "VendorID", staging=f"{path}-staging",
+                     tie_breaker=[PICKUP])
     return layout.read_partitioned(spark, path, schema)
 
 

@@ -152,7 +152,7 @@ def file_order_report(table: DataFrame, part_col: str, key: str) -> DataFrame:
 
 
 def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: str,
-              key: str, staging: str) -> list:
+              key: str, staging: str, tie_breaker: Sequence[str] = ()) -> list:
     """Restores ``key`` order inside the partitions that lost it.
 
     Finds the partitions with an unordered file or overlapping files,
@@ -170,10 +170,11 @@ def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: st
     rows = table.join(F.broadcast(bad.select(part_col)), part_col, "left_semi")
     parquet_settings(spark)
     rows = rows.select(*schema.fieldNames())
-    (_range_layout(rows, [F.col(part_col).asc_nulls_last(), F.col(key).asc_nulls_last()])
-     .write.mode("overwrite").partitionBy(part_col).parquet(staging))
+    keys = [F.col(part_col).asc_nulls_last(), F.col(key).asc_nulls_last()] + \
+        [F.col(c).asc_nulls_last() for c in tie_breaker]
+    _range_layout(rows, keys).write.mode("overwrite").partitionBy(part_col).parquet(staging)
     fixed = read_partitioned(spark, staging, schema)
-    (fixed.sortWithinPartitions(F.col(part_col), F.col(key).asc_nulls_last())
+    (fixed.sortWithinPartitions(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
     return bad_values

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.columns import file_month
 from tripworks.operators.layout import parquet_settings
-from tripworks.schemas import FEEDS
+from tripworks.schemas import FEED_TIMES, FEEDS
 from tripworks.sources.csv_feeds import csv_scan_typed, list_files
 
 _NAME = re.compile(r"(?:^|/)(yellow|green|fhv|fhvhv)_tripdata_(\d{4}-\d{2})\.[^/]+$")
@@ -56,7 +56,10 @@ def monthly_backfill(spark: SparkSession, landing: str, feed: str, lake: str,
     rows = csv_scan_typed(spark, chosen, FEEDS[feed]).withColumn(
         "load_month", file_month(F.col("_metadata.file_name")))
     parquet_settings(spark)
-    (rows.repartition("load_month")
+    # Range bounds on (month, pickup) split a big month over several tasks,
+    # each writing one file of the month's folder.
+    pickup = FEED_TIMES[feed][0]
+    (rows.repartitionByRange("load_month", pickup)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_month").parquet(lake))
     return spark.read.parquet(lake)

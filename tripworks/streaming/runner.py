@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,8 +96,10 @@ def upsert_log(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current value of every key in an upsert log: its row from the latest
-    batch that changed it."""
+    batch that changed it (a ``max_by`` per key, combined map-side)."""
     log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-            .drop("__rn", "batch_id"))
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c)
+                           for c in log.columns if c != "batch_id"])
