@@ -69,6 +69,8 @@ CASES = {
     "tip_feature_table": (tips.tip_feature_table, R.TIP_FEATURE_TABLE),
     "tip_feature_info": (tips.tip_feature_info, R.TIP_FEATURE_INFO),
     "ride_stream_quarantine": (streams.ride_stream_quarantine, R.RIDE_STREAM_QUARANTINE),
+    "zone_daily_trip_counts": (warehouse.zone_daily_trip_counts, R.ZONE_DAILY_TRIP_COUNTS),
+    "late_row_report": (checks.late_row_report, R.LATE_ROW_REPORT),
 }
 
 

@@ -60,5 +60,6 @@ def test_round_trip_and_damage(spark):
         assert back["vendorId"] == row[0] and back["payment_type"] == row[3]
         assert back["trip_distance"] == struct.unpack("<f", struct.pack("<f", row[2]))[0]
     value = reference_value(*ROWS[0])
+    # Cut short and padded values are made up for the test.
     assert decode_record(value[:-1], ["int", "int", "float", "int", "float"]) is None
     assert decode_record(value + b"\x00", ["int", "int", "float", "int", "float"]) is None

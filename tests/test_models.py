@@ -1,4 +1,5 @@
-"""Staging, facts and data tests on small hand-made rows."""
+"""Staging, facts and data tests on small hand-made rows (the trips and
+zones below are made up for the tests)."""
 
 from __future__ import annotations
 

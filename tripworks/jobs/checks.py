@@ -56,3 +56,14 @@ def feed_freshness(spark: SparkSession, root: str, as_of: datetime = datetime(20
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_profile({t: read_table(spark, root, t) for t in PROFILED_TABLES})
+
+
+def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per landing file of every trip feed whose pickup falls before or
+    after the file's month."""
+    return quality.rows_outside_file_month({
+        "yellow": (read_table(spark, root, "yellow_trips"), "tpep_pickup_datetime"),
+        "green": (read_table(spark, root, "green_trips"), "lpep_pickup_datetime"),
+        "fhv": (read_table(spark, root, "fhv_trips"), "pickup_datetime"),
+        "fhvhv": (read_table(spark, root, "hvfhv_trips"), "pickup_datetime"),
+    })

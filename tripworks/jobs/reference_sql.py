@@ -516,3 +516,24 @@ RIDE_STREAM_QUARANTINE = f"""SELECT partition, "offset", "timestamp", key, value
     THEN 'missing_field'
   ELSE 'bad_type' END AS reject_reason
 FROM {_RIDE_OBJECTS} WHERE o IS NULL OR NOT coalesce({_VALID_CONDITION}, false)"""
+
+
+ZONE_DAILY_TRIP_COUNTS = f"""SELECT CAST(pickup_datetime AS DATE) AS pickup_date, pickup_locationid,
+  pickup_zone, service_type, count(*) AS trips, sum(total_amount) AS total_amount
+FROM {FACT_TRIPS_SQL} GROUP BY 1, 2, 3, 4"""
+
+
+def _outside(feed: str, table: str, ts: str) -> str:
+    start = ("CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01 00:00:00' "
+             "AS TIMESTAMPTZ)")
+    return f"""SELECT '{feed}' AS feed, source_file, count(*) AS rows,
+  count(*) FILTER (WHERE {ts} < {start}) AS before_month,
+  count(*) FILTER (WHERE {ts} >= {start} + INTERVAL 1 MONTH) AS after_month
+FROM {table} GROUP BY 2"""
+
+
+LATE_ROW_REPORT = "\nUNION ALL\n".join([
+    _outside("yellow", "yellow_trips", "tpep_pickup_datetime"),
+    _outside("green", "green_trips", "lpep_pickup_datetime"),
+    _outside("fhv", "fhv_trips", "pickup_datetime"),
+    _outside("fhvhv", "hvfhv_trips", "pickup_datetime")])

@@ -102,6 +102,11 @@ def fact_trips_in_range(spark: SparkSession, root: str,
         F.count(F.lit(1)).alias("trips"))
 
 
+def zone_daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and total revenue per pickup date, pickup zone and service."""
+    return core.daily_zone_trips(fact_trips(spark, root))
+
+
 def rides_by_month(spark: SparkSession, root: str) -> DataFrame:
     """For-hire fact trips per calendar month number (years merge)."""
     facts = fact_fhv_trips(spark, root)

@@ -81,6 +81,15 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
+def daily_zone_trips(facts: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup date, pickup zone and service: the daily
+    grain under the monthly mart."""
+    return facts.groupBy(
+        F.to_date("pickup_datetime").alias("pickup_date"), "pickup_locationid", "pickup_zone",
+        "service_type",
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
+
+
 def trip_tests(green_staged: DataFrame, yellow_staged: DataFrame, seed: DataFrame,
                mart: DataFrame) -> list[ModelTests]:
     """The declared tests of the staged trips and the revenue mart."""

@@ -229,3 +229,21 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def rows_outside_file_month(frames: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per (feed, landing file): rows, and how many have a pickup before or
+    after the month named in the file name (late or stray rows)."""
+    out = None
+    for feed, (f, ts) in frames.items():
+        start = F.to_timestamp(F.concat(
+            F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), F.lit("-01 00:00:00")))
+        end = start + F.expr("INTERVAL 1 MONTH")
+        part = f.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(ts) < start).cast("bigint").alias("before_month"),
+            F.count_if(F.col(ts) >= end).cast("bigint").alias("after_month"))
+        part = part.select(F.lit(feed).alias("feed"), "source_file", "rows", "before_month",
+                           "after_month")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -64,7 +64,7 @@ def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             flagged.where(~F.col("__train")).drop("__train"))
 
 
-def pipeline(reg: float = 0.0, elastic: float = 0.0) -> Pipeline:
+def regression_stages(reg: float = 0.0, elastic: float = 0.0) -> Pipeline:
     imputed = [f"{c}__imputed" for c in NUMERIC]
     stages = [Imputer(inputCols=[f"{c}__double" for c in NUMERIC], outputCols=imputed,
                       strategy="mean")]
@@ -91,7 +91,7 @@ def model_input(rows: DataFrame) -> DataFrame:
 
 
 def fit(rows: DataFrame, reg: float = 0.0, elastic: float = 0.0) -> PipelineModel:
-    return pipeline(reg, elastic).fit(model_input(rows))
+    return regression_stages(reg, elastic).fit(model_input(rows))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -267,7 +267,7 @@ def tune(spark: SparkSession, train: DataFrame, evaluation: DataFrame,
     def run(args):
         i, (l1, l2) = args
         reg, alpha = penalty_params(l1, l2)
-        model = pipeline(reg, alpha).fit(train)
+        model = regression_stages(reg, alpha).fit(train)
         scored = predict(model, evaluation)
         loss = scored.agg(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2))).first()[0]
         return i, l1, l2, float(loss), model

@@ -30,6 +30,7 @@ def stream_table(spark: SparkSession, folder: str, table: str,
     The schema is taken from the files present, so it matches what the
     writers declared.
     """
+    state_settings(spark)
     pattern = f"{table}.parquet"
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
@@ -41,12 +42,26 @@ def stream_table(spark: SparkSession, folder: str, table: str,
 def stream_folder(spark: SparkSession, folder: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """All Parquet files of ``folder`` as a stream, under ``schema``."""
+    state_settings(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_settings(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) unless the session chose a provider: aggregation and
+    dedup state then grows beyond executor memory without garbage-collection
+    pressure. The choice is recorded in each new checkpoint."""
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def _finish(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
