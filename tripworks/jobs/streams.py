@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.operators.relational import checked_broadcast
+from tripworks.operators.relational import checked_broadcast, sql_over_view
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table
 from tripworks.streaming import rides, runner, topics
@@ -172,8 +172,7 @@ def ride_stream_dedup(spark: SparkSession, root: str, delay: str = "10 minutes")
 def ride_stream_sql(spark: SparkSession, root: str) -> DataFrame:
     """Ride totals per payment type, computed by SQL over a streaming view."""
     area = work_path(spark, "ride_stream_sql")
-    _valid(spark, root).createOrReplaceTempView("ride_stream")
-    agg = spark.sql(RIDE_STREAM_SQL)
+    agg = sql_over_view(_valid(spark, root), "ride_stream", RIDE_STREAM_SQL)
     _run_twice(lambda: runner.upsert_log(agg, f"{area}/updates", f"{area}/checkpoint"))
     return runner.latest_rows(spark, f"{area}/updates", ["payment_type"])
 

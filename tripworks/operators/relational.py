@@ -95,3 +95,10 @@ def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "count") -
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Names ``df`` as temporary view ``name`` and runs ``sql`` over it; works
+    for batch and streaming frames alike."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

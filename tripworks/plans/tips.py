@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -130,6 +131,25 @@ def terms_frame(spark: SparkSession, t: Terms) -> DataFrame:
     return spark.createDataFrame(rows, TERMS_SCHEMA)
 
 
+def predict_in_batches(rows: DataFrame, t: Terms) -> DataFrame:
+    """Predictions from model terms, computed per Arrow batch with NumPy
+    (``mapInPandas``), for scoring where the fitted pipeline is not at hand.
+    Gives the same values as :func:`predict`."""
+    out_schema = T.StructType([*rows.select(*TABLE_COLUMNS).schema.fields,
+                               T.StructField(PREDICTION, T.DoubleType())])
+
+    def score(batches):
+        for b in batches:
+            p = np.full(len(b), t.intercept)
+            for c, (w, m) in t.numeric.items():
+                p += w * b[c].astype("float64").fillna(m).to_numpy()
+            for c, items in t.categories.items():
+                p += b[c].map(dict(items)).fillna(0.0).astype("float64").to_numpy()
+            yield b[list(TABLE_COLUMNS)].assign(**{PREDICTION: p})
+
+    return rows.select(*TABLE_COLUMNS).mapInPandas(score, out_schema)
+
+
 # ---------------------------------------------------------------- statistics
 
 

@@ -234,6 +234,29 @@ def latest_valid_ride(rides: DataFrame) -> DataFrame:
         F.col("m.total_amount").alias("last_total_amount"))
 
 
+# ------------------------------------------------------------ time
+
+
+def assign_time(messages: DataFrame, mode: str = "ingestion", name: str = "event_time") -> DataFrame:
+    """Adds the time a stream computes in as ``name``:
+
+    * ``event``: the pickup time carried by newer ride messages (NULL when
+      absent or unreadable);
+    * ``ingestion``: the broker's envelope timestamp;
+    * ``processing``: the time the micro-batch runs.
+    """
+    if mode == "event":
+        text = F.from_json(_value_text(), _LENIENT, _JSON_OPTIONS)["tpep_pickup_datetime"]
+        t = F.try_to_timestamp(text, F.lit(PICKUP_FORMAT))
+    elif mode == "ingestion":
+        t = F.col("timestamp")
+    elif mode == "processing":
+        t = F.current_timestamp()
+    else:
+        raise ValueError("mode is event, ingestion or processing")
+    return messages.withColumn(name, t)
+
+
 # ------------------------------------------------------------ windows
 
 
