@@ -11,6 +11,7 @@ order directly. Only bucket counts and that last small set reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +60,53 @@ def lower_median(values: DataFrame, col: str):
     if n == 0:
         return None
     return kth_smallest(values, col, (n + 1) // 2)
+
+
+def lower_medians(values: DataFrame, cols: Sequence[str], buckets: int = BUCKETS,
+                  small: int = SMALL) -> dict[str, float | None]:
+    """:func:`lower_median` of several columns at once: every pass counts
+    all still-open columns' buckets in one grouped aggregate over one scan."""
+    long = values.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in cols]))
+        .alias("v")).select("v.c", "v.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    stats = {r["c"]: r for r in long.groupBy("c").agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).collect()}
+    out: dict[str, float | None] = {c: None for c in cols}
+    # column -> [lo, hi, rank within [lo, hi]]
+    open_ = {c: [r["lo"], r["hi"], (r["n"] + 1) // 2] for c, r in stats.items() if r["n"]}
+    while open_:
+        for c in [c for c, (lo, hi, _) in open_.items() if lo == hi]:
+            out[c] = open_.pop(c)[0]
+        if not open_:
+            break
+        cond = F.lit(False)
+        for c, (lo, hi, _) in open_.items():
+            cond = cond | ((F.col("c") == c) & (F.col("x") >= lo) & (F.col("x") <= hi))
+        part = long.where(cond)
+        width = {c: (hi - lo) / buckets for c, (lo, hi, _) in open_.items()}
+        bucket = None
+        for c, (lo, _, _) in open_.items():
+            b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width[c])), F.lit(buckets - 1))
+            bucket = F.when(F.col("c") == c, b) if bucket is None else bucket.when(
+                F.col("c") == c, b)
+        counts = part.groupBy("c", bucket.alias("b")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
+        per_col: dict[str, list] = {}
+        for r in counts:
+            per_col.setdefault(r["c"], []).append(r)
+        for c, rows in per_col.items():
+            lo, hi, rank = open_[c]
+            total = sum(r["n"] for r in rows)
+            if total <= small:
+                picked = (part.where(F.col("c") == c).select("x").orderBy("x")
+                          .limit(rank).collect())
+                out[c] = picked[rank - 1][0]
+                del open_[c]
+                continue
+            seen = 0
+            for r in sorted(rows, key=lambda r: r["b"]):
+                if seen + r["n"] >= rank:
+                    open_[c] = [r["lo"], r["hi"], rank - seen]
+                    break
+                seen += r["n"]
+    return out

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripworks.operators.stats import lower_median
+from tripworks.operators.stats import lower_median, lower_medians
 
 NUMERIC = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount")
 CATEGORICAL = ("PULocationID", "DOLocationID", "payment_type")
@@ -166,7 +167,7 @@ def feature_info(rows: DataFrame) -> DataFrame:
             aggs.append(F.count_distinct(c).alias(f"{c}__cats"))
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
     stats = rows.agg(*aggs).first().asDict()
-    medians = {c: lower_median(rows, c) for c in NUMERIC}
+    medians = lower_medians(rows, NUMERIC)
     out = []
     for c in FEATURES:
         if c in NUMERIC:
@@ -187,6 +188,8 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     median of the absolute errors."""
     y, p = F.col(LABEL), F.col(PREDICTION)
     err = y - p
+    # The median passes read the predictions again: score the model once.
+    predictions = predictions.persist(StorageLevel.MEMORY_AND_DISK)
     row = predictions.agg(
         F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
         F.avg(F.pow(F.log1p(y) - F.log1p(p), 2)).alias("msle"),
@@ -194,6 +197,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
         F.sum(err * err).alias("sse"), F.var_pop(y).alias("var_y"),
         F.count(F.lit(1)).alias("n"), F.var_pop(err).alias("var_err")).first()
     med = lower_median(predictions.select(F.abs(err).alias("ae")), "ae")
+    predictions.unpersist()
     sst = row["var_y"] * row["n"] if row["var_y"] is not None else None
     r2 = 1 - row["sse"] / sst if sst else None
     ev = 1 - row["var_err"] / row["var_y"] if row["var_y"] else None

@@ -48,18 +48,23 @@ def decode(messages: DataFrame) -> DataFrame:
     A message is valid (reason NULL) when its value is a JSON object with
     every ride field present, non-null and of its JSON type: whole numbers
     within 32 bits for the int fields, numbers for the doubles. Extra
-    fields are ignored.
+    fields are ignored. Each value is parsed once, strictly; only a
+    rejected value is parsed again, leniently, to name the reason.
     """
-    r = F.from_json(_value_text(), _STRICT, _JSON_OPTIONS)
-    parsed = messages.withColumn("__r", r)
+    parsed = messages.withColumn("__r", F.from_json(_value_text(), _STRICT, _JSON_OPTIONS))
+    valid = F.col("__r._corrupt_record").isNull()
+    for f in RIDE_FIELDS:
+        valid = valid & F.col(f"__r.{f}").isNotNull()
     lenient = F.from_json(_value_text(), _LENIENT, _JSON_OPTIONS)
     present = F.lit(True)
     for f in RIDE_FIELDS:
         present = present & lenient[f].isNotNull()
-    reason = (F.when(F.col("value").isNull() | lenient.isNull() |
-                     lenient["_corrupt_record"].isNotNull(), F.lit("unparsable"))
-              .when(~present, F.lit("missing_field"))
-              .when(F.col("__r._corrupt_record").isNotNull(), F.lit("bad_type")))
+    explain = (F.when(F.col("value").isNull() | lenient.isNull() |
+                      lenient["_corrupt_record"].isNotNull(), F.lit("unparsable"))
+               .when(~present, F.lit("missing_field"))
+               .otherwise(F.lit("bad_type")))
+    reason = F.when(F.col("value").isNotNull() & valid, F.lit(None).cast("string")) \
+        .otherwise(explain)
     return parsed.select(
         *messages.columns,
         *[F.col(f"__r.{f}").alias(f) for f in RIDE_FIELDS],
