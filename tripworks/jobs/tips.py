@@ -15,17 +15,30 @@ from tripworks.plans import tips
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table
 
-# Saved model of each data folder trained in this process.
+# Saved model and feature table of each data folder in this process.
 _saved_models: dict[tuple[int, str], str] = {}
+_feature_tables: dict[tuple[int, str], str] = {}
+
+
+def _write_features(spark: SparkSession, root: str) -> DataFrame:
+    location = work_path(spark, "tip_features")
+    table = materialize(spark, tips.feature_table(read_table(spark, root, "yellow_trips")),
+                        "yellow_tripdata_ml", "table", location)
+    _feature_tables[(id(spark.sparkContext), root)] = f"{location}/yellow_tripdata_ml"
+    return table
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(spark, tips.feature_table(read_table(spark, root, "yellow_trips")),
-                       "yellow_tripdata_ml", "table", work_path(spark, "tip_features"))
+    """The feature table, written once per data folder and process."""
+    path = _feature_tables.get((id(spark.sparkContext), root))
+    if path is None:
+        return _write_features(spark, root)
+    return spark.read.parquet(path)
 
 
 def tip_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return _features(spark, root)
+    """Writes the feature table as ``yellow_tripdata_ml`` and returns it."""
+    return _write_features(spark, root)
 
 
 def _train(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:

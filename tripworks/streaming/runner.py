@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Files per micro-batch: a large backlog is worked off in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, table: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The Parquet files ``<table>.parquet`` of ``folder`` as a stream.
 
     The schema is taken from the files present, so it matches what the
@@ -40,7 +44,7 @@ def stream_table(spark: SparkSession, folder: str, table: str,
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """All Parquet files of ``folder`` as a stream, under ``schema``."""
     state_settings(spark)
     reader = spark.readStream.schema(schema)
