@@ -170,19 +170,22 @@ def orphan_refs(frames: Mapping[str, DataFrame], roles: Mapping[str, str],
                 parent: DataFrame, key: str) -> DataFrame:
     """Rows per (service, role, id) whose non-NULL id has no parent row.
 
-    Ids are counted per group first (map-side combined), and only the small
-    set of distinct ids meets the broadcast parent keys.
+    Each frame is read once: its role columns are unpivoted to (role, id)
+    and counted in one grouped aggregate (combined map-side), and only that
+    small set of distinct ids meets the broadcast parent keys.
     """
     keys = checked_broadcast(parent.select(F.col(key).alias("__key")).distinct())
     out = None
     for service, f in frames.items():
-        for role, col in roles.items():
-            part = (f.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("locationid"))
-                    .agg(F.count(F.lit(1)).alias("rows"))
-                    .join(keys, F.col("locationid") == F.col("__key"), "left_anti")
-                    .select(F.lit(service).alias("service"), F.lit(role).alias("role"),
-                            "locationid", "rows"))
-            out = part if out is None else out.unionByName(part)
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(role).alias("role"), F.col(col).alias("locationid"))
+            for role, col in roles.items()]))
+        part = (f.select(pairs.alias("p")).select("p.role", "p.locationid")
+                .where(F.col("locationid").isNotNull())
+                .groupBy("role", "locationid").agg(F.count(F.lit(1)).alias("rows"))
+                .join(keys, F.col("locationid") == F.col("__key"), "left_anti")
+                .select(F.lit(service).alias("service"), "role", "locationid", "rows"))
+        out = part if out is None else out.unionByName(part)
     return out
 
 
