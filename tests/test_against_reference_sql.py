@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_dir, duck
 from tripworks.jobs import checks, lake, reference_sql as R, reports, streams, tips, warehouse
 
 CASES = {
@@ -80,5 +80,14 @@ def test_matches_reference_sql(spark, sf001, name):
     got = job(spark, sf001)
     con = duck(sf001)
     want = con.execute(sql).fetchall()
-    assert len(got.columns) == len(con.description)
+    assert got.columns == [d[0] for d in con.description]
     assert_same_rows(got.collect(), want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    """The same over a small copy of the tables with NULLs, repeated rows
+    and repeated keys."""
+    odd = data_dir("odd")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd).collect(), duck(odd).execute(sql).fetchall())
