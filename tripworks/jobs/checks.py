@@ -23,21 +23,25 @@ def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (vendor, pickup) keys of raw yellow trips: copies or collisions."""
     return quality.duplicate_keys(read_table(spark, root, "yellow_trips"),
                                   ["VendorID", "tpep_pickup_datetime"])
 
 
 def null_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per metered landing file and how many lack a vendor."""
     return quality.null_key_counts({"yellow": read_table(spark, root, "yellow_trips"),
                                     "green": read_table(spark, root, "green_trips")}, "VendorID")
 
 
 def unaccepted_payment_types(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payment codes outside 1 to 6, per service."""
     return quality.unaccepted_values(_staged(spark, root), "payment_type",
                                      ACCEPTED_PAYMENT_TYPES)
 
 
 def orphan_zone_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Staged location ids with no zone in the seed, per service and role."""
     return quality.orphan_refs(_staged(spark, root),
                                {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"},
                                read_table(spark, root, "taxi_zones"), "LocationID")
@@ -45,6 +49,8 @@ def orphan_zone_refs(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, root: str, as_of: datetime = datetime(2021, 7, 1),
                    limit_hours: float = 6.0) -> DataFrame:
+    """Each feed's newest pickup at or before ``as_of``, its age, and
+    whether it is within ``limit_hours``."""
     frames = {
         "yellow": (read_table(spark, root, "yellow_trips"), "tpep_pickup_datetime"),
         "green": (read_table(spark, root, "green_trips"), "lpep_pickup_datetime"),
@@ -55,6 +61,7 @@ def feed_freshness(spark: SparkSession, root: str, as_of: datetime = datetime(20
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, types, row and NULL counts of every trip table."""
     return quality.table_profile({t: read_table(spark, root, t) for t in PROFILED_TABLES})
 
 

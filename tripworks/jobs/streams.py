@@ -113,6 +113,7 @@ def vendor_minute_counts_expiring(spark: SparkSession, root: str,
 
 def vendor_sliding_counts(spark: SparkSession, root: str, size: str = "10 minutes",
                           slide: str = "5 minutes") -> DataFrame:
+    """Rides per vendor in ``size`` windows starting every ``slide``."""
     counts = rides.window_counts(_valid(spark, root), "timestamp", size, slide)
     return _windowed(spark, "vendor_sliding_counts", counts)
 

@@ -62,19 +62,23 @@ def tip_model_train(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tip_feature_info(spark: SparkSession, root: str) -> DataFrame:
+    """Per-feature statistics of the labelled regression input."""
     return tips.feature_info(tips.labelled(_features(spark, root)))
 
 
 def tip_predict(spark: SparkSession, root: str) -> DataFrame:
+    """The trained model's tip prediction for every labelled trip."""
     model, _ = _train(spark, root)
     return tips.predict(model, tips.labelled(_features(spark, root)))
 
 
 def tip_model_evaluate(spark: SparkSession, root: str) -> DataFrame:
+    """Regression metrics of the trained model over the labelled trips."""
     return tips.evaluate(tip_predict(spark, root))
 
 
 def tip_explain_predict(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Predictions with a baseline, attributions and the top ``k`` features."""
     model, train = _train(spark, root)
     return tips.explain(spark, model, train, tips.labelled(_features(spark, root)), k)
 
