@@ -55,15 +55,23 @@ def stream_folder(spark: SparkSession, folder: str, schema,
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def state_settings(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB (on local disk, checkpointed to the
-    shared folder) unless the session chose a provider: aggregation and
-    dedup state then grows beyond executor memory without garbage-collection
-    pressure. The choice is recorded in each new checkpoint."""
+    """Settings for stateful streams, applied where the session left them
+    unset:
+
+    * state lives in RocksDB (local disk, checkpointed to the shared folder),
+      so aggregation and dedup state can outgrow executor memory;
+    * session windows are merged inside each input partition before the
+      shuffle, so a busy key sends one partial session per partition rather
+      than every event.
+    """
     if spark.conf.get(STATE_STORE, None) is None:
         spark.conf.set(STATE_STORE, ROCKSDB)
+    if spark.conf.get(LOCAL_SESSION_MERGE, None) is None:
+        spark.conf.set(LOCAL_SESSION_MERGE, "true")
 
 
 def _finish(query: StreamingQuery) -> StreamingQuery:
