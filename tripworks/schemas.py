@@ -26,53 +26,50 @@ def flat_schema(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-_schema = flat_schema
-
-
-YELLOW = _schema(
+YELLOW = flat_schema(
     "VendorID int, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, "
     "passenger_count int, trip_distance double, RatecodeID int, store_and_fwd_flag string, "
     "PULocationID int, DOLocationID int, payment_type int, fare_amount double, extra double, "
     "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
     "total_amount double, congestion_surcharge double")
 
-GREEN = _schema(
+GREEN = flat_schema(
     "VendorID int, lpep_pickup_datetime timestamp, lpep_dropoff_datetime timestamp, "
     "store_and_fwd_flag string, RatecodeID int, PULocationID int, DOLocationID int, "
     "passenger_count int, trip_distance double, fare_amount double, extra double, mta_tax double, "
     "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
     "total_amount double, payment_type int, trip_type int, congestion_surcharge double")
 
-FHV = _schema(
+FHV = flat_schema(
     "dispatching_base_num string, pickup_datetime timestamp, dropoff_datetime timestamp, "
     "PULocationID int, DOLocationID int, SR_Flag int")
 
-HVFHV = _schema(
+HVFHV = flat_schema(
     "hvfhs_license_num string, dispatching_base_num string, pickup_datetime timestamp, "
     "dropoff_datetime timestamp, PULocationID int, DOLocationID int, SR_Flag string")
 
-YELLOW_OLD = _schema(
+YELLOW_OLD = flat_schema(
     "vendor_name string, Trip_Pickup_DateTime timestamp, Trip_Dropoff_DateTime timestamp, "
     "Passenger_Count int, Trip_Distance double, Start_Lon double, Start_Lat double, "
     "Rate_Code string, store_and_forward string, End_Lon double, End_Lat double, "
     "Payment_Type string, Fare_Amt double, surcharge double, mta_tax double, Tip_Amt double, "
     "Tolls_Amt double, Total_Amt double")
 
-YELLOW_MID = _schema(
+YELLOW_MID = flat_schema(
     "vendor_id string, pickup_datetime timestamp, dropoff_datetime timestamp, "
     "passenger_count int, trip_distance double, pickup_longitude double, pickup_latitude double, "
     "rate_code string, store_and_fwd_flag string, dropoff_longitude double, "
     "dropoff_latitude double, payment_type string, fare_amount double, surcharge double, "
     "mta_tax double, tip_amount double, tolls_amount double, total_amount double")
 
-ZONES = _schema("LocationID int, Borough string, Zone string, service_zone string")
+ZONES = flat_schema("LocationID int, Borough string, Zone string, service_zone string")
 
 # Broker envelope of a message as a reader sees it.
-ENVELOPE = _schema(
+ENVELOPE = flat_schema(
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
 
 # The five ride fields of a published ride message.
-RIDE = _schema(
+RIDE = flat_schema(
     "vendorId int, passenger_count int, trip_distance double, payment_type int, "
     "total_amount double")
 
