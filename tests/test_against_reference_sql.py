@@ -71,6 +71,7 @@ CASES = {
     "ride_stream_quarantine": (streams.ride_stream_quarantine, R.RIDE_STREAM_QUARANTINE),
     "zone_daily_trip_counts": (warehouse.zone_daily_trip_counts, R.ZONE_DAILY_TRIP_COUNTS),
     "late_row_report": (checks.late_row_report, R.LATE_ROW_REPORT),
+    "fhv_zone_coverage": (checks.fhv_zone_coverage, R.FHV_ZONE_COVERAGE),
 }
 
 

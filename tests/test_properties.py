@@ -31,3 +31,9 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert set(approx) == set(exact)
     for m, n in exact.items():
         assert abs(approx[m] - n) <= 0.05 * n and (approx[m] == 0) == (n == 0)
+
+
+def test_zone_coverage_matches_the_for_hire_facts(spark, sf001):
+    from tripworks.jobs import checks
+    kept = checks.fhv_zone_coverage(spark, sf001).agg(F.sum("kept_rows")).first()[0]
+    assert kept == warehouse.fact_fhv_trips(spark, sf001).count()

@@ -74,3 +74,11 @@ def late_row_report(spark: SparkSession, root: str) -> DataFrame:
         "fhv": (read_table(spark, root, "fhv_trips"), "pickup_datetime"),
         "fhvhv": (read_table(spark, root, "hvfhv_trips"), "pickup_datetime"),
     })
+
+
+def fhv_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per load month of the for-hire feed: rows, rows whose pickup and
+    dropoff zones are both known (kept by the for-hire facts), and the share."""
+    return quality.zone_coverage(read_table(spark, root, "fhv_trips"),
+                                 read_table(spark, root, "taxi_zones"),
+                                 {"pickup": "PULocationID", "dropoff": "DOLocationID"})

@@ -537,3 +537,13 @@ LATE_ROW_REPORT = "\nUNION ALL\n".join([
     _outside("green", "green_trips", "lpep_pickup_datetime"),
     _outside("fhv", "fhv_trips", "pickup_datetime"),
     _outside("fhvhv", "hvfhv_trips", "pickup_datetime")])
+
+
+FHV_ZONE_COVERAGE = """WITH known AS (SELECT DISTINCT LocationID FROM taxi_zones
+                 WHERE Borough <> 'Unknown')
+SELECT regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS month, count(*) AS rows,
+  count(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM known)
+                     AND DOLocationID IN (SELECT LocationID FROM known)) AS kept_rows,
+  count(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM known)
+                     AND DOLocationID IN (SELECT LocationID FROM known)) / count(*) AS kept_share
+FROM fhv_trips GROUP BY 1"""

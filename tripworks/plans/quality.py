@@ -250,3 +250,21 @@ def rows_outside_file_month(frames: Mapping[str, tuple[DataFrame, str]]) -> Data
                            "after_month")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def zone_coverage(trips: DataFrame, zones: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+    """Per load month: rows, and how many have every role's location id in a
+    zone with a known borough (the rows the fact joins keep), with the
+    share kept. Zone ids meet the small seed by broadcast."""
+    known = checked_broadcast(zones.where(F.col("Borough") != "Unknown")
+                              .select(F.col("LocationID").alias("__known")).distinct())
+    out = trips.select("source_file", *roles.values())
+    kept = F.lit(True)
+    for role, col in roles.items():
+        flag = f"__{role}_known"
+        out = (out.join(known.withColumnRenamed("__known", flag), F.col(col) == F.col(flag), "left"))
+        kept = kept & F.col(flag).isNotNull()
+    month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+    return out.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(kept).cast("bigint").alias("kept_rows")
+    ).withColumn("kept_share", F.col("kept_rows") / F.col("rows"))
