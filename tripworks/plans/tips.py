@@ -70,9 +70,10 @@ def regression_stages(reg: float = 0.0, elastic: float = 0.0) -> Pipeline:
     imputed = [f"{c}__imputed" for c in NUMERIC]
     stages = [Imputer(inputCols=[f"{c}__double" for c in NUMERIC], outputCols=imputed,
                       strategy="mean")]
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__index",
-                                    handleInvalid="keep", stringOrderType="alphabetAsc"))
+    # One indexer for the three categories: their labels come from one pass.
+    stages.append(StringIndexer(inputCols=list(CATEGORICAL),
+                                outputCols=[f"{c}__index" for c in CATEGORICAL],
+                                handleInvalid="keep", stringOrderType="alphabetAsc"))
     # The indexer puts unseen and NULL values in one extra, last index;
     # dropping the last index leaves one indicator per category seen in
     # training, and unseen values encode as all zeros.
@@ -93,7 +94,13 @@ def model_input(rows: DataFrame) -> DataFrame:
 
 
 def fit(rows: DataFrame, reg: float = 0.0, elastic: float = 0.0) -> PipelineModel:
-    return regression_stages(reg, elastic).fit(model_input(rows))
+    """Fits the stages on ``rows``, kept (memory, spilling to disk) for the
+    few passes the imputer, indexer and regression make."""
+    data = model_input(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return regression_stages(reg, elastic).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -111,14 +118,14 @@ class Terms:
 def terms(model: PipelineModel) -> Terms:
     imputer = model.stages[0]
     means = imputer.surrogateDF.first().asDict()
-    indexers = model.stages[1:1 + len(CATEGORICAL)]
+    labels_by_column = dict(zip(CATEGORICAL, model.stages[1].labelsArray))
     lr = model.stages[-1]
     coef = lr.coefficients.toArray()
     numeric = {c: (float(coef[i]), float(means[f"{c}__double"])) for i, c in enumerate(NUMERIC)}
     pos = len(NUMERIC)
     categories = {}
-    for c, indexer in zip(CATEGORICAL, indexers):
-        labels = indexer.labels
+    for c in CATEGORICAL:
+        labels = labels_by_column[c]
         categories[c] = [(labels[j], float(coef[pos + j])) for j in range(len(labels))]
         pos += len(labels)
     return Terms(float(lr.intercept), numeric, categories)
