@@ -63,3 +63,38 @@ def test_tuning_marks_one_best_trial(spark, sf001):
     best = min(trials, key=lambda r: (r["eval_loss"], r["trial_id"]))
     assert best["is_optimal"]
     assert len({(r["l1_reg"], r["l2_reg"]) for r in trials}) == 5
+
+
+def test_recovers_planted_coefficients(spark):
+    """Rows made up for the test: tip = 0.5 + 0.2 fare + 0.1 tolls
+    + 0.3 per passenger + 0.05 distance + a payment-type effect, no noise."""
+    import random
+
+    rng = random.Random(11)
+    effect = {"1": 1.0, "2": -0.5, "3": 0.0}
+    rows = []
+    for _ in range(2000):
+        fare = round(rng.uniform(3, 80), 2)
+        tolls = rng.choice([0.0, 6.12])
+        pax = rng.randint(1, 5)
+        dist = round(rng.uniform(0, 20), 2)
+        pay = rng.choice(list(effect))
+        tip = 0.5 + 0.2 * fare + 0.1 * tolls + 0.3 * pax + 0.05 * dist + effect[pay]
+        rows.append((pax, dist, "10", "20", pay, fare, tolls, tip))
+    df = spark.createDataFrame(rows, "passenger_count int, trip_distance double, "
+                                     "PULocationID string, DOLocationID string, "
+                                     "payment_type string, fare_amount double, "
+                                     "tolls_amount double, tip_amount double")
+    t = tips.terms(tips.fit(df))
+    got = {c: w for c, (w, _) in t.numeric.items()}
+    for c, want in {"fare_amount": 0.2, "tolls_amount": 0.1, "passenger_count": 0.3,
+                    "trip_distance": 0.05}.items():
+        assert math.isclose(got[c], want, abs_tol=1e-6), (c, got[c])
+    pay = dict(t.categories["payment_type"])
+    # Indicators of one feature are collinear with the intercept: only their
+    # differences (and intercept + weight) are identified.
+    assert math.isclose(pay["1"] - pay["2"], 1.5, abs_tol=1e-6)
+    assert math.isclose(pay["1"] - pay["3"], 1.0, abs_tol=1e-6)
+    base = t.intercept + dict(t.categories["PULocationID"])["10"] + \
+        dict(t.categories["DOLocationID"])["20"]
+    assert math.isclose(base + pay["3"], 0.5, abs_tol=1e-6)
