@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,23 +152,33 @@ def file_order_report(table: DataFrame, part_col: str, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"))
 
 
+# Partition values up to which the set of partitions to rewrite is broadcast.
+MAX_BROADCAST_PARTITIONS = 1_000_000
+
+
 def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: str,
-              key: str, staging: str, tie_breaker: Sequence[str] = ()) -> list:
+              key: str, staging: str, tie_breaker: Sequence[str] = ()) -> int:
     """Restores ``key`` order inside the partitions that lost it.
 
     Finds the partitions with an unordered file or overlapping files,
     sorts their rows into ``staging``, then replaces just those partitions
     (dynamic partition overwrite); other partitions keep their files.
-    Returns the rewritten partition values.
+    Returns the number of partitions rewritten.
     """
     table = read_partitioned(spark, path, schema)
     report = file_order_report(table, part_col, key)
     bad = report.where(F.coalesce(F.col("unordered_file"), F.lit(False)) |
                        F.coalesce(F.col("overlapping_files"), F.lit(False)))
-    bad_values = [r[0] for r in bad.select(part_col).collect()]
-    if not bad_values:
-        return []
-    rows = table.join(F.broadcast(bad.select(part_col)), part_col, "left_semi")
+    # Counted, then joined: keep the (small) result of the file scan.
+    bad = bad.select(part_col).persist(StorageLevel.MEMORY_AND_DISK)
+    rewritten = bad.count()
+    if not rewritten:
+        bad.unpersist()
+        return 0
+    # One row per partition value, counted above: broadcast while that is small.
+    if rewritten <= MAX_BROADCAST_PARTITIONS:
+        bad = F.broadcast(bad)
+    rows = table.join(bad, part_col, "left_semi")
     parquet_settings(spark)
     rows = rows.select(*schema.fieldNames())
     keys = [F.col(part_col).asc_nulls_last(), F.col(key).asc_nulls_last()] + \
@@ -177,7 +188,8 @@ def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: st
     (fixed.sortWithinPartitions(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
-    return bad_values
+    bad.unpersist()
+    return rewritten
 
 
 def purge_older_than(table: DataFrame, ts: str, cutoff: datetime) -> DataFrame:

@@ -39,8 +39,7 @@ def kth_smallest(values: DataFrame, col: str, k: int, buckets: int = BUCKETS,
             return rows[rank - 1][0]
         width = (hi - lo) / buckets
         if not math.isfinite(width) or width == 0:
-            rows = part.orderBy("x").limit(rank).collect()
-            return rows[rank - 1][0]
+            return _walk_distinct(part, rank)
         b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
         counts = sorted(part.groupBy(b.alias("b")).agg(
             F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
@@ -54,6 +53,17 @@ def kth_smallest(values: DataFrame, col: str, k: int, buckets: int = BUCKETS,
             seen += r["n"]
 
 
+def _walk_distinct(part: DataFrame, rank: int):
+    """The rank-th value of a range too narrow to bucket: it holds only a
+    few distinct doubles, so count rows per distinct value and walk them."""
+    seen = 0
+    for r in part.groupBy("x").agg(F.count(F.lit(1)).alias("n")).orderBy("x").collect():
+        seen += r["n"]
+        if seen >= rank:
+            return r["x"]
+    return None
+
+
 def lower_median(values: DataFrame, col: str):
     """Smallest value with at least half of the non-NULL values at or below it."""
     n = values.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
@@ -84,6 +94,11 @@ def lower_medians(values: DataFrame, cols: Sequence[str], buckets: int = BUCKETS
             cond = cond | ((F.col("c") == c) & (F.col("x") >= lo) & (F.col("x") <= hi))
         part = long.where(cond)
         width = {c: (hi - lo) / buckets for c, (lo, hi, _) in open_.items()}
+        for c in [c for c, w in width.items() if not math.isfinite(w) or w == 0]:
+            out[c] = _walk_distinct(part.where(F.col("c") == c), open_.pop(c)[2])
+            del width[c]
+        if not open_:
+            break
         bucket = None
         for c, (lo, _, _) in open_.items():
             b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width[c])), F.lit(buckets - 1))
