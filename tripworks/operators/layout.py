@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Rows per written file at most: a task splits its (sorted) output into
+# consecutive files, so files stay ordered and bounded in size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def parquet_settings(spark: SparkSession) -> None:
     """Write timestamps as microsecond INT64, whose statistics readers can
     use to skip row groups (INT96 has none)."""
@@ -86,7 +91,8 @@ def write_partitioned(spark: SparkSession, df: DataFrame, path: str, part_col: s
     keys = [F.col(part_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in cluster_by] \
         + [F.col(c).asc_nulls_last() for c in tie_breaker]
     out = _range_layout(out, keys)
-    out.write.mode(mode).partitionBy(part_col).parquet(path)
+    (out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(part_col).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -183,11 +189,12 @@ def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: st
     rows = rows.select(*schema.fieldNames())
     keys = [F.col(part_col).asc_nulls_last(), F.col(key).asc_nulls_last()] + \
         [F.col(c).asc_nulls_last() for c in tie_breaker]
-    _range_layout(rows, keys).write.mode("overwrite").partitionBy(part_col).parquet(staging)
+    (_range_layout(rows, keys).write.mode("overwrite")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part_col).parquet(staging))
     fixed = read_partitioned(spark, staging, schema)
     (fixed.sortWithinPartitions(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(path))
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part_col).parquet(path))
     bad.unpersist()
     return rewritten
 
