@@ -74,6 +74,25 @@ def state_settings(spark: SparkSession) -> None:
         spark.conf.set(LOCAL_SESSION_MERGE, "true")
 
 
+def kafka_topic(spark: SparkSession, servers: str, topic: str,
+                starting_offsets: str = "earliest",
+                max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A broker topic as a stream with the same envelope columns the ride
+    transforms read (key, value, topic, partition, offset, timestamp).
+
+    Needs Spark's Kafka connector on the classpath. A new checkpoint reads
+    from ``starting_offsets``; an existing one resumes where it stopped.
+    """
+    state_settings(spark)
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
 def _finish(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
