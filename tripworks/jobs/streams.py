@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.operators.relational import checked_broadcast, sql_over_view
-from tripworks.session import work_path
+from tripworks.session import use_utc, work_path
 from tripworks.sources.tables import read_table
 from tripworks.streaming import rides, runner, topics
 
@@ -27,7 +27,7 @@ DECODED_COLUMNS = ["partition", "offset", "timestamp", *rides.RIDE_FIELDS]
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
-    read_table(spark, root, TOPIC)  # pins the session settings
+    use_utc(spark)
     return runner.stream_table(spark, root, TOPIC)
 
 
@@ -230,7 +230,7 @@ def trip_stream_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Streamed high-volume trips with pickup and dropoff zone names from the
     small zone table (broadcast to every task; unmatched ids keep NULL)."""
     area = work_path(spark, "trip_stream_zone_lookup")
-    read_table(spark, root, "hvfhv_trips")
+    use_utc(spark)
     trips = runner.stream_table(spark, root, "hvfhv_trips")
     zones = read_table(spark, root, "taxi_zones")
     out = trips
@@ -248,7 +248,7 @@ def event_stream_join(spark: SparkSession, root: str, within: str = "10 minutes"
     """Each click joined with the same user's purchases in the following
     ``within``; both sides' state is bounded by watermarks and the time bound."""
     area = work_path(spark, "event_stream_join")
-    read_table(spark, root, "events")
+    use_utc(spark)
 
     def side(kind: str, prefix: str) -> DataFrame:
         ev = runner.stream_table(spark, root, "events")
