@@ -1,13 +1,18 @@
-"""Avro binary encoding of flat ride records, without a schema registry
-header.
+"""Avro binary encoding of flat records of ``int`` and ``float`` fields,
+without a schema registry header, in Spark expressions only.
 
-Encoding stays in Spark expressions: an ``int`` is its zigzag varint, built
-byte by byte with shifts and masks; a ``float`` is its four IEEE-754 bytes,
-little-endian. The only Python step is reading a double's 32-bit float bit
-pattern, done on whole Arrow batches with NumPy.
+An ``int`` is its zigzag varint, built byte by byte with shifts and masks; a
+``float`` is its four IEEE-754 bytes, little-endian, with the bit pattern
+computed exactly from the value (sign, exponent by ``log2`` with a
+correction step, mantissa by exact scaling; zeros, subnormals, infinities
+and NaN included).
 
-Decoding walks each value's bytes, so it runs as a small Arrow-batched
-parser; a value that is cut short or too long decodes to NULL.
+Decoding works on the value's hex text: each field's bytes are read at the
+position the previous field ended, in one projection per field, so a value
+that is cut short, too long or out of range decodes to NULL.
+
+:func:`decode_record` and :func:`float32_bits` state the same rules in
+plain Python and NumPy, for checking the expressions.
 """
 
 from __future__ import annotations
@@ -16,19 +21,16 @@ import struct
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.LongType())
-def float32_bits(x: pd.Series) -> pd.Series:
-    """The IEEE-754 bits of each value narrowed to a 32-bit float (as an
-    unsigned number); NULL stays NULL."""
-    values = x.to_numpy(dtype="float64", na_value=np.nan)
-    bits = values.astype("<f4").view("<u4").astype("int64")
-    return pd.Series(bits).where(~x.isna(), None).astype("Int64")
+def float32_bits(values) -> np.ndarray:
+    """NumPy form of :func:`float_bits`, for checking it (values beyond the
+    float range become infinities, as the narrowing cast defines)."""
+    with np.errstate(over="ignore"):
+        return np.asarray(values, dtype="float64").astype("<f4").view("<u4").astype("int64")
 
 
 def _byte_hex(b: Column) -> Column:
@@ -50,9 +52,30 @@ def zigzag_varint_hex(n: Column) -> Column:
     return F.concat(*parts)
 
 
+def float_bits(x: Column) -> Column:
+    """The IEEE-754 bit pattern (as a non-negative bigint) of a value
+    narrowed to the nearest 32-bit float."""
+    f = x.cast("float").cast("double")
+    sign = F.when(F.startswith(f.cast("string"), F.lit("-")), F.lit(1 << 31)).otherwise(F.lit(0))
+    a = F.abs(f)
+    e0 = F.floor(F.log2(a))
+    e = (F.when(a / F.pow(F.lit(2.0), e0) >= 2, e0 + 1)
+         .when(a / F.pow(F.lit(2.0), e0) < 1, e0 - 1).otherwise(e0))
+    subnormal = a < F.lit(2.0 ** -126)
+    exponent = F.when(subnormal, F.lit(0)).otherwise(e + 127).cast("bigint")
+    mantissa = F.when(subnormal, a / F.lit(2.0 ** -149)) \
+        .otherwise((a / F.pow(F.lit(2.0), e) - 1) * F.lit(2.0 ** 23))
+    finite = F.shiftleft(exponent, 23).bitwiseOR(F.round(mantissa).cast("bigint"))
+    magnitude = (F.when(F.isnan(f), F.lit(0x7FC00000))
+                 .when(a == F.lit(float("inf")), F.lit(0x7F800000))
+                 .when(a == 0, F.lit(0))
+                 .otherwise(finite)).cast("bigint")
+    return F.when(F.isnan(f), magnitude).otherwise(magnitude.bitwiseOR(sign))
+
+
 def float_le_hex(x: Column) -> Column:
     """Hex text of a value's 32-bit float bytes, little-endian."""
-    bits = float32_bits(x.cast("double"))
+    bits = float_bits(x.cast("double"))
     return F.concat(*[_byte_hex(F.shiftright(bits, 8 * i).bitwiseAND(0xFF)) for i in range(4)])
 
 
@@ -107,23 +130,68 @@ def decode_record(buf: bytes | None, kinds: Sequence[str]) -> tuple | None:
         return None
 
 
-def decoder(schema: T.StructType):
-    """A column function decoding Avro binary of a flat record of ``int`` and
-    ``float`` fields into a struct (NULL when it does not decode)."""
-    kinds = ["int" if isinstance(f.dataType, T.IntegerType) else "float" for f in schema.fields]
-    names = schema.fieldNames()
-
-    @F.pandas_udf(schema)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_record(None if v is None else bytes(v), kinds) for v in values]
-        frame = pd.DataFrame({n: pd.array([None if r is None else r[i] for r in rows],
-                                          dtype="Int32" if k == "int" else "Float32")
-                              for i, (n, k) in enumerate(zip(names, kinds))})
-        return frame
-
-    def apply(col: Column) -> Column:
-        decoded = decode(col)
-        first = names[0]
-        return F.when(decoded[first].isNotNull(), decoded)
-
-    return apply
+def _byte(hexed: Column, size: Column, pos: Column) -> Column:
+    """The byte at 0-based ``pos`` of a value given as hex text; NULL past
+    its end."""
+    return F.when(pos < size, F.conv(hexed.substr(pos * 2 + 1, F.lit(2)), 16, 10).cast("bigint"))
+
+
+def _varint_columns(hexed: Column, size: Column, start: Column) -> tuple[Column, Column]:
+    """(zigzag-decoded int, end position) of a varint at ``start``; NULL when
+    it runs past the end or does not fit 32 bits."""
+    bs = [_byte(hexed, size, start + k) for k in range(5)]
+    length = None
+    for k, b in enumerate(bs):
+        last_ok = b < (16 if k == 4 else 128)
+        step = F.when(b.isNull(), F.lit(None)).when(last_ok, F.lit(k + 1))
+        length = step if length is None else length.when(b.isNull(), F.lit(None)).when(
+            last_ok, F.lit(k + 1))
+    total = None
+    for k, b in enumerate(bs):
+        part = F.when(length > k, F.shiftleft(b.bitwiseAND(0x7F), 7 * k)).otherwise(F.lit(0))
+        total = part if total is None else total + part
+    value = F.shiftright(total, 1).bitwiseXOR(-total.bitwiseAND(1))
+    return F.when(length.isNotNull(), value.cast("int")), start + length
+
+
+def _float_columns(hexed: Column, size: Column, start: Column) -> tuple[Column, Column]:
+    """(float, end position) of four little-endian IEEE-754 bytes at
+    ``start``; NULL when they run past the end."""
+    bs = [_byte(hexed, size, start + k) for k in range(4)]
+    bits = bs[0]
+    for k in range(1, 4):
+        bits = bits.bitwiseOR(F.shiftleft(bs[k], 8 * k))
+    negative = F.shiftright(bits, 31) == 1
+    exponent = F.shiftright(bits, 23).bitwiseAND(0xFF)
+    mantissa = bits.bitwiseAND(0x7FFFFF).cast("double")
+    magnitude = (F.when((exponent == 255) & (mantissa == 0), F.lit(float("inf")))
+                 .when(exponent == 255, F.lit(float("nan")))
+                 .when(exponent == 0, mantissa * F.lit(2.0 ** -149))
+                 .otherwise((1 + mantissa / F.lit(2.0 ** 23)) *
+                            F.pow(F.lit(2.0), exponent.cast("double") - 127)))
+    value = F.when(negative, -magnitude).otherwise(magnitude)
+    return F.when(bs[3].isNotNull(), value.cast("float")), start + 4
+
+
+def decode_records(df: DataFrame, col: str, schema: T.StructType, out: str) -> DataFrame:
+    """Adds ``out``: the record of ``int`` and ``float`` fields decoded from
+    the Avro binary in ``col``, or NULL when the bytes are not exactly one
+    such record."""
+    hexed, size = F.col("__avro_hex"), F.col("__avro_size")
+    df = df.withColumn("__avro_hex", F.hex(F.col(col))).withColumn(
+        "__avro_size", F.length(F.col(col)))
+    end = F.lit(0)
+    names = []
+    for i, field in enumerate(schema.fields):
+        reader = _varint_columns if isinstance(field.dataType, T.IntegerType) else _float_columns
+        value, next_end = reader(hexed, size, end)
+        df = df.withColumn(f"__avro_{i}", value).withColumn(f"__avro_end{i}", next_end)
+        end = F.col(f"__avro_end{i}")
+        names.append(f"__avro_{i}")
+    complete = (end == size)
+    for n in names:
+        complete = complete & F.col(n).isNotNull()
+    record = F.struct(*[F.col(n).alias(f.name) for n, f in zip(names, schema.fields)])
+    helpers = ["__avro_hex", "__avro_size", *names,
+               *[f"__avro_end{i}" for i in range(len(schema.fields))]]
+    return df.withColumn(out, F.when(F.col(col).isNotNull() & complete, record)).drop(*helpers)

@@ -142,7 +142,7 @@ def encodable(messages: DataFrame) -> Column:
 def decode_avro(messages: DataFrame) -> DataFrame:
     """Ride records decoded from Avro values; ``ride`` is NULL for a value
     that does not decode."""
-    return messages.withColumn("ride", avro.decoder(AVRO_VALUE)(F.col("value")))
+    return avro.decode_records(messages, "value", AVRO_VALUE, "ride")
 
 
 # ------------------------------------------------------------ routing
