@@ -28,11 +28,13 @@ def test_two_runs_deliver_each_message_once(spark, sf001):
     counts = lambda: stream().groupBy("vendorId").agg(F.count(F.lit(1)).alias("rides"))
 
     runner.append_table(stream(), "restart_rides", f"{work}/table", f"{work}/cp-table")
-    runner.upsert_log(counts(), f"{work}/counts", f"{work}/cp-counts")
+    runner.upsert_log(counts(), f"{work}/counts", f"{work}/cp-counts", keys=["vendorId"],
+                      compact_every=3)
     first = spark.table("restart_rides").count()
     _arrive(spark, messages, landing, [2, 3])
     runner.append_table(stream(), "restart_rides", f"{work}/table", f"{work}/cp-table")
-    runner.upsert_log(counts(), f"{work}/counts", f"{work}/cp-counts")
+    runner.upsert_log(counts(), f"{work}/counts", f"{work}/cp-counts", keys=["vendorId"],
+                      compact_every=3)
 
     want = rides.valid_rides(messages)
     got = spark.table("restart_rides")
@@ -40,6 +42,7 @@ def test_two_runs_deliver_each_message_once(spark, sf001):
     assert got.count() == want.count()
     assert got.select("partition", "offset").distinct().count() == got.count()
     assert got.exceptAll(want).count() == 0
+    assert runner._snapshots(spark, f"{work}/counts"), "a snapshot should have been written"
     latest = {r["vendorId"]: r["rides"]
               for r in runner.latest_rows(spark, f"{work}/counts", ["vendorId"]).collect()}
     batch = {r["vendorId"]: r["rides"] for r in
@@ -66,7 +69,8 @@ def test_expiring_windows_within_the_allowed_error(spark, sf001):
                                                    max_files_per_trigger=1))
     counts = rides.window_counts(valid.withWatermark("timestamp", "1 hour"), "timestamp",
                                  "1 minute")
-    runner.upsert_log(counts, f"{work}/counts", f"{work}/cp")
+    runner.upsert_log(counts, f"{work}/counts", f"{work}/cp",
+                      keys=["window_start", "vendorId"], compact_every=7)
     got = {(r["window_start"], r["vendorId"]): r["rides"]
            for r in runner.latest_rows(spark, f"{work}/counts",
                                        ["window_start", "vendorId"]).collect()}

@@ -71,7 +71,8 @@ def vendor_ride_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running ride count per vendor; the final state after the topic is read."""
     area = work_path(spark, "vendor_ride_counts")
     counts = _counts_by_vendor(_valid(spark, root))
-    _run_twice(lambda: runner.upsert_log(counts, f"{area}/updates", f"{area}/checkpoint"))
+    _run_twice(lambda: runner.upsert_log(counts, f"{area}/updates", f"{area}/checkpoint",
+                                         keys=["vendorId"]))
     return runner.latest_rows(spark, f"{area}/updates", ["vendorId"])
 
 
@@ -80,7 +81,7 @@ def vendor_count_state_read(spark: SparkSession, root: str) -> DataFrame:
     query (its checkpoint), not from the topic."""
     area = work_path(spark, "vendor_count_state")
     counts = _counts_by_vendor(_valid(spark, root))
-    runner.upsert_log(counts, f"{area}/updates", f"{area}/checkpoint")
+    runner.upsert_log(counts, f"{area}/updates", f"{area}/checkpoint", keys=["vendorId"])
     state = spark.read.format("statestore").load(f"{area}/checkpoint")
     # The value holds the count aggregate's buffer: a single running count.
     buffer = state.schema["value"].dataType.names[0]
@@ -90,8 +91,10 @@ def vendor_count_state_read(spark: SparkSession, root: str) -> DataFrame:
 
 def _windowed(spark: SparkSession, name: str, counts: DataFrame) -> DataFrame:
     area = work_path(spark, name)
-    _run_twice(lambda: runner.upsert_log(counts, f"{area}/updates", f"{area}/checkpoint"))
-    return runner.latest_rows(spark, f"{area}/updates", ["window_start", "vendorId"])
+    keys = ["window_start", "vendorId"]
+    _run_twice(lambda: runner.upsert_log(counts, f"{area}/updates", f"{area}/checkpoint",
+                                         keys=keys))
+    return runner.latest_rows(spark, f"{area}/updates", keys)
 
 
 def vendor_minute_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +177,8 @@ def ride_stream_sql(spark: SparkSession, root: str) -> DataFrame:
     """Ride totals per payment type, computed by SQL over a streaming view."""
     area = work_path(spark, "ride_stream_sql")
     agg = sql_over_view(_valid(spark, root), "ride_stream", RIDE_STREAM_SQL)
-    _run_twice(lambda: runner.upsert_log(agg, f"{area}/updates", f"{area}/checkpoint"))
+    _run_twice(lambda: runner.upsert_log(agg, f"{area}/updates", f"{area}/checkpoint",
+                                         keys=["payment_type"]))
     return runner.latest_rows(spark, f"{area}/updates", ["payment_type"])
 
 
@@ -203,8 +207,8 @@ def vendor_state_join(spark: SparkSession, root: str) -> DataFrame:
     area = work_path(spark, "vendor_state_join")
     latest = rides.latest_valid_ride(_valid(spark, root))
     counts = _counts_by_vendor(_valid(spark, root))
-    runner.upsert_log(latest, f"{area}/latest", f"{area}/checkpoint-latest")
-    runner.upsert_log(counts, f"{area}/counts", f"{area}/checkpoint-counts")
+    runner.upsert_log(latest, f"{area}/latest", f"{area}/checkpoint-latest", keys=["vendorId"])
+    runner.upsert_log(counts, f"{area}/counts", f"{area}/checkpoint-counts", keys=["vendorId"])
     a = runner.latest_rows(spark, f"{area}/latest", ["vendorId"])
     b = runner.latest_rows(spark, f"{area}/counts", ["vendorId"])
     return b.join(a, "vendorId", "inner").select(
@@ -296,7 +300,7 @@ def ride_stream_table_enrich(spark: SparkSession, root: str) -> DataFrame:
     """
     area = work_path(spark, "ride_stream_table_enrich")
     runner.upsert_log(rides.latest_valid_ride(_valid(spark, root)), f"{area}/table",
-                      f"{area}/checkpoint-table")
+                      f"{area}/checkpoint-table", keys=["vendorId"])
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         table = checked_broadcast(runner.latest_rows(spark, f"{area}/table", ["vendorId"]).select(

@@ -129,23 +129,61 @@ def run_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkp
     return _finish(w.start())
 
 
-def upsert_log(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+# Micro-batches between snapshots of an upsert log.
+COMPACT_EVERY = 100
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the snapshots written for the upsert log at ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}-snapshots")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    out = []
+    for st in fs.listStatus(folder):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def upsert_log(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = (),
+               compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Runs an aggregating stream in update mode, recording each batch's
     changed rows under ``path/batch_id=<n>``. A replayed batch rewrites its
-    own folder, so the log never holds a batch twice."""
+    own folder, so the log never holds a batch twice.
+
+    With ``keys``, every ``compact_every`` batches the current row of every
+    key is written as a snapshot (``<path>-snapshots/upto=<n>``), so reading
+    the state needs only the newest snapshot and the batches after it.
+    """
+    spark = df.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            current = latest_rows(spark, path, keys)
+            current.write.mode("overwrite").parquet(f"{path}-snapshots/upto={batch_id}")
 
     return run_batches(df, write, checkpoint, mode="update")
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current value of every key in an upsert log: its row from the latest
-    batch that changed it (a ``max_by`` per key, combined map-side)."""
+    batch that changed it (a ``max_by`` per key, combined map-side), read
+    from the newest snapshot and the batch folders after it."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    columns = [c for c in log.columns if c != "batch_id"]
+    snaps = _snapshots(spark, path)
+    if snaps:
+        upto = snaps[-1]
+        snap = spark.read.parquet(f"{path}-snapshots/upto={upto}").select(
+            *columns, F.lit(upto).cast(log.schema["batch_id"].dataType).alias("batch_id"))
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
+    values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
     return latest.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c)
-                           for c in log.columns if c != "batch_id"])
+                           for c in columns])
