@@ -220,12 +220,17 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def _category_means(train: DataFrame, t: Terms) -> dict[str, dict[str, float]]:
-    """Training frequency of every category (the mean of its indicator)."""
-    n = train.count()
-    out = {}
-    for c in CATEGORICAL:
-        counts = train.groupBy(c).count().collect()
-        out[c] = {r[c]: r["count"] / n for r in counts if r[c] is not None}
+    """Training frequency of every category (the mean of its indicator), for
+    all categorical features in one grouped pass over the unpivoted values."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"))
+                                for c in CATEGORICAL]))
+    counts = (train.select(pairs.alias("p")).select("p.feature", "p.value")
+              .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(r["n"] for r in counts if r["feature"] == CATEGORICAL[0])
+    out: dict[str, dict[str, float]] = {c: {} for c in CATEGORICAL}
+    for r in counts:
+        if r["value"] is not None:
+            out[r["feature"]][r["value"]] = r["n"] / n
     return out
 
 
