@@ -15,17 +15,32 @@ from pyspark.sql import functions as F
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
+# Rows assumed to fit the byte limit when no size estimate is available.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (from file sizes, an upper
-    bound after filters and projections); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    bound after filters and projections); no job runs. None where the
+    session does not expose plan statistics (such as Spark Connect)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
-def checked_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+def checked_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
+                      max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``dim`` with a broadcast hint when its estimated size is at most
-    ``max_bytes``; beyond that the hint is left off and Spark picks a
-    shuffle join."""
-    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim
+    ``max_bytes`` (or, without an estimate, when a bounded count finds at
+    most ``max_rows`` rows); beyond that the hint is left off and Spark
+    picks a shuffle join."""
+    size = estimated_bytes(dim)
+    if size is not None:
+        small = size <= max_bytes
+    else:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if small else dim
 
 
 def order_nulls_last(cols: Sequence[str | Column]) -> list[Column]:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -134,19 +135,13 @@ COMPACT_EVERY = 100
 
 
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the snapshots written for the upsert log at ``path``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path}-snapshots")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
+    """Batch ids of the committed snapshots of the upsert log at ``path``
+    (only partition values are read)."""
+    try:
+        snaps = spark.read.parquet(f"{path}-snapshots")
+    except AnalysisException:
         return []
-    out = []
-    for st in fs.listStatus(folder):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("upto=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(r["upto"] for r in snaps.select("upto").distinct().collect())
 
 
 def upsert_log(df: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = (),
