@@ -55,7 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or \
+        sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         current = sc.getCheckpointDir()
         if current:
