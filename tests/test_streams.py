@@ -66,3 +66,16 @@ def test_stream_sql_equals_batch_sql(spark, sf001):
         "ride_stream")
     want = {r["payment_type"]: r["rides"] for r in spark.sql(streams.RIDE_STREAM_SQL).collect()}
     assert got == want
+
+
+def test_table_enrichment_matches_a_batch_computation(spark, sf001):
+    got = streams.ride_stream_table_enrich(spark, sf001)
+    valid = rides.valid_rides(read_table(spark, sf001, "ride_messages"))
+    want = rides.latest_valid_ride(valid).select(
+        "vendorId", F.col("last_offset").alias("vendor_last_offset"),
+        F.col("last_total_amount").alias("vendor_last_total_amount"))
+    assert got.count() == valid.count()
+    joined = got.join(want, "vendorId").where(
+        (got["vendor_last_offset"] != want["vendor_last_offset"]) |
+        ~got["vendor_last_total_amount"].eqNullSafe(want["vendor_last_total_amount"]))
+    assert joined.count() == 0
