@@ -109,3 +109,15 @@ def test_duplicate_keys_tell_copies_from_collisions(spark):
     got = {r["tpep_pickup_datetime"]: (r["rows"], r["distinct_rows"])
            for r in duplicate_keys(df, ["VendorID", "tpep_pickup_datetime"]).collect()}
     assert got == {T0: (2, 1), T0 + dt.timedelta(seconds=1): (2, 2)}
+
+
+def test_materialize_in_a_schema_with_a_format(spark, tmp_path):
+    from tripworks.operators.layout import materialize
+
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    dev = materialize(spark, df, "probe", "table", str(tmp_path / "dev"), schema="dev_models")
+    prod = materialize(spark, df, "probe", "table", str(tmp_path / "prod"), schema="prod_models",
+                       fmt="orc")
+    assert dev.collect() == prod.collect() == [(1, "a")]
+    assert spark.catalog.tableExists("prod_models.probe")
+    assert materialize(spark, df, "probe_view").collect() == [(1, "a")]

@@ -34,11 +34,15 @@ def _path(location: str, name: str) -> str:
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
-                location: str | None = None) -> DataFrame:
+                location: str | None = None, schema: str | None = None,
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Stores a model as a temporary ``view`` or as a ``table`` under
     ``location`` (an external catalog table), and returns it as stored.
 
-    ``ephemeral`` returns the DataFrame unchanged.
+    ``schema`` puts the table in that catalog database (created if missing),
+    such as a development or production schema; ``fmt`` and ``options``
+    choose the writer (a warehouse connector, for example). ``ephemeral``
+    returns the DataFrame unchanged.
     """
     if kind == "ephemeral":
         return df
@@ -49,9 +53,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view
         if location is None:
             raise ValueError("a table needs a location")
         parquet_settings(spark)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        df.write.mode("overwrite").option("path", _path(location, name)).saveAsTable(name)
-        return spark.table(name)
+        qualified = name
+        if schema:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+            qualified = f"{schema}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        (df.write.format(fmt).options(**(options or {})).mode("overwrite")
+         .option("path", _path(location, name)).saveAsTable(qualified))
+        return spark.table(qualified)
     raise ValueError(f"unknown materialization {kind!r}")
 
 
