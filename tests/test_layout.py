@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tripworks.jobs import lake, reports, warehouse
+from tripworks.jobs import lake, reports
 from tripworks.operators import layout
 
 
@@ -38,9 +38,16 @@ def test_vendor_filter_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_zone_joins_are_broadcast(spark, sf001):
-    plan = _plan(warehouse.fact_trips(spark, sf001).sparkSession.table("fact_trips"))
-    facts_plan = _plan(reports.priciest_routes(spark, sf001))
-    assert "BroadcastHashJoin" in facts_plan or "BroadcastHashJoin" in plan
+    from tripworks.plans import core, staging
+    from tripworks.sources.tables import read_table
+
+    facts = core.fact_trips(staging.stage_green(read_table(spark, sf001, "green_trips")),
+                            staging.stage_yellow(read_table(spark, sf001, "yellow_trips")),
+                            staging.dim_zones(read_table(spark, sf001, "taxi_zones")))
+    plan = _plan(facts)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    routes = _plan(reports.priciest_routes(spark, sf001))
+    assert routes.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in routes
 
 
 def test_revenue_report_scan_reads_only_used_columns(spark, sf001):
