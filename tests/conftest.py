@@ -24,10 +24,12 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tripworks-test-")
     session = build_session("local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        # Only where the environment names no shared folder: a private one.
+        scratch = tempfile.mkdtemp(prefix="tripworks-test-")
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
