@@ -37,3 +37,12 @@ def test_zone_coverage_matches_the_for_hire_facts(spark, sf001):
     from tripworks.jobs import checks
     kept = checks.fhv_zone_coverage(spark, sf001).agg(F.sum("kept_rows")).first()[0]
     assert kept == warehouse.fact_fhv_trips(spark, sf001).count()
+
+
+def test_custom_tests_written_as_queries(spark, sf001):
+    fhv = read_table(spark, sf001, "fhv_trips")
+    negative = fhv.where(F.col("dropoff_datetime") < F.col("pickup_datetime"))
+    report = {r["test_name"]: r for r in warehouse.trip_data_tests(
+        spark, sf001, custom_tests={"fhv_dropoff_before_pickup": (negative, "warn")}).collect()}
+    assert report["fhv_dropoff_before_pickup"]["failures"] == negative.count()
+    assert len(report) == 12

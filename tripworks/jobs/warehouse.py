@@ -62,12 +62,17 @@ def fact_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
                                 work_path(spark, "fact_fhv_trips"))
 
 
-def build(spark: SparkSession, root: str, stop_on_error: bool = True) -> core.Warehouse:
-    """The whole warehouse build from the raw tables of ``root``."""
+def build(spark: SparkSession, root: str, stop_on_error: bool = True,
+          custom_tests=None) -> core.Warehouse:
+    """The whole warehouse build from the raw tables of ``root``.
+
+    ``custom_tests`` adds tests written as queries: a mapping from test name
+    to (failing rows, severity).
+    """
     return core.build_warehouse(
         spark, read_table(spark, root, "green_trips"), read_table(spark, root, "yellow_trips"),
         read_table(spark, root, "taxi_zones"), work_path(spark, "warehouse"),
-        stop_on_error=stop_on_error)
+        stop_on_error=stop_on_error, custom_tests=custom_tests)
 
 
 def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -84,13 +89,14 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
         return failure.warehouse.mart
 
 
-def trip_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Report of the declared data tests (one row per test).
+def trip_data_tests(spark: SparkSession, root: str, custom_tests=None) -> DataFrame:
+    """Report of the declared data tests (one row per test), plus any
+    ``custom_tests`` written as queries.
 
     The report is returned whatever the outcome; :func:`monthly_zone_revenue`
     is the build that stops on an error.
     """
-    return build(spark, root, stop_on_error=False).tests
+    return build(spark, root, stop_on_error=False, custom_tests=custom_tests).tests
 
 
 def fact_trips_in_range(spark: SparkSession, root: str,
