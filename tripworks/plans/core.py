@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripworks.operators.layout import materialize
 from tripworks.operators.relational import join_roles
 from tripworks.plans.quality import DataTestFailure, ModelTests, raise_on_error, run_model_tests
-from tripworks.plans.staging import MONEY_COLUMNS, dim_zones, stage_fhv, stage_green, stage_yellow
+from tripworks.plans.staging import dim_zones, stage_fhv, stage_green, stage_yellow
 
 ZONE_ROLES = {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"}
 
@@ -173,5 +173,5 @@ def build_fhv_facts(spark: SparkSession, fhv_raw: DataFrame, seed: DataFrame,
     return materialize(spark, fact_fhv_trips(staged, zones), "fact_fhv_trips", "table", location)
 
 
-__all__ = ["MONEY_COLUMNS", "fact_trips", "fact_fhv_trips", "monthly_zone_revenue",
+__all__ = ["fact_trips", "fact_fhv_trips", "monthly_zone_revenue", "daily_zone_trips",
            "build_warehouse", "build_fhv_facts", "trip_data_tests"]
