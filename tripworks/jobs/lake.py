@@ -22,18 +22,18 @@ from tripworks.sources.tables import read_table, table_path
 PICKUP = "tpep_pickup_datetime"
 
 # Layouts already written in this process: (context, data folder, layout) ->
-# (path, schema). Jobs that only read a layout reuse it instead of
-# rewriting it; the jobs that produce a layout always write a fresh one.
-_layouts: dict[tuple[int, str, str], tuple[str, T.StructType]] = {}
+# catalog table. Jobs that only read a layout reuse it instead of rewriting
+# it; the jobs that produce a layout always write a fresh one.
+_layouts: dict[tuple[int, str, str], str] = {}
 
 
-def _layout(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
+def _layout(spark: SparkSession, root: str, kind: str, cluster_by=()) -> DataFrame:
+    """The yellow layout ``kind`` of ``root`` as a catalog table, written on
+    first use. Reads go through the catalog, which prunes partitions."""
     key = (id(spark.sparkContext), root, kind)
     if key not in _layouts:
-        path = work_path(spark, f"yellow_tripdata_{kind}")
-        _layouts[key] = (path, build(path))
-    path, schema = _layouts[key]
-    return layout.read_partitioned(spark, path, schema)
+        return _write_layout(spark, root, kind, cluster_by)
+    return spark.table(_layouts[key])
 
 
 def _yellow(spark: SparkSession, root: str) -> DataFrame:
@@ -41,20 +41,23 @@ def _yellow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_yellow_by_day(spark: SparkSession, yellow: DataFrame, path: str,
-                        cluster_by: Sequence[str] = ()) -> T.StructType:
+                        cluster_by: Sequence[str] = (), table: str | None = None) -> T.StructType:
     """Writes yellow trips partitioned by pickup date (optionally ordered by
-    ``cluster_by`` in each file); returns the table's schema."""
+    ``cluster_by`` in each file, optionally as catalog table ``table``);
+    returns the table's schema."""
     layout.write_partitioned(spark, yellow, path, "pickup_date", F.to_date(PICKUP),
-                             cluster_by=cluster_by, tie_breaker=[PICKUP])
+                             cluster_by=cluster_by, tie_breaker=[PICKUP], table=table)
     return layout.with_column_schema(yellow.schema, "pickup_date", T.DateType())
 
 
 def _write_layout(spark: SparkSession, root: str, kind: str, cluster_by=()) -> DataFrame:
-    """Writes a fresh layout and makes it the one later readers use."""
-    path = work_path(spark, f"yellow_tripdata_{kind}")
-    schema = write_yellow_by_day(spark, _yellow(spark, root), path, cluster_by=cluster_by)
-    _layouts[(id(spark.sparkContext), root, kind)] = (path, schema)
-    return layout.read_partitioned(spark, path, schema)
+    """Writes a fresh layout as catalog table ``yellow_tripdata_<kind>`` and
+    makes it the one later readers use."""
+    table = f"yellow_tripdata_{kind}"
+    write_yellow_by_day(spark, _yellow(spark, root), work_path(spark, table),
+                        cluster_by=cluster_by, table=table)
+    _layouts[(id(spark.sparkContext), root, kind)] = table
+    return spark.table(table)
 
 
 def feed_partitioned_table(spark: SparkSession, root: str) -> DataFrame:
@@ -72,15 +75,13 @@ def pruned_distinct_vendors(spark: SparkSession, root: str, first: date = date(2
                             last: date = date(2019, 6, 30)) -> DataFrame:
     """Distinct vendors among pickups in [first, last], reading only those
     date partitions of the partitioned table."""
-    table = _layout(spark, root, "partitioned",
-                    lambda p: write_yellow_by_day(spark, _yellow(spark, root), p))
+    table = _layout(spark, root, "partitioned")
     return layout.scan_date_range(table, "pickup_date", first, last).select("VendorID").distinct()
 
 
 def partition_row_stats(spark: SparkSession, root: str) -> DataFrame:
     """Rows per partition of the date-partitioned yellow table, largest first."""
-    table = _layout(spark, root, "partitioned",
-                    lambda p: write_yellow_by_day(spark, _yellow(spark, root), p))
+    table = _layout(spark, root, "partitioned")
     counts = layout.partition_row_counts(table, "pickup_date")
     return (counts.select(F.lit("yellow_tripdata_partitioned").alias("table_name"),
                           F.date_format("pickup_date", "yyyyMMdd").alias("partition_id"),
@@ -92,9 +93,7 @@ def trips_in_period(spark: SparkSession, root: str, first: date = date(2019, 6,
                     last: date = date(2020, 12, 31), vendors: Sequence[int] = (1,)) -> DataFrame:
     """Trips of the given vendors picked up in [first, last], read from the
     clustered table: date partitions are pruned, vendor row groups skipped."""
-    table = _layout(spark, root, "clustered",
-                    lambda p: write_yellow_by_day(spark, _yellow(spark, root), p,
-                                                  cluster_by=["VendorID"]))
+    table = _layout(spark, root, "clustered", cluster_by=["VendorID"])
     rows = layout.scan_date_range(table, "pickup_date", first, last).where(
         F.col("VendorID").isin(list(vendors)))
     return rows.agg(F.count(F.lit(1)).alias("trips"))
@@ -106,12 +105,11 @@ def base_trips_in_period(spark: SparkSession, root: str, first: date = date(2019
     """For-hire trips of the listed bases with dropoff dates in [first, last],
     from a table partitioned by dropoff date and ordered by base."""
     fhv = read_table(spark, root, "fhv_trips")
-    path = work_path(spark, "fhv_tripdata_partitioned")
-    layout.write_partitioned(spark, fhv, path, "dropoff_date", F.to_date("dropoff_datetime"),
-                             cluster_by=["dispatching_base_num"],
-                             tie_breaker=["pickup_datetime"])
-    schema = layout.with_column_schema(fhv.schema, "dropoff_date", T.DateType())
-    table = layout.read_partitioned(spark, path, schema)
+    name = "fhv_tripdata_partitioned"
+    layout.write_partitioned(spark, fhv, work_path(spark, name), "dropoff_date",
+                             F.to_date("dropoff_datetime"), cluster_by=["dispatching_base_num"],
+                             tie_breaker=["pickup_datetime"], table=name)
+    table = spark.table(name)
     rows = layout.scan_date_range(table, "dropoff_date", first, last).where(
         F.col("dispatching_base_num").isin(list(bases)))
     return rows.agg(F.count(F.lit(1)).alias("trips"))
@@ -119,12 +117,11 @@ def base_trips_in_period(spark: SparkSession, root: str, first: date = date(2019
 
 def time_grain_partitions(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     """Yellow trips partitioned by the pickup's hour, day, month or year id."""
-    yellow = _yellow(spark, root)
-    path = work_path(spark, f"yellow_tripdata_by_{grain}")
-    layout.write_partitioned(spark, yellow, path, "partition_id",
-                             layout.time_grain_id(PICKUP, grain), tie_breaker=[PICKUP])
-    schema = layout.with_column_schema(yellow.schema, "partition_id", T.StringType())
-    return layout.read_partitioned(spark, path, schema)
+    name = f"yellow_tripdata_by_{grain}"
+    layout.write_partitioned(spark, _yellow(spark, root), work_path(spark, name), "partition_id",
+                             layout.time_grain_id(PICKUP, grain), tie_breaker=[PICKUP],
+                             table=name)
+    return spark.table(name)
 
 
 def retention_purge(spark: SparkSession, root: str, as_of: datetime = datetime(2021, 1, 1),

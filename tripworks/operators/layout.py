@@ -87,9 +87,14 @@ def _range_layout(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
 
 def write_partitioned(spark: SparkSession, df: DataFrame, path: str, part_col: str,
                       part_value: Column, cluster_by: Sequence[str] = (),
-                      tie_breaker: Sequence[str] = (), mode: str = "overwrite") -> None:
+                      tie_breaker: Sequence[str] = (), mode: str = "overwrite",
+                      table: str | None = None) -> None:
     """Writes ``df`` partitioned by ``part_col`` (computed as ``part_value``).
 
+    With ``table``, the folder is registered as that external catalog table
+    and the catalog tracks its partitions: a filtered read then lists only
+    the matching partition folders instead of discovering all of them.
+
     With ``cluster_by``, rows are ordered by those columns (NULLs last)
     inside every file, so filters on them skip row groups by statistics.
     ``tie_breaker`` columns extend the range key so that a partition too big
@@ -100,8 +105,13 @@ def write_partitioned(spark: SparkSession, df: DataFrame, path: str, part_col: s
     keys = [F.col(part_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in cluster_by] \
         + [F.col(c).asc_nulls_last() for c in tie_breaker]
     out = _range_layout(out, keys)
-    (out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(part_col).parquet(path))
+    writer = (out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+              .partitionBy(part_col))
+    if table is None:
+        writer.parquet(path)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        writer.format("parquet").option("path", path).saveAsTable(table)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
