@@ -1,0 +1,3 @@
+"""Relational helpers, table layout (partitioned and clustered tables,
+pruning, reclustering, retention, incremental loads) and exact order
+statistics."""

@@ -1,0 +1,2 @@
+"""Stored tables, CSV landing files, monthly backfill and routing, and JDBC
+tables."""

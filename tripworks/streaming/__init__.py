@@ -1,0 +1,2 @@
+"""Ride-message transforms, stream sources and exactly-once sinks, and topic
+publishing."""
