@@ -50,3 +50,12 @@ def test_removed_words(spark, tmp_path, monkeypatch, sampled):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.without_repeats(spark, empty).collect() == []
+
+
+def test_documents_without_their_repeats(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(1, f"own  {passage} end"), (2, passage), (3, "left\nalone"), (4, None)]
+    frame = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = repeated_passages.with_unique_text(spark, frame)
+    assert got.dtypes == frame.dtypes
+    assert sorted(map(tuple, got.collect())) == [(1, "own end", 7), (3, "left\nalone", 10), (4, None, 0)]

@@ -202,6 +202,19 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
                          _removed(F.col("text"), spans["spans"]).alias("passages"))
 
 
+def with_unique_text(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Documents with repeated passages cut out of `text`; the others stay as
+    they are and those with nothing left go. `n_chars` follows the new text."""
+    found = without_repeats(spark, documents).where(
+        "passages.n_removed = 0 or passages.n_removed < passages.n_words")
+    cut = F.col("passages.n_removed") > 0
+    changed = {"text": F.when(cut, F.col("passages.kept")).otherwise(F.col("text"))}
+    if "n_chars" in documents.columns:
+        kind = documents.schema["n_chars"].dataType
+        changed["n_chars"] = F.when(cut, F.length("passages.kept").cast(kind)).otherwise(F.col("n_chars"))
+    return found.withColumns(changed).drop("passages")
+
+
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words, removed words and a digest of the words kept for every document."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
