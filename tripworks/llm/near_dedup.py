@@ -5,8 +5,8 @@ A document is the set of its five-word shingles. Its sketch keeps, for each of
 sketches of parts merge by maximum and equal registers tell of similar sets.
 Documents that share a band of four registers are compared: a likelihood
 estimate from all registers picks the pairs worth checking and the full sets
-decide. Groups of copies never turn into all their pairs: each band contributes
-a forest of its best links, and later only pairs that would join two groups.
+decide. Groups of copies never turn into all their pairs: a pair is looked at
+only while nothing else joins its two documents.
 """
 
 from __future__ import annotations
@@ -33,12 +33,14 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Documents of one band compared in one piece, and those that stand in every piece.
 PIECE, SHARED = 2048, 64
+#: Bands that form the first groups, and members that a document meets first.
+FIRST_BANDS, FEW = 6, 48
 
 _chance = np.random.default_rng(20)
 _FACTORS = (_chance.integers(0, 2**32, REGISTERS, dtype=np.uint64) | 1).astype(np.uint32)
 _SHIFTS = _chance.integers(0, 2**32, REGISTERS, dtype=np.uint64).astype(np.uint32)
 _PLACES = _chance.integers(0, 2**64, WORDS, dtype=np.uint64) | np.uint64(1)
-_word_hashes = Remembered(xxh3_64_intdigest, limit=500_000)
+_word_hashes = Remembered(xxh3_64_intdigest, limit=300_000)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -92,44 +94,41 @@ def _features(text: Column) -> Column:
     return compute(text)
 
 
-def _candidates(batches: Iterator[pd.DataFrame], crossing: bool) -> Iterator[pd.DataFrame]:
-    """Pairs of each piece of a band: a forest of the best links or, if
-    `crossing`, all that would join two groups."""
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= 100 * SIMILARITY * (len(a) + len(b) - both)
+
+
+def _links(batches: Iterator[pd.DataFrame], crossing: bool) -> Iterator[pd.DataFrame]:
+    """Links within each piece of a band, confirmed on the full sets: enough of
+    them to join all members that belong together. `root` names groups known
+    before; with `crossing`, pairs that share an earlier band are left to it."""
     for piece in _pieces(batches):
         registers = np.frombuffer(b"".join(piece["registers"]), dtype=np.uint16).reshape(-1, REGISTERS)
         sizes, band = piece["n_shingles"].to_numpy(dtype=float), piece["band"].iloc[0]
-        nodes, n = piece["digest"].to_numpy(), len(piece)
-
-        def likely(i: int, those: np.ndarray) -> np.ndarray:
-            """Estimates, or 0 where an earlier band holds the pair or it can't pass."""
-            some = registers[those]
-            found = estimates(some, sizes[those], registers[i], sizes[i])
-            shared = (some == registers[i]).reshape(-1, BANDS, ROWS)[:, :band].all(axis=2).any(axis=1)
-            ratio = np.minimum(sizes[those], sizes[i]) / np.maximum(sizes[those], sizes[i])
-            return np.where(shared | (ratio < SIMILARITY) | (found < LEAST_ESTIMATE), 0, found)
-
-        pairs = []
-        if crossing:
-            roots, parts = pd.factorize(piece["root"])[0], piece["part"].to_numpy()
-            for i in range(n - 1):
-                those = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
-                if piece["first_part"].iloc[0] != piece["last_part"].iloc[0]:
+        nodes, items = piece["digest"].to_numpy(), [np.frombuffer(x, dtype=np.uint64) for x in piece["items"]]
+        group, parts = pd.factorize(piece["root"])[0].copy(), piece["part"].to_numpy()
+        two_parts = piece["first_part"].iloc[0] != piece["last_part"].iloc[0]
+        links = []
+        for i in range(1, len(piece)):
+            # A few members first: they mostly settle the group, and with it the rest.
+            for those in (np.arange(min(i, FEW)), np.arange(FEW, i)):
+                those = those[group[those] != group[i]]
+                if two_parts:
                     those = those[parts[those] != parts[i]]
-                if len(those):
-                    pairs += [(nodes[i], nodes[j]) for j in those[likely(i, those) > 0]]
-        else:
-            left, best, link = np.arange(1, n), np.zeros(n), np.zeros(n, dtype=int)
-            newest = 0
-            while len(left):
-                found = likely(newest, left)
-                better = found > best[left]
-                best[left[better]], link[left[better]] = found[better], newest
-                at = int(best[left].argmax())
-                newest = left[at]
-                if best[newest] > 0:
-                    pairs.append((nodes[newest], nodes[link[newest]]))
-                left = np.delete(left, at)
-        yield pd.DataFrame([(max(p), min(p)) for p in pairs], columns=["a", "b"], dtype=object)
+                if not len(those):
+                    continue
+                some = registers[those]
+                likely = estimates(some, sizes[those], registers[i], sizes[i])
+                possible = (likely >= LEAST_ESTIMATE) & (
+                    np.minimum(sizes[those], sizes[i]) >= SIMILARITY * np.maximum(sizes[those], sizes[i]))
+                if crossing and band:
+                    possible &= ~(some == registers[i]).reshape(-1, BANDS, ROWS)[:, :band].all(axis=2).any(axis=1)
+                for j in those[possible][np.argsort(-likely[possible])]:
+                    if group[i] != group[j] and _similar(items[i], items[j]):
+                        links.append((max(nodes[i], nodes[j]), min(nodes[i], nodes[j])))
+                        group[group == group[i]] = group[j]
+        yield pd.DataFrame(links, columns=["a", "b"], dtype=object)
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,9 +145,9 @@ def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
-def _pairs(members: DataFrame, crossing: bool) -> DataFrame:
-    """Candidate pairs of distinct sets. Bands with many members are cut into
-    parts: forests take one part and a few members of all, crossing pairs take
+def _confirmed_links(members: DataFrame, crossing: bool) -> DataFrame:
+    """Links between distinct sets. Bands with many members are cut into parts:
+    at first each part meets a few members of all, and `crossing` links take
     every two parts."""
     many = F.ceil(F.col("members") / PIECE)
     place = F.xxhash64("digest", "band")
@@ -163,23 +162,7 @@ def _pairs(members: DataFrame, crossing: bool) -> DataFrame:
         rows = rows.withColumns({"first_part": F.col("part"), "last_part": F.col("part")})
     columns = ["band", "key", "first_part", "last_part"]
     return rows.repartition(*columns).sortWithinPartitions(*columns, "digest").mapInPandas(
-        lambda batches: _candidates(batches, crossing), "a binary, b binary").distinct()
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= 100 * SIMILARITY * (len(a) + len(b) - both))
-        return pd.Series(out)
-
-    left = sets.select(F.col("digest").alias("a"), F.col("items").alias("left"))
-    right = sets.select(F.col("digest").alias("b"), F.col("items").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+        lambda batches: _links(batches, crossing), "a binary, b binary")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -201,14 +184,15 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     shared = banded.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(spark, banded.join(shared, ["band", "key"]), "band-members")
     sets = stored(spark, _candidate_sets(documents, distinct, members), "shingle-sets")
-    described = members.join(distinct.select("digest", "n_shingles", "registers"), "digest")
-    first = stored(spark, _confirmed(stored(spark, _pairs(described, crossing=False), "pairs"), sets), "confirmed")
-    grouped = described.join(components(spark, first).withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+    # A few bands join most groups; all of them then show what is still apart.
+    some = members.where(F.col("band") < FIRST_BANDS).withColumn("root", F.col("digest"))
+    first = stored(spark, _confirmed_links(some.join(sets, "digest"), crossing=False), "links")
+    grouped = members.join(components(spark, first).withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "root", F.coalesce("root", "digest"))
     split = grouped.groupBy("band", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where(
         "least < most").select("band", "key")
-    crossing = stored(spark, _pairs(grouped.join(split, ["band", "key"]), crossing=True), "pairs")
-    links = first.union(_confirmed(crossing, sets))
+    apart = stored(spark, grouped.join(split, ["band", "key"]), "split-bands")
+    links = first.union(stored(spark, _confirmed_links(apart.join(sets, "digest"), crossing=True), "links"))
     roots = components(spark, links).withColumnRenamed("node", "digest")
     classes = distinct.select("digest", "doc_id").join(roots, "digest", "left").withColumn(
         "root", F.coalesce("root", "digest"))
@@ -222,7 +206,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def _candidate_sets(documents: DataFrame, distinct: DataFrame, members: DataFrame) -> DataFrame:
     """Full shingle sets of the documents that share a band with another."""
     rows = distinct.join(members.select("digest").distinct(), "digest").select(
-        "digest", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
+        "digest", "n_shingles", "registers", F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
 
     @F.pandas_udf("binary")
     def items(texts: pd.Series) -> pd.Series:
@@ -230,7 +214,8 @@ def _candidate_sets(documents: DataFrame, distinct: DataFrame, members: DataFram
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    return texts.join(rows, same).select("digest", items("text").alias("items")).dropDuplicates(["digest"])
+    return texts.join(rows, same).select(
+        "digest", "n_shingles", "registers", items("text").alias("items")).dropDuplicates(["digest"])
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
