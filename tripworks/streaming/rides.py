@@ -31,7 +31,8 @@ _LENIENT = flat_schema(
     "vendorId string, passenger_count string, trip_distance string, payment_type string, "
     "total_amount string, tpep_pickup_datetime string, _corrupt_record string")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                 "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 KEY_SCHEMA = flat_schema("vendorId int")
 
@@ -52,14 +53,17 @@ def decode(messages: DataFrame) -> DataFrame:
     rejected value is parsed again, leniently, to name the reason.
     """
     parsed = messages.withColumn("__r", F.from_json(_value_text(), _STRICT, _JSON_OPTIONS))
-    valid = F.col("__r._corrupt_record").isNull()
+    # The parser stops at the closing brace; inside an array, text after it shows.
+    single = F.coalesce(F.size(F.from_json(
+        F.concat(F.lit("["), _value_text(), F.lit("]")), "array<string>", _JSON_OPTIONS)) == 1, F.lit(False))
+    valid = F.col("__r._corrupt_record").isNull() & single
     for f in RIDE_FIELDS:
         valid = valid & F.col(f"__r.{f}").isNotNull()
     lenient = F.from_json(_value_text(), _LENIENT, _JSON_OPTIONS)
     present = F.lit(True)
     for f in RIDE_FIELDS:
         present = present & lenient[f].isNotNull()
-    explain = (F.when(F.col("value").isNull() | lenient.isNull() |
+    explain = (F.when(F.col("value").isNull() | lenient.isNull() | ~single |
                       lenient["_corrupt_record"].isNotNull(), F.lit("unparsable"))
                .when(~present, F.lit("missing_field"))
                .otherwise(F.lit("bad_type")))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripworks.sources.tables import is_folder
+
 
 # Files per micro-batch: a large backlog is worked off in bounded steps.
 MAX_FILES_PER_TRIGGER = 1000
@@ -30,14 +32,18 @@ MAX_FILES_PER_TRIGGER = 1000
 
 def stream_table(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The Parquet files ``<table>.parquet`` of ``folder`` as a stream.
+    """The table ``<table>.parquet`` of ``folder`` as a stream, whether it is
+    one file or a folder of part files.
 
     The schema is taken from the files present, so it matches what the
     writers declared.
     """
     state_settings(spark)
     pattern = f"{table}.parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
+    path = f"{folder.rstrip('/')}/{pattern}"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
