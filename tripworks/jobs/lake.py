@@ -17,20 +17,20 @@ from pyspark.sql import types as T
 from tripworks.functions.columns import file_month
 from tripworks.operators import layout
 from tripworks.session import work_path
-from tripworks.sources.tables import read_table, table_path
+from tripworks.sources.tables import read_table, table_path, table_version
 
 PICKUP = "tpep_pickup_datetime"
 
-# Layouts already written in this process: (context, data folder, layout) ->
-# catalog table. Jobs that only read a layout reuse it instead of rewriting
-# it; the jobs that produce a layout always write a fresh one.
+# Layouts already written in this process: (context, version of the trips,
+# layout) -> catalog table. Jobs that only read a layout reuse it as long as the
+# trips stay the same; the jobs that produce a layout always write a fresh one.
 _layouts: dict[tuple[int, str, str], str] = {}
 
 
 def _layout(spark: SparkSession, root: str, kind: str, cluster_by=()) -> DataFrame:
     """The yellow layout ``kind`` of ``root`` as a catalog table, written on
     first use. Reads go through the catalog, which prunes partitions."""
-    key = (id(spark.sparkContext), root, kind)
+    key = (id(spark.sparkContext), table_version(spark, root, "yellow_trips"), kind)
     if key not in _layouts:
         return _write_layout(spark, root, kind, cluster_by)
     return spark.table(_layouts[key])
@@ -51,12 +51,13 @@ def write_yellow_by_day(spark: SparkSession, yellow: DataFrame, path: str,
 
 
 def _write_layout(spark: SparkSession, root: str, kind: str, cluster_by=()) -> DataFrame:
-    """Writes a fresh layout as catalog table ``yellow_tripdata_<kind>`` and
-    makes it the one later readers use."""
-    table = f"yellow_tripdata_{kind}"
+    """Writes a fresh layout as catalog table ``yellow_tripdata_<kind>_<version>``
+    and makes it the one later readers of the same trips use."""
+    version = table_version(spark, root, "yellow_trips")
+    table = f"yellow_tripdata_{kind}_{version}"
     write_yellow_by_day(spark, _yellow(spark, root), work_path(spark, table),
                         cluster_by=cluster_by, table=table)
-    _layouts[(id(spark.sparkContext), root, kind)] = table
+    _layouts[(id(spark.sparkContext), version, kind)] = table
     return spark.table(table)
 
 

@@ -13,24 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tripworks.operators.layout import materialize
 from tripworks.plans import tips
 from tripworks.session import work_path
-from tripworks.sources.tables import read_table
+from tripworks.sources.tables import read_table, table_version
 
-# Saved model and feature table of each data folder in this process.
+# Saved model and feature table of each version of the trips in this process.
 _saved_models: dict[tuple[int, str], str] = {}
 _feature_tables: dict[tuple[int, str], str] = {}
 
 
+def _key(spark: SparkSession, root: str) -> tuple[int, str]:
+    return id(spark.sparkContext), table_version(spark, root, "yellow_trips")
+
+
 def _write_features(spark: SparkSession, root: str) -> DataFrame:
     location = work_path(spark, "tip_features")
     table = materialize(spark, tips.feature_table(read_table(spark, root, "yellow_trips")),
                         "yellow_tripdata_ml", "table", location)
-    _feature_tables[(id(spark.sparkContext), root)] = f"{location}/yellow_tripdata_ml"
+    _feature_tables[_key(spark, root)] = f"{location}/yellow_tripdata_ml"
     return table
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table, written once per data folder and process."""
-    path = _feature_tables.get((id(spark.sparkContext), root))
+    """The feature table, written once for the trips as they are now."""
+    path = _feature_tables.get(_key(spark, root))
     if path is None:
         return _write_features(spark, root)
     return spark.read.parquet(path)
@@ -44,7 +48,7 @@ def tip_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def _train(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     rows = tips.labelled(_features(spark, root))
     train, _ = tips.split(rows)
-    key = (id(spark.sparkContext), root)
+    key = _key(spark, root)
     if key in _saved_models:
         return PipelineModel.load(_saved_models[key]), train
     model = tips.fit(train)
