@@ -8,6 +8,7 @@ whole-stage code generation and can be used in SQL through
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -81,17 +82,27 @@ def file_month(source_file: str | Column) -> Column:
     return F.when(m != "", m)
 
 
+def instant(value: datetime) -> Column:
+    """A wall-clock time as a literal. A plain datetime literal would depend on
+    the time zone of the machine that plans the query."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp")
+
+
 def base_code(c: str | Column) -> Column:
     """Short label of a dispatching base number.
 
     The first character is dropped; the rest must be ASCII digits, read as a
-    decimal n. The label is ``s/`` when 7 divides n, else ``a/`` when 3 does,
+    decimal n of up to 36 digits. The label is ``s/`` when 7 divides n, else ``a/`` when 3 does,
     else ``e/``, followed by n in lower-case hex with at least three digits.
     Anything else, NULL included, gives NULL.
     """
     rest = F.substring(_col(c), 2, 1 << 30)
-    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
-    digits = F.lower(F.hex(n))
+    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("decimal(38,0)"))
+    # hex() takes 64 bits: the upper and the lower 60 are written apart.
+    low = n % F.lit(1 << 60)
+    high = ((n - low) / F.lit(1 << 60)).cast("bigint")
+    digits = F.lower(F.when(high > 0, F.concat(F.hex(high), F.lpad(F.hex(low.cast("bigint")), 15, "0")))
+                     .otherwise(F.hex(low.cast("bigint"))))
     padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
     prefix = (F.when(n % 7 == 0, F.lit("s/"))
               .when(n % 3 == 0, F.lit("a/"))

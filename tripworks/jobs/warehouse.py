@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripworks.functions.columns import instant
 from tripworks.operators.layout import incremental_append, materialize, parquet_settings
 from tripworks.plans import core, harmonize, staging
 from tripworks.plans.quality import DataTestFailure
@@ -104,7 +105,7 @@ def fact_trips_in_range(spark: SparkSession, root: str,
                         hi: datetime = datetime(2020, 12, 31)) -> DataFrame:
     """Trip facts whose pickup lies in [lo, hi] (both instants inclusive)."""
     facts = fact_trips(spark, root)
-    return facts.where(F.col("pickup_datetime").between(F.lit(lo), F.lit(hi))).agg(
+    return facts.where(F.col("pickup_datetime").between(instant(lo), instant(hi))).agg(
         F.count(F.lit(1)).alias("trips"))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripworks.functions.columns import instant
+
 
 # Rows per written file at most: a task splits its (sorted) output into
 # consecutive files, so files stay ordered and bounded in size.
@@ -220,7 +222,7 @@ def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: st
 
 def purge_older_than(table: DataFrame, ts: str, cutoff: datetime) -> DataFrame:
     """Rows whose ``ts`` is at or after ``cutoff`` (later times kept)."""
-    return table.where(F.col(ts) >= F.lit(cutoff))
+    return table.where(F.col(ts) >= instant(cutoff))
 
 
 def incremental_append(spark: SparkSession, batch: DataFrame, path: str, key: str,

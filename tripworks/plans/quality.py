@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripworks.functions.columns import instant
 from tripworks.operators.relational import checked_broadcast
 from tripworks.schemas import flat_schema
 
@@ -195,10 +196,10 @@ def freshness(frames: Mapping[str, tuple[DataFrame, str]], as_of: datetime,
     ``fresh`` or ``stale``."""
     out = None
     for feed, (f, ts) in frames.items():
-        part = f.where(F.col(ts) <= F.lit(as_of)).agg(F.max(ts).alias("newest_pickup"))
+        part = f.where(F.col(ts) <= instant(as_of)).agg(F.max(ts).alias("newest_pickup"))
         part = part.select(F.lit(feed).alias("feed"), "newest_pickup")
         out = part if out is None else out.unionByName(part)
-    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) -
+    age = (F.unix_micros(instant(as_of)) -
            F.unix_micros(F.col("newest_pickup"))) / F.lit(3600.0 * 1e6)
     return out.select(
         "feed", "newest_pickup", age.alias("age_hours"),

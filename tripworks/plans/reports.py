@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import base_code, duration_seconds, file_month
+from tripworks.functions.columns import instant, base_code, duration_seconds, file_month
 from tripworks.operators.relational import checked_broadcast, rows_at_max, top_k, union_common
 
 # Revenue report sums: output suffix -> feed column.
@@ -55,7 +55,7 @@ def monthly_revenue(trips: DataFrame) -> DataFrame:
 
 def hourly_zone_revenue(trips: DataFrame, pickup: str, since: datetime) -> DataFrame:
     """Revenue and trips per pickup hour and pickup zone id since ``since``."""
-    return (trips.where(F.col(pickup) >= F.lit(since))
+    return (trips.where(F.col(pickup) >= instant(since))
             .groupBy(F.date_trunc("hour", pickup).alias("hour"),
                      F.col("PULocationID").alias("zone"))
             .agg(F.sum("total_amount").alias("amount"),
@@ -85,7 +85,7 @@ def service_revenue_comparison(green_hourly: DataFrame, yellow_hourly: DataFrame
 def on_day(ts: str, day: date) -> Column:
     """``ts`` falls on the calendar ``day`` (a range, so it reaches the scan)."""
     start = datetime(day.year, day.month, day.day)
-    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + timedelta(days=1)))
+    return (F.col(ts) >= instant(start)) & (F.col(ts) < instant(start + timedelta(days=1)))
 
 
 def count_on_day(trips: DataFrame, ts: str, day: date) -> DataFrame:

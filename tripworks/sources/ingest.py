@@ -58,10 +58,15 @@ def monthly_backfill(spark: SparkSession, landing: str, feed: str, lake: str,
     parquet_settings(spark)
     # Range bounds on (month, pickup) split a big month over several tasks,
     # each writing one file of the month's folder.
+    present = {r["load_month"] for r in rows.select("load_month").distinct().collect()}
     pickup = FEED_TIMES[feed][0]
     (rows.repartitionByRange("load_month", pickup)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_month").parquet(lake))
+    # A file without rows replaces its month with nothing.
+    for month in sorted({month_of(f) for f in chosen} - present):
+        (rows.where("false").drop("load_month").write.mode("overwrite")
+         .parquet(f"{lake.rstrip('/')}/load_month={month}"))
     return spark.read.parquet(lake)
 
 
