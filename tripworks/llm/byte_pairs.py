@@ -39,7 +39,7 @@ class BytePairEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
         self.low = [0] * 256
-        self.words = Remembered(lambda w: array("I", self.merge(w.encode())).tobytes(), limit=800_000)
+        self.words = Remembered(lambda w: array("I", self.merge(w.encode())).tobytes(), limit=1_200_000)
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of one pre-token.
@@ -121,7 +121,7 @@ class BytePairEncoder:
 @cache
 def _encoder(path: str) -> tuple[BytePairEncoder, CachedEncoder]:
     encoder = BytePairEncoder(read_ranks(path))
-    return encoder, CachedEncoder(encoder.encode)
+    return encoder, CachedEncoder(encoder.encode, limit=400_000)
 
 
 def encode(text: Column, path: str) -> Column:
