@@ -34,7 +34,7 @@ SCRIPTS = {
 #: Buckets for letter sequences; labelled documents used at most; price of a switch.
 BUCKETS, MOST_LABELLED, SWITCH = 2**16, 40_000, 12.0
 #: Words whose scores a task keeps before it starts anew.
-MOST_WORDS = 400_000
+MOST_WORDS = 900_000
 #: A word says at most this much for one language over another.
 MOST_PER_WORD = 6.0
 #: Share of a language's letters below which it does not count as using a script.
@@ -47,10 +47,10 @@ def script_of(word: str) -> str:
 
 
 def features(word: str) -> list[int]:
-    """Buckets of a word and its sequences of one to four letters."""
+    """Buckets of a word and its sequences of two to four bytes."""
     marked = f"^{word[:30]}$".encode()
-    parts = {marked[i:i + n] for n in (2, 3, 4, 5) for i in range(len(marked) - n + 1)}
-    return [crc32(p) % BUCKETS for p in parts | {marked}]
+    parts = [marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)]
+    return [crc32(p) % BUCKETS for p in {marked, *parts}]
 
 
 @dataclass
@@ -85,7 +85,9 @@ class LanguageModel:
         """Index of each word's language on the best path."""
         if len(self.words) > MOST_WORDS:
             self.words, self.scores = {}, None
-        rows = [self._row(w) for w in words]
+        rows = list(map(self.words.get, words))
+        if None in rows:
+            rows = [self._row(w) if at is None else at for w, at in zip(words, rows)]
         scores = self.scores[rows]
         total = scores.sum(axis=0)
         best = int(total.argmax())
@@ -94,18 +96,17 @@ class LanguageModel:
         ahead = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
         if (ahead - np.minimum(np.minimum.accumulate(ahead, axis=0), 0)).max() <= SWITCH / 2:
             return np.full(len(words), best)
-        state, came = scores[0].astype(float), np.empty(scores.shape, dtype=np.int32)
-        stay = np.arange(scores.shape[1])
-        for i in range(1, len(words)):
-            top = int(state.argmax())
-            moved = state[top] - SWITCH
-            came[i] = np.where(state >= moved, stay, top)
-            state = np.maximum(state, moved) + scores[i]
-        path = np.empty(len(words), dtype=np.int64)
-        path[-1] = state.argmax()
-        for i in range(len(words) - 1, 0, -1):
-            path[i - 1] = came[i, path[i]]
-        return path
+        first, *rest = scores.tolist()
+        state, came = first, []
+        for row in rest:
+            top = max(state)
+            best, moved = state.index(top), top - SWITCH
+            came.append([i if v >= moved else best for i, v in enumerate(state)])
+            state = [(v if v >= moved else moved) + s for v, s in zip(state, row)]
+        path = [state.index(max(state))]
+        for step in reversed(came):
+            path.append(step[path[-1]])
+        return np.array(path[::-1])
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         """(start, end, language) of the stretches of one language."""
