@@ -9,10 +9,11 @@ learned from labelled documents.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from zlib import crc32
+from functools import cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,9 @@ SCRIPTS = {
 }
 #: Buckets for letter sequences; labelled documents used at most; price of a switch.
 BUCKETS, MOST_LABELLED, SWITCH = 2**16, 40_000, 12.0
+#: Letters of a word that count, and multipliers that mix its bytes.
+LETTERS = 30
+_POWERS = np.cumprod(np.full(4 * LETTERS + 2, 0x9E3779B97F4A7C15, dtype=np.uint64))
 #: Words whose scores a task keeps before it starts anew.
 MOST_WORDS = 900_000
 #: A word says at most this much for one language over another.
@@ -41,16 +45,27 @@ MOST_PER_WORD = 6.0
 LEAST_SCRIPT_SHARE = 0.001
 
 
-def script_of(word: str) -> str:
-    point = ord(word[0])
+@cache
+def script_of(letter: str) -> str:
+    point = ord(letter)
     return next((s for s, ranges in SCRIPTS.items() if any(a <= point <= b for a, b in ranges)), "other")
 
 
-def features(word: str) -> list[int]:
-    """Buckets of a word and its sequences of two to four bytes."""
-    marked = f"^{word[:30]}$".encode()
-    parts = [marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)]
-    return [crc32(p) % BUCKETS for p in {marked, *parts}]
+def letter_sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words and their sequences of two to four bytes, and for
+    each bucket the place of its word."""
+    joined = "^" + "$^".join([w[:LETTERS] for w in words]) + "$"
+    data = np.frombuffer(joined.encode(), np.uint8).astype(np.uint64)
+    starts = np.flatnonzero(data == ord("^"))
+    word = np.repeat(np.arange(len(words)), np.diff(starts, append=len(data)))
+    codes = [np.add.reduceat(data * _POWERS[np.arange(len(data)) - starts[word]], starts)]
+    places, sequence = [np.arange(len(words))], data
+    for n in (1, 2, 3):
+        sequence = sequence[:-1] << np.uint64(8) | data[n:]
+        inside = word[n:] == word[:-n]
+        codes.append(sequence[inside])
+        places.append(word[n:][inside])
+    return (np.concatenate(codes) * _POWERS[1] >> np.uint64(48)).astype(np.intp), np.concatenate(places)
 
 
 @dataclass
@@ -66,20 +81,20 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return {"languages": self.languages, "weights": self.weights, "scripts": self.scripts, "words": {}, "scores": None}
 
-    def _row(self, word: str) -> int:
-        """Place of the word's scores, which are kept for later texts."""
-        at = self.words.get(word)
-        if at is None:
-            at = self.words[word] = len(self.words)
-            if self.scores is None or at >= len(self.scores):
-                more = np.empty((max(1024, at), len(self.languages)), dtype=np.float32)
-                self.scores = more if self.scores is None else np.concatenate([self.scores, more])
-            score = self.weights[features(word)].sum(axis=0)
-            allowed = self.scripts.get(script_of(word))
-            if allowed is not None:
-                score = np.where(allowed, score, score.min() - MOST_PER_WORD)
-            self.scores[at] = np.maximum(score - score.max(), -MOST_PER_WORD)
-        return at
+    def _add(self, words: list[str]) -> None:
+        """Scores new words, which are kept for later texts."""
+        bucket, place = letter_sequences(words)
+        score = np.stack([np.bincount(place, w, len(words)) for w in self.weights[bucket].T], axis=1)
+        every = np.ones(len(self.languages), dtype=bool)
+        allowed = np.array([self.scripts.get(script_of(w[0]), every) for w in words])
+        score = np.where(allowed, score, score.min(axis=1, keepdims=True) - MOST_PER_WORD)
+        score = np.maximum(score - score.max(axis=1, keepdims=True), -MOST_PER_WORD)
+        first = len(self.words)
+        if self.scores is None or first + len(words) > len(self.scores):
+            more = np.empty((max(1024, first, len(words)), len(self.languages)), dtype=np.float32)
+            self.scores = more if self.scores is None else np.concatenate([self.scores, more])
+        self.scores[first:first + len(words)] = score
+        self.words.update(zip(words, range(first, first + len(words))))
 
     def label_words(self, words: list[str]) -> np.ndarray:
         """Index of each word's language on the best path."""
@@ -87,14 +102,18 @@ class LanguageModel:
             self.words, self.scores = {}, None
         rows = list(map(self.words.get, words))
         if None in rows:
-            rows = [self._row(w) if at is None else at for w, at in zip(words, rows)]
+            self._add(list(dict.fromkeys(w for w, at in zip(words, rows) if at is None)))
+            rows = list(map(self.words.get, words))
         scores = self.scores[rows]
         total = scores.sum(axis=0)
         best = int(total.argmax())
-        # m other runs take m - 1 switches at least; none gains half of one, so
-        # the path never leaves.
+        # A path that has m runs in other languages switches m times at least, or
+        # m - 1 times if it never uses the best one. If no run gains a switch, and
+        # a first and a last one don't together, the path never leaves the best.
         ahead = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
-        if (ahead - np.minimum(np.minimum.accumulate(ahead, axis=0), 0)).max() <= SWITCH / 2:
+        lowest = np.minimum(np.minimum.accumulate(ahead, axis=0), 0)
+        at_ends = max(ahead.max(), 0) + (ahead[-1] - lowest[-1]).max()
+        if (ahead - lowest).max() <= SWITCH and at_ends <= SWITCH:
             return np.full(len(words), best)
         first, *rest = scores.tolist()
         state, came = first, []
@@ -136,17 +155,20 @@ def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
         usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < int(10**6 * most / rows))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[tuple[str, str], int] = defaultdict(int)
+        seen: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                for word in WORD.findall(text.lower()):
-                    seen[lang, word] += 1
-        totals: dict[tuple[str, str, int], int] = defaultdict(int)
-        for (lang, word), n in seen.items():
-            totals[lang, script_of(word), -1] += n * len(word)
-            for bucket in features(word):
-                totals[lang, "", bucket] += n
-        yield pd.DataFrame([(*k, n) for k, n in totals.items()], columns=["lang", "script", "bucket", "n"])
+                seen[lang].update(WORD.findall(text.lower()))
+        for lang, words in seen.items():
+            buckets, letters = np.zeros(BUCKETS), Counter()
+            for some in batched(words.items(), 100_000):
+                bucket, place = letter_sequences([w for w, _ in some])
+                buckets += np.bincount(bucket, np.array([n for _, n in some])[place], BUCKETS)
+                for word, n in some:
+                    letters[script_of(word[0])] += n * len(word)
+            used = np.flatnonzero(buckets)
+            yield pd.DataFrame({"lang": lang, "script": "", "bucket": used, "n": buckets[used].astype(int)})
+            yield pd.DataFrame({"lang": lang, "script": list(letters), "bucket": -1, "n": list(letters.values())})
 
     # At most BUCKETS rows a language come back, however many documents there are.
     counts = usable.mapInPandas(count, "lang string, script string, bucket int, n long").groupBy(
@@ -171,9 +193,12 @@ def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
 
 def language_of(text: Column, model: LanguageModel) -> Column:
     """Struct of `lang_pred` and `score` for each whole text."""
+    # A broadcast model, of fixed size, keeps its word scores from task to task.
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.pandas_udf("struct<lang_pred string, score double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return predict(text)
 
