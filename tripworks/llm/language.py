@@ -37,8 +37,8 @@ BUCKETS, MOST_LABELLED, SWITCH = 2**16, 40_000, 12.0
 #: Letters of a word that count, and multipliers that mix its bytes.
 LETTERS = 30
 _POWERS = np.cumprod(np.full(4 * LETTERS + 2, 0x9E3779B97F4A7C15, dtype=np.uint64))
-#: Words whose scores a task keeps before it starts anew.
-MOST_WORDS = 900_000
+#: Words whose scores a task keeps before it starts anew, and words scored at once.
+MOST_WORDS, WORDS_AT_ONCE = 400_000, 20_000
 #: A word says at most this much for one language over another.
 MOST_PER_WORD = 6.0
 #: Share of a language's letters below which it does not count as using a script.
@@ -102,7 +102,8 @@ class LanguageModel:
             self.words, self.scores = {}, None
         rows = list(map(self.words.get, words))
         if None in rows:
-            self._add(list(dict.fromkeys(w for w, at in zip(words, rows) if at is None)))
+            for new in batched(dict.fromkeys(w for w, at in zip(words, rows) if at is None), WORDS_AT_ONCE):
+                self._add(list(new))
             rows = list(map(self.words.get, words))
         scores = self.scores[rows]
         total = scores.sum(axis=0)
@@ -156,19 +157,28 @@ def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, Counter] = defaultdict(Counter)
+        buckets: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS))
+        letters: dict[str, Counter] = defaultdict(Counter)
+
+        def fold(lang: str) -> None:
+            for some in batched(seen.pop(lang).items(), WORDS_AT_ONCE):
+                bucket, place = letter_sequences([w for w, _ in some])
+                buckets[lang] += np.bincount(bucket, np.array([n for _, n in some])[place], BUCKETS)
+                for word, n in some:
+                    letters[lang][script_of(word[0])] += n * len(word)
+
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 seen[lang].update(WORD.findall(text.lower()))
-        for lang, words in seen.items():
-            buckets, letters = np.zeros(BUCKETS), Counter()
-            for some in batched(words.items(), 100_000):
-                bucket, place = letter_sequences([w for w, _ in some])
-                buckets += np.bincount(bucket, np.array([n for _, n in some])[place], BUCKETS)
-                for word, n in some:
-                    letters[script_of(word[0])] += n * len(word)
-            used = np.flatnonzero(buckets)
-            yield pd.DataFrame({"lang": lang, "script": "", "bucket": used, "n": buckets[used].astype(int)})
-            yield pd.DataFrame({"lang": lang, "script": list(letters), "bucket": -1, "n": list(letters.values())})
+                if len(seen[lang]) > 10 * WORDS_AT_ONCE:
+                    fold(lang)
+        for lang in list(seen):
+            fold(lang)
+        for lang, sums in buckets.items():
+            used = np.flatnonzero(sums)
+            yield pd.DataFrame({"lang": lang, "script": "", "bucket": used, "n": sums[used].astype(int)})
+            yield pd.DataFrame({
+                "lang": lang, "script": list(letters[lang]), "bucket": -1, "n": list(letters[lang].values())})
 
     # At most BUCKETS rows a language come back, however many documents there are.
     counts = usable.mapInPandas(count, "lang string, script string, bucket int, n long").groupBy(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from array import array
 from bisect import bisect_left, insort
-from functools import cache
+from collections.abc import Iterator
 
 import pandas as pd
 import tiktoken
@@ -32,19 +32,20 @@ CAPACITY, END_ID = 2048, 0
 DEALT = 256
 
 
-@cache
 def _encoder(path: str) -> CachedEncoder:
     library = tiktoken.Encoding(
         "byte_pairs", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
-    return CachedEncoder(lambda text: array("I", library.encode_ordinary(text)).tobytes())
+    return CachedEncoder(lambda text: array("I", library.encode_ordinary(text)).tobytes(), limit=200_000)
 
 
 def token_ids(text: Column, path: str) -> Column:
     """Ids of each whole text and the end id, as little-endian 32-bit integers."""
     @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Made for each task, so that no worker holds its memory afterwards.
         encode, end = _encoder(path), END_ID.to_bytes(4, "little")
-        return pd.Series([encode(t) + end for t in texts], dtype=object)
+        for texts in batches:
+            yield pd.Series([encode(t) + end for t in texts], dtype=object)
 
     return ids(text)
 
