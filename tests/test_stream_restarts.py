@@ -8,8 +8,9 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tripworks.jobs.streams import enrich_with_latest
 from tripworks.sources.tables import read_table
-from tripworks.streaming import rides, runner
+from tripworks.streaming import resends, rides, runner
 
 
 def _arrive(spark, messages, folder, parts):
@@ -94,3 +95,47 @@ def test_expiring_windows_within_the_allowed_error(spark, sf001):
         elif key in got:
             assert got[key] <= total
     assert set(got) <= {(s.to_pydatetime(), vd) for s, vd in full.index}
+
+
+def _land(spark, rows, folder, name):
+    """One landing file of (offset, minute sent, key, value) messages, made up for the test."""
+    frame = spark.createDataFrame(rows, "offset bigint, minute int, key string, value string").select(
+        F.lit(0).alias("partition"), "offset",
+        (F.lit("2020-01-01 12:00:00").cast("timestamp") + F.make_dt_interval(mins="minute")).alias("timestamp"),
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    frame.coalesce(1).write.parquet(f"{folder}/{name}")
+    return frame.schema
+
+
+def test_resends_go_and_late_first_sends_stay(spark, tmp_path):
+    landing, area = str(tmp_path / "landing"), str(tmp_path / "area")
+    batches = [
+        [(0, 0, "a", "x"), (1, 1, "a", "x"), (2, 0, None, "x")],
+        [(3, 600, "b", "late clock"), (4, 9, None, "x"), (5, 17, "a", "other")],
+        [(6, 5, "c", "late first send"), (7, 18, None, "x"), (8, 10, "a", "x")],
+        [(9, 60, "a", "x"), (10, -2, "a", "other"), (11, -700, "d", "very late")],
+        [(12, 590, "b", "late clock"), (13, 611, "b", "late clock"), (14, None, "e", "no time")],
+    ]
+
+    def run():
+        stream = runner.stream_folder(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+        stream = stream.select("*", F.col("_metadata.row_index").alias("row"))
+        return sorted(r.offset for r in resends.drop_resends(stream, ["row"], 600, area).collect())
+
+    for i, rows in enumerate(batches[:3]):
+        schema = _land(spark, rows, landing, str(i))
+    assert run() == [0, 2, 3, 5, 6]
+    for i, rows in enumerate(batches[3:], 3):
+        _land(spark, rows, landing, str(i))
+    assert run() == run() == [0, 2, 3, 5, 6, 9, 10, 11, 14]
+
+
+def test_early_rides_get_early_vendor_values(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    value = '{{"vendorId":1,"passenger_count":1,"trip_distance":1.5,"payment_type":1,"total_amount":{}}}'
+    for i in range(3):
+        schema = _land(spark, [(i, i, "1", value.format(i + 0.5))], landing, str(i))
+    stream = runner.stream_folder(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+    got = enrich_with_latest(rides.valid_rides(stream), str(tmp_path / "area"))
+    assert sorted((r.total_amount, r.vendor_last_total_amount) for r in got.collect()) == [
+        (0.5, 0.5), (1.5, 1.5), (2.5, 2.5)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripworks.operators.relational import checked_broadcast, sql_over_view
 from tripworks.session import use_utc, work_path
 from tripworks.sources.tables import read_table
-from tripworks.streaming import rides, runner, topics
+from tripworks.streaming import resends, rides, runner, topics
 
 TOPIC = "ride_messages"
 
@@ -162,15 +162,17 @@ def ride_stream_tap(spark: SparkSession, root: str) -> DataFrame:
         "key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def ride_stream_dedup(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
-    """Resent messages (same key and value bytes) processed once; the
-    duplicate state is kept for ``delay`` of message time."""
+def ride_stream_dedup(spark: SparkSession, root: str, seconds: int = 600) -> DataFrame:
+    """Resent messages (same key and value bytes) processed once; a message is
+    a resend when an equal one was sent within ``seconds`` of it."""
     area = work_path(spark, "ride_stream_dedup")
-    kept = (_topic(spark, root).withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["key", "value"])
-            .select("partition", "offset", "timestamp", "key", "value"))
-    _run_twice(lambda: runner.append_files(kept, f"{area}/out", f"{area}/checkpoint"))
-    return spark.read.parquet(f"{area}/out")
+    messages = _topic(spark, root).select(
+        "partition", "offset", "timestamp", "key", "value",
+        F.col("_metadata.file_modification_time").alias("__landed"),
+        F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    arrival = ["__landed", "__file", "__row"]
+    resends.drop_resends(messages, arrival, seconds, area)
+    return resends.drop_resends(messages, arrival, seconds, area)  # a restart adds nothing
 
 
 def ride_stream_sql(spark: SparkSession, root: str) -> DataFrame:
@@ -290,32 +292,41 @@ def ride_json_publish(spark: SparkSession, root: str, partitions: int = 8) -> Da
     return spark.read.parquet(f"{area}/topic").select("key", "value")
 
 
-def ride_stream_table_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Each streamed valid ride joined with its vendor's current row in a
-    table kept from the changelog of valid rides (the vendor's latest ride).
+def enrich_with_latest(valid: DataFrame, area: str) -> DataFrame:
+    """Runs the stream of valid rides to its end, joining each ride with its
+    vendor's latest ride at that point of the stream.
 
-    One query keeps the table (an upsert log of the per-vendor latest ride);
-    the enrichment query joins every micro-batch with the table as it stands
-    when that batch runs: one snapshot per micro-batch, broadcast when small.
+    Every micro-batch first brings the vendor table up to date with its own
+    rides, then joins them with it, so rides of an early batch get early values.
+    A batch that runs again overwrites its own folders.
     """
-    area = work_path(spark, "ride_stream_table_enrich")
-    runner.upsert_log(rides.latest_valid_ride(_valid(spark, root)), f"{area}/table",
-                      f"{area}/checkpoint-table", keys=["vendorId"])
+    spark = valid.sparkSession
+    columns = ["vendorId", "partition", "offset", "timestamp", "total_amount"]
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        table = checked_broadcast(runner.latest_rows(spark, f"{area}/table", ["vendorId"]).select(
+        seen = batch.select(*columns)
+        if batch_id > 0:
+            seen = seen.unionByName(spark.read.parquet(f"{area}/table/{batch_id - 1}").toDF(*columns))
+        current = f"{area}/table/{batch_id}"
+        rides.latest_valid_ride(seen).write.mode("overwrite").parquet(current)
+        table = checked_broadcast(spark.read.parquet(current).select(
             "vendorId", F.col("last_offset").alias("vendor_last_offset"),
             F.col("last_timestamp").alias("vendor_last_timestamp"),
             F.col("last_total_amount").alias("vendor_last_total_amount")))
-        out = batch.join(table, "vendorId", "left")
-        out.write.mode("overwrite").parquet(f"{area}/enriched/batch_id={batch_id}")
+        batch.select(*columns).join(table, "vendorId", "left").write.mode("overwrite").parquet(
+            f"{area}/enriched/batch_id={batch_id}")
 
-    runner.run_batches(_valid(spark, root), enrich, f"{area}/checkpoint-enrich")
+    runner.run_batches(valid, enrich, f"{area}/checkpoint")
     return spark.read.parquet(f"{area}/enriched").select(
         "partition", "offset", "timestamp", "vendorId", "total_amount",
         "vendor_last_offset", "vendor_last_timestamp", "vendor_last_total_amount")
 
 
+def ride_stream_table_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each streamed valid ride with its vendor's latest ride at that point."""
+    return enrich_with_latest(_valid(spark, root), work_path(spark, "ride_stream_table_enrich"))
+
+
 def ride_avro_publish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
     """Yellow trips published as Avro ride messages.
 
