@@ -55,3 +55,49 @@ def test_revenue_report_scan_reads_only_used_columns(spark, sf001):
     plan = _plan(df)
     assert "ReadSchema: struct<lpep_pickup_datetime:timestamp,PULocationID:int," \
            "total_amount:double>" in plan
+
+
+def _trips_by_day(spark, path, table, rows=4000):
+    """Trips of two days and of no day, made up for the test; the first day fills several files."""
+    trips = spark.range(rows).select(
+        F.when(F.col("id") % 50 != 0, F.timestamp_seconds(F.lit(1577836800) + F.col("id") % 90000)).alias("t"),
+        F.when(F.col("id") % 7 != 0, F.col("id") % 5).cast("int").alias("vendor"), "id")
+    layout.write_partitioned(spark, trips, path, "day", F.to_date("t"), ["vendor"], ["t"], table=table)
+    return trips.withColumn("day", F.to_date("t"))
+
+
+def _files(spark, table):
+    return {r[0] for r in spark.table(table).select("_metadata.file_path").distinct().collect()}
+
+
+def test_recluster_orders_touched_partitions_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_RECORDS_PER_FILE", 300)
+    trips = _trips_by_day(spark, str(tmp_path / "t"), "recluster_test")
+    late = trips.where("day = '2020-01-01' OR day IS NULL").repartition(3)
+    late = late.unionByName(spark.sql("SELECT timestamp'2020-03-01' t, 1 vendor, -1L id, date'2020-03-01' day"))
+    late.write.mode("append").format("parquet").partitionBy("day").saveAsTable("recluster_test")
+    want = sorted(r.id for r in trips.unionByName(late).collect())
+    single = {f for f in _files(spark, "recluster_test") if "2020-03-01" in f}
+    assert layout.recluster(spark, "recluster_test", "day", "vendor", str(tmp_path / "new"), ["t"]) == 2
+    files = _files(spark, "recluster_test")
+    assert single <= files and sum("/new/day=2020-01-01" in f for f in files) > 3
+    assert sorted(r.id for r in spark.table("recluster_test").collect()) == want
+    assert layout.recluster(spark, "recluster_test", "day", "vendor", str(tmp_path / "again"), ["t"]) == 0
+
+
+def test_purge_leaves_the_named_table_without_old_rows(spark, tmp_path):
+    trips = _trips_by_day(spark, str(tmp_path / "t"), "purge_test", rows=90000)
+    for i, cutoff in enumerate((dt.datetime(2020, 1, 1, 6), dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 2, 12))):
+        layout.purge_older_than(spark, "purge_test", "day", "t", cutoff, str(tmp_path / f"kept{i}"))
+        want = trips.where(F.col("t") >= F.lit(f"{cutoff}").cast("timestamp"))
+        assert sorted(r.id for r in spark.table("purge_test").collect()) == sorted(r.id for r in want.collect())
+
+
+def test_external_table_over_several_places(spark, tmp_path):
+    for i in range(4):
+        spark.range(i, i + 1).write.parquet(str(tmp_path / f"p{i}"))
+    ids = lambda *places: sorted(r.id for r in layout.external_table(
+        spark, "places_test", *[str(tmp_path / p) for p in places]).collect())
+    assert ids("p[01]") == [0, 1]
+    assert ids("p0", "p3") == [0, 3]
+    assert ids("p2") == [2]

@@ -105,13 +105,16 @@ def base_trips_in_period(spark: SparkSession, root: str, first: date = date(2019
                          bases: Sequence[str] = ("B10451", "B11000", "B15555")) -> DataFrame:
     """For-hire trips of the listed bases with dropoff dates in [first, last],
     from a table partitioned by dropoff date and ordered by base."""
-    fhv = read_table(spark, root, "fhv_trips")
-    name = "fhv_tripdata_partitioned"
-    layout.write_partitioned(spark, fhv, work_path(spark, name), "dropoff_date",
-                             F.to_date("dropoff_datetime"), cluster_by=["dispatching_base_num"],
-                             tie_breaker=["pickup_datetime"], table=name)
-    table = spark.table(name)
-    rows = layout.scan_date_range(table, "dropoff_date", first, last).where(
+    version = table_version(spark, root, "fhv_trips")
+    key = (id(spark.sparkContext), version, "fhv")
+    if key not in _layouts:
+        name = f"fhv_tripdata_partitioned_{version}"
+        layout.write_partitioned(spark, read_table(spark, root, "fhv_trips"), work_path(spark, name),
+                                 "dropoff_date", F.to_date("dropoff_datetime"),
+                                 cluster_by=["dispatching_base_num"], tie_breaker=["pickup_datetime"],
+                                 table=name)
+        _layouts[key] = name
+    rows = layout.scan_date_range(spark.table(_layouts[key]), "dropoff_date", first, last).where(
         F.col("dispatching_base_num").isin(list(bases)))
     return rows.agg(F.count(F.lit(1)).alias("trips"))
 
@@ -127,19 +130,13 @@ def time_grain_partitions(spark: SparkSession, root: str, grain: str = "month")
 
 def retention_purge(spark: SparkSession, root: str, as_of: datetime = datetime(2021, 1, 1),
                     age: timedelta = timedelta(days=365)) -> DataFrame:
-    """Rewrites the yellow table without trips picked up before ``as_of - age``.
-
-    The table is first copied to its own folder; the purged version is
-    written to a new folder (never over the one being read) and read back.
-    """
-    base = work_path(spark, "yellow_retention")
-    current = f"{base}/v1"
-    layout.parquet_settings(spark)
-    _yellow(spark, root).write.mode("overwrite").parquet(current)
-    kept = layout.purge_older_than(spark.read.parquet(current), PICKUP, as_of - age)
-    purged = f"{base}/v2"
-    kept.write.mode("overwrite").parquet(purged)
-    return spark.read.parquet(purged)
+    """The yellow table, partitioned by pickup date, without trips picked up
+    before ``as_of - age``: old partitions are dropped, one at most is rewritten."""
+    path = work_path(spark, "yellow_tripdata_retention")
+    table = f"yellow_tripdata_retention_{path[-12:]}"
+    columns = write_yellow_by_day(spark, _yellow(spark, root), path, table=table).names[:-1]
+    layout.purge_older_than(spark, table, "pickup_date", PICKUP, as_of - age, f"{path}-kept")
+    return spark.table(table).select(*columns)
 
 
 def recluster_partitions(spark: SparkSession, root: str, split_month: str = "2020-06") -> DataFrame:
@@ -148,13 +145,12 @@ def recluster_partitions(spark: SparkSession, root: str, split_month: str = "202
     yellow = _yellow(spark, root)
     month = file_month("source_file")
     path = work_path(spark, "yellow_tripdata_recluster")
-    schema = write_yellow_by_day(spark, yellow.where(month <= split_month), path,
-                                 cluster_by=["VendorID"])
+    table = f"yellow_tripdata_recluster_{path[-12:]}"
+    write_yellow_by_day(spark, yellow.where(month <= split_month), path, cluster_by=["VendorID"], table=table)
     later = yellow.where(month > split_month).withColumn("pickup_date", F.to_date(PICKUP))
-    later.write.mode("append").partitionBy("pickup_date").parquet(path)
-    layout.recluster(spark, path, schema, "pickup_date", "VendorID", staging=f"{path}-staging",
-                     tie_breaker=[PICKUP])
-    return layout.read_partitioned(spark, path, schema)
+    later.write.mode("append").format("parquet").partitionBy("pickup_date").saveAsTable(table)
+    layout.recluster(spark, table, "pickup_date", "VendorID", f"{path}-ordered", tie_breaker=[PICKUP])
+    return spark.table(table)
 
 
 def feed_external_table(spark: SparkSession, root: str,
@@ -165,4 +161,5 @@ def feed_external_table(spark: SparkSession, root: str,
     empty = work_path(spark, "empty_landing")
     spark.createDataFrame([], yellow.schema).write.mode("overwrite").parquet(empty)
     layout.external_table(spark, name, empty, schema=yellow.schema)
-    return layout.external_table(spark, name, table_path(root, "yellow_trips"))
+    # A pattern, so that it also finds a table stored as several files of that name.
+    return layout.external_table(spark, name, table_path(root, "yellow_trips*"))

@@ -47,13 +47,14 @@ def stage_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
                        "stg_fhv_tripdata", "view")
 
 
+def _fact_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The trip facts as a plan: counts over it read only the columns they use."""
+    return core.fact_trips(stage_green_trips(spark, root), stage_yellow_trips(spark, root), dim_zones(spark, root))
+
+
 def fact_trips(spark: SparkSession, root: str) -> DataFrame:
     """Green and yellow trip facts in known zones, written as table ``fact_trips``."""
-    green = stage_green_trips(spark, root)
-    yellow = stage_yellow_trips(spark, root)
-    zones = dim_zones(spark, root)
-    return materialize(spark, core.fact_trips(green, yellow, zones), "fact_trips", "table",
-                       work_path(spark, "fact_trips"))
+    return materialize(spark, _fact_plan(spark, root), "fact_trips", "table", work_path(spark, "fact_trips"))
 
 
 def fact_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -104,19 +105,19 @@ def fact_trips_in_range(spark: SparkSession, root: str,
                         lo: datetime = datetime(2019, 1, 1),
                         hi: datetime = datetime(2020, 12, 31)) -> DataFrame:
     """Trip facts whose pickup lies in [lo, hi] (both instants inclusive)."""
-    facts = fact_trips(spark, root)
+    facts = _fact_plan(spark, root)
     return facts.where(F.col("pickup_datetime").between(instant(lo), instant(hi))).agg(
         F.count(F.lit(1)).alias("trips"))
 
 
 def zone_daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips and total revenue per pickup date, pickup zone and service."""
-    return core.daily_zone_trips(fact_trips(spark, root))
+    return core.daily_zone_trips(_fact_plan(spark, root))
 
 
 def rides_by_month(spark: SparkSession, root: str) -> DataFrame:
     """For-hire fact trips per calendar month number (years merge)."""
-    facts = fact_fhv_trips(spark, root)
+    facts = core.fact_fhv_trips(stage_fhv_trips(spark, root), dim_zones(spark, root))
     return (facts.groupBy(F.month("pickup_datetime").alias("month"))
             .agg(F.count("pickup_datetime").alias("rides"))
             .where(F.col("month").isNotNull())
@@ -139,15 +140,21 @@ def incremental_trip_load(spark: SparkSession, root: str, existing_files=("2019-
     def files(lo: str, hi: str) -> DataFrame:
         return raw.where(month.between(lo, hi))
 
+    def by_month(staged: DataFrame, path: str) -> DataFrame:
+        # Trip ids are made from the vendor and the pickup time, so equal ids share a month.
+        (staged.withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+         .repartitionByRange("pickup_month", "pickup_datetime")
+         .write.partitionBy("pickup_month").parquet(path))
+        return spark.read.parquet(path)
+
     location = work_path(spark, "incremental_trip_load")
-    table_path = f"{location}/trips"
     parquet_settings(spark)
-    staging.stage_yellow(files(*existing_files)).write.mode("overwrite").parquet(table_path)
-    batch = staging.stage_yellow(files(*batch_files))
+    trips = by_month(staging.stage_yellow(files(*existing_files)), f"{location}/trips")
+    batch = by_month(staging.stage_yellow(files(*batch_files)), f"{location}/batch")
     for attempt in range(2):
-        incremental_append(spark, batch, table_path, "tripid", time_col="pickup_datetime",
+        incremental_append(spark, batch, f"{location}/trips", "tripid", "pickup_month",
                            staging=f"{location}/incoming-{attempt}")
-    return spark.read.parquet(table_path)
+    return spark.read.schema(trips.schema).parquet(f"{location}/trips").drop("pickup_month")
 
 
 def harmonize_yellow_layouts(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@ pruned reads, reclustering, retention and incremental loads.
 
 Tables live in folders under a location the caller passes; catalog tables are
 external tables over those folders. A job never overwrites a folder that its
-own plan reads: rewrites go through a staging folder first.
+own plan reads: rewritten partitions go to a new folder, and the catalog then
+points them there.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,15 +66,24 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view
     raise ValueError(f"unknown materialization {kind!r}")
 
 
-def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
+def external_table(spark: SparkSession, name: str, *locations: str, fmt: str = "parquet",
                    schema: T.StructType | None = None) -> DataFrame:
     """Names files in place as a table, replacing an earlier definition.
 
+    A location is a file, a folder or a path pattern. Several locations, also in
+    different stores, become one view over all of them, matched by column name.
     No data is copied: dropping or redefining the name leaves the files.
-    ``schema`` is needed when the location holds no files yet.
+    ``schema`` is needed when the one location holds no files yet.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+    if len(locations) == 1:
+        spark.catalog.createTable(name, path=locations[0], source=fmt, schema=schema)
+    else:
+        columns = ", ".join(f"`{c}`" for c in spark.read.format(fmt).load(locations[0]).columns)
+        parts = " UNION ALL ".join(f"SELECT {columns} FROM {fmt}.`{place}`" for place in locations)
+        spark.sql(f"CREATE VIEW {name} AS {parts}")
     return spark.table(name)
 
 
@@ -161,15 +170,15 @@ def file_order_report(table: DataFrame, part_col: str, key: str) -> DataFrame:
     """
     big = F.lit(2 ** 62).cast("bigint")
     k = F.coalesce(F.col(key).cast("bigint"), big)
-    rows = table.select(part_col, F.col("_metadata.file_path").alias("file"),
-                        F.col("_metadata.row_index").alias("row"), k.alias("k"))
-    # A file is unordered when some row's key is below the largest key of
-    # the rows before it: compare each row with the running maximum.
-    w = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = (rows.withColumn("prev_max", F.max("k").over(w))
-                .groupBy(part_col, "file")
+    row = F.col("_metadata.row_index")
+    # Per file and key only the first and last position: a file is ordered when
+    # every key starts after the next smaller key has ended.
+    spans = (table.select(part_col, F.col("_metadata.file_path").alias("file"), row.alias("row"), k.alias("k"))
+             .groupBy(part_col, "file", "k").agg(F.min("row").alias("first"), F.max("row").alias("last")))
+    before = F.lag("last").over(Window.partitionBy(part_col, "file").orderBy("k"))
+    per_file = (spans.withColumn("before", before).groupBy(part_col, "file")
                 .agg(F.min("k").alias("lo"), F.max("k").alias("hi"),
-                     F.count_if(F.col("k") < F.col("prev_max")).alias("descents")))
+                     F.count_if(F.col("first") < F.col("before")).alias("descents")))
     wf = Window.partitionBy(part_col).orderBy("lo", "hi", "file").rowsBetween(
         Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("prev_hi", F.max("hi").over(wf))
@@ -179,75 +188,97 @@ def file_order_report(table: DataFrame, part_col: str, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"))
 
 
-# Partition values up to which the set of partitions to rewrite is broadcast.
-MAX_BROADCAST_PARTITIONS = 1_000_000
+def _partition_spec(part_col: str, value: object) -> str:
+    return f"PARTITION ({part_col} = {'NULL' if value is None else repr(str(value))})"
 
 
-def recluster(spark: SparkSession, path: str, schema: T.StructType, part_col: str,
-              key: str, staging: str, tie_breaker: Sequence[str] = ()) -> int:
-    """Restores ``key`` order inside the partitions that lost it.
+def move_partitions(spark: SparkSession, table: str, rows: DataFrame, part_col: str, path: str,
+                    order: Sequence[str] = ()) -> None:
+    """Replaces the partitions of catalog table ``table`` that ``rows`` holds.
 
-    Finds the partitions with an unordered file or overlapping files,
-    sorts their rows into ``staging``, then replaces just those partitions
-    (dynamic partition overwrite); other partitions keep their files.
-    Returns the number of partitions rewritten.
+    The rows are written once, under the new folder ``path``, ordered by ``order``
+    (NULLs last). Then each partition is pointed at its new files: a reader sees
+    all its old rows or all its new ones. The old files stay where they are.
     """
-    table = read_partitioned(spark, path, schema)
-    report = file_order_report(table, part_col, key)
-    bad = report.where(F.coalesce(F.col("unordered_file"), F.lit(False)) |
-                       F.coalesce(F.col("overlapping_files"), F.lit(False)))
-    # Counted, then joined: keep the (small) result of the file scan.
-    bad = bad.select(part_col).persist(StorageLevel.MEMORY_AND_DISK)
-    rewritten = bad.count()
-    if not rewritten:
-        bad.unpersist()
-        return 0
-    # One row per partition value, counted above: broadcast while that is small.
-    if rewritten <= MAX_BROADCAST_PARTITIONS:
-        bad = F.broadcast(bad)
-    rows = table.join(bad, part_col, "left_semi")
     parquet_settings(spark)
-    rows = rows.select(*schema.fieldNames())
-    keys = [F.col(part_col).asc_nulls_last(), F.col(key).asc_nulls_last()] + \
-        [F.col(c).asc_nulls_last() for c in tie_breaker]
-    (_range_layout(rows, keys).write.mode("overwrite")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part_col).parquet(staging))
-    fixed = read_partitioned(spark, staging, schema)
-    (fixed.sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    keys = [F.col(c).asc_nulls_last() for c in (part_col, *order)]
+    (_range_layout(rows.select(*spark.table(table).columns), keys).write
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(part_col).parquet(path))
-    bad.unpersist()
-    return rewritten
+    for value in partition_values(spark.read.parquet(path), part_col):
+        folder = f"{part_col}={NULL_PARTITION if value is None else value}"
+        spark.sql(f"ALTER TABLE {table} {_partition_spec(part_col, value)} SET LOCATION '{path}/{folder}'")
+    spark.catalog.refreshTable(table)
+
+
+# Folder name that Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def purge_older_than(table: DataFrame, ts: str, cutoff: datetime) -> DataFrame:
-    """Rows whose ``ts`` is at or after ``cutoff`` (later times kept)."""
-    return table.where(F.col(ts) >= instant(cutoff))
+def partition_values(table: DataFrame, part_col: str) -> list:
+    """The partition values of a table: one per partition, as the catalog holds them."""
+    return [r[0] for r in table.select(part_col).distinct().collect()]
 
 
-def incremental_append(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                       time_col: str | None = None, staging: str | None = None) -> int:
+def recluster(spark: SparkSession, table: str, part_col: str, key: str, path: str,
+              tie_breaker: Sequence[str] = ()) -> int:
+    """Restores ``key`` order inside the partitions that lost it.
+
+    Finds the partitions of catalog table ``table`` with an unordered file or
+    overlapping files and moves just those, sorted, to ``path``; other partitions
+    keep their files. Returns the number of partitions rewritten.
+    """
+    stored = spark.table(table)
+    bad = file_order_report(stored, part_col, key).where("unordered_file OR overlapping_files")
+    values = [r[0] for r in bad.select(part_col).collect()]
+    if values:
+        move_partitions(spark, table, stored.where(_in_partitions(part_col, values)), part_col, path,
+                        [key, *tie_breaker])
+    return len(values)
+
+
+def _in_partitions(part_col: str, values: Sequence[object]) -> Column:
+    """Filter on listed partition values, NULL included; only those are read."""
+    known = F.col(part_col).isin([v for v in values if v is not None])
+    return (known | F.col(part_col).isNull()) if None in values else known
+
+
+def purge_older_than(spark: SparkSession, table: str, part_col: str, ts: str, cutoff: datetime, path: str) -> None:
+    """Removes rows with ``ts`` before ``cutoff``, or without one, from catalog
+    table ``table``, which is partitioned by the date of ``ts``.
+
+    Partitions of earlier dates are dropped from the table. Only the day of the
+    cutoff is rewritten, to ``path``, when the cutoff falls inside it.
+    """
+    day, stored = cutoff.date(), spark.table(table)
+    expired = [v for v in partition_values(stored, part_col) if v is None or v < day]
+    boundary = stored.where(F.col(part_col) == F.lit(day))
+    if boundary.where(F.col(ts) < instant(cutoff)).count():
+        kept = boundary.where(F.col(ts) >= instant(cutoff))
+        if kept.count():
+            move_partitions(spark, table, kept, part_col, path)
+        else:
+            expired.append(day)
+    for value in expired:
+        spark.sql(f"ALTER TABLE {table} DROP {_partition_spec(part_col, value)}")
+    spark.catalog.refreshTable(table)
+
+
+def incremental_append(spark: SparkSession, batch: DataFrame, path: str, key: str, part_col: str,
+                       staging: str) -> int:
     """Appends the batch rows whose ``key`` is not yet in the table at ``path``.
 
-    Existing files are never rewritten, and loading the same batch again
-    adds nothing. When the key is derived from ``time_col``, only existing
-    rows inside the batch's time span can match, so the anti join reads just
-    that span. New rows go through ``staging`` before the append, so the
-    append never races the read of the same table. Returns rows appended.
+    Existing files are never rewritten, and loading the same batch again adds
+    nothing. The table is partitioned by ``part_col``, which follows from the
+    key, so only partitions that the (stored) batch has too are compared. New
+    rows go through ``staging``, so the append never races the read of the same
+    table. Returns rows appended.
     """
-    existing = spark.read.parquet(path).select(key, *([time_col] if time_col else []))
-    if time_col:
-        lo, hi = batch.agg(F.min(time_col), F.max(time_col)).first()
-        if lo is None:
-            return 0
-        existing = existing.where(F.col(time_col).between(F.lit(lo), F.lit(hi)))
-    new = batch.join(existing.select(key), key, "left_anti")
-    if staging is None:
-        raise ValueError("a staging folder is needed")
+    values = partition_values(batch, part_col)
+    existing = spark.read.parquet(path).where(_in_partitions(part_col, values)).select(key)
     parquet_settings(spark)
-    new.write.mode("overwrite").parquet(staging)
+    batch.join(existing, key, "left_anti").write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     n = staged.count()
     if n:
-        staged.write.mode("append").parquet(path)
+        staged.write.mode("append").partitionBy(part_col).parquet(path)
     return n
