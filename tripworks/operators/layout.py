@@ -258,9 +258,8 @@ def purge_older_than(spark: SparkSession, table: str, part_col: str, ts: str, cu
             move_partitions(spark, table, kept, part_col, path)
         else:
             expired.append(day)
-    for value in expired:
-        spark.sql(f"ALTER TABLE {table} DROP {_partition_spec(part_col, value)}")
-    spark.catalog.refreshTable(table)
+    if expired:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(_partition_spec(part_col, v) for v in expired)}")
 
 
 def incremental_append(spark: SparkSession, batch: DataFrame, path: str, key: str, part_col: str,
