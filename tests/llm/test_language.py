@@ -56,3 +56,14 @@ def test_rejects_only_texts_without_language(spark):
     documents = made_up(spark).where("text is not null").union(extra)
     kept = language.with_known_language(documents)
     assert kept.columns == documents.columns and kept.count() == documents.count() - 2
+
+
+def test_keeps_known_languages_only(spark):
+    documents = made_up(spark).where("text is not null")
+    # Made up for the test: the first three texts mix learned languages, the others are in none of them.
+    mixed = ["kalomi tukalo skepri vungra данеку куне", "kalomi skepri данеку " * 20, "данеку " * 9 + "kalomi " * 9 + "vungra " * 9]
+    foreign = ["zhyfex wodzhy fexwod " * 9, "λογος και νομος " * 9, "ᚠᚢᚦ ᚠᚢ " * 9, "語言文字 " * 9]
+    extra = spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate(mixed + foreign)], documents.schema)
+    kept = language.with_known_language(documents.union(extra))
+    assert {r.doc_id for r in kept.where("doc_id >= 1000").collect()} == {1000, 1001, 1002}
+    assert kept.where("doc_id < 1000").count() == documents.count()

@@ -43,6 +43,9 @@ MOST_WORDS, WORDS_AT_ONCE = 400_000, 20_000
 MOST_PER_WORD = 6.0
 #: Share of a language's letters below which it does not count as using a script.
 LEAST_SCRIPT_SHARE = 0.001
+#: Where a language begins to recognise a word, between letters by chance (0)
+#: and its own texts (1). Words of close relatives can pass.
+RECOGNISED = 0.8
 
 
 @cache
@@ -70,34 +73,42 @@ def letter_sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """`weights[bucket, language]` and the languages of each script."""
+    """`weights[bucket, language]` and the languages of each script. `common` is
+    what all languages share of a bucket's weight, and `least` the weight a
+    sequence of a language's words has at least on average."""
 
     languages: list[str]
     weights: np.ndarray
     scripts: dict[str, np.ndarray]
     words: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
+    common: np.ndarray | None = None
+    least: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return {"languages": self.languages, "weights": self.weights, "scripts": self.scripts, "words": {}, "scores": None}
+        return self.__dict__ | {"words": {}, "scores": None}
 
     def _add(self, words: list[str]) -> None:
         """Scores new words, which are kept for later texts."""
         bucket, place = letter_sequences(words)
         score = np.stack([np.bincount(place, w, len(words)) for w in self.weights[bucket].T], axis=1)
         every = np.ones(len(self.languages), dtype=bool)
-        allowed = np.array([self.scripts.get(script_of(w[0]), every) for w in words])
+        scripts = [self.scripts.get(script_of(w[0])) for w in words]
+        allowed = np.array([every if s is None else s for s in scripts])
+        # Nobody recognises a word in a script that no language uses.
+        fits = score + np.bincount(place, self.common[bucket], len(words))[:, None] >= np.outer(np.bincount(place), self.least)
+        recognised = (fits & allowed).any(axis=1) & [s is not None for s in scripts]
         score = np.where(allowed, score, score.min(axis=1, keepdims=True) - MOST_PER_WORD)
         score = np.maximum(score - score.max(axis=1, keepdims=True), -MOST_PER_WORD)
         first = len(self.words)
         if self.scores is None or first + len(words) > len(self.scores):
-            more = np.empty((max(1024, first, len(words)), len(self.languages)), dtype=np.float32)
+            more = np.empty((max(1024, first, len(words)), len(self.languages) + 1), dtype=np.float32)
             self.scores = more if self.scores is None else np.concatenate([self.scores, more])
-        self.scores[first:first + len(words)] = score
+        self.scores[first:first + len(words)] = np.column_stack([score, recognised])
         self.words.update(zip(words, range(first, first + len(words))))
 
-    def label_words(self, words: list[str]) -> np.ndarray:
-        """Index of each word's language on the best path."""
+    def _rows(self, words: list[str]) -> np.ndarray:
+        """Each word's score in all languages, and whether any recognises it."""
         if len(self.words) > MOST_WORDS:
             self.words, self.scores = {}, None
         rows = list(map(self.words.get, words))
@@ -105,7 +116,11 @@ class LanguageModel:
             for new in batched(dict.fromkeys(w for w, at in zip(words, rows) if at is None), WORDS_AT_ONCE):
                 self._add(list(new))
             rows = list(map(self.words.get, words))
-        scores = self.scores[rows]
+        return self.scores[rows]
+
+    def label_words(self, words: list[str]) -> np.ndarray:
+        """Index of each word's language on the best path."""
+        scores = self._rows(words)[:, :len(self.languages)]
         total = scores.sum(axis=0)
         best = int(total.argmax())
         # A path that has m runs in other languages switches m times at least, or
@@ -146,6 +161,11 @@ class LanguageModel:
         letters = np.bincount(self.label_words(words), [len(w) for w in words], len(self.languages))
         return self.languages[int(letters.argmax())], float(letters.max() / letters.sum())
 
+    def recognised(self, text: str | None) -> float:
+        """Share of the letters in words that any of the languages recognises."""
+        words = WORD.findall((text or "").lower()) if self.languages else []
+        return float(np.average(self._rows(words)[:, -1], weights=[len(w) for w in words])) if words else 0.0
+
 
 def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
     """A model from rows with `text` and `lang`, of which at most `most` are
@@ -197,8 +217,14 @@ def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
     total = sum(letters.values(), np.ones(len(languages)))
     scripts = {s: n / total >= LEAST_SCRIPT_SHARE for s, n in letters.items()}
     weights = np.log(seen / seen.sum(axis=0))
-    weights -= weights.mean(axis=1, keepdims=True)
-    return LanguageModel(languages, weights.astype(np.float32), {s: a for s, a in scripts.items() if a.any()})
+    # New texts of a language meet each sequence as if it had been seen once less.
+    again = np.log(np.maximum(seen - 1, 0.5) / seen.sum(axis=0))
+    own, chance = np.average(again, axis=0, weights=seen - 0.5), weights.mean(axis=0)
+    common = weights.mean(axis=1)
+    weights -= common[:, None]
+    return LanguageModel(
+        languages, weights.astype(np.float32), {s: a for s, a in scripts.items() if a.any()},
+        common=common.astype(np.float32), least=chance + RECOGNISED * (own - chance))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -228,8 +254,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_known_language(documents: DataFrame) -> DataFrame:
-    """Documents written in one of the languages learned from their labels:
-    those without a letter or without a main language go."""
-    model = learn(documents.where(~held_out()))
-    return documents.withColumn("lang_found", language_of(F.col("text"), model)).where(
-        (F.col("lang_found.lang_pred") != UNKNOWN) & (F.col("lang_found.score") >= 0.5)).drop("lang_found")
+    """Documents written in languages learned from their labels, one or several:
+    at least half of the letters are in words that one of them recognises."""
+    shared = SparkSession.active().sparkContext.broadcast(learn(documents.where(~held_out())))
+
+    @F.pandas_udf("double")
+    def recognised(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.recognised(t) for t in texts], dtype=float)
+
+    return documents.where(recognised("text") >= 0.5)
