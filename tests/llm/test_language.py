@@ -67,3 +67,11 @@ def test_keeps_known_languages_only(spark):
     kept = language.with_known_language(documents.union(extra))
     assert {r.doc_id for r in kept.where("doc_id >= 1000").collect()} == {1000, 1001, 1002}
     assert kept.where("doc_id < 1000").count() == documents.count()
+
+
+def test_reads_long_runs_to_their_end(spark):
+    model = language.learn(made_up(spark))
+    # Made up for the test: one run of letters that changes its language.
+    text = "kalomitu" * 20 + "skeprivungra" * 40
+    assert [s[2] for s in model.spans(text)] == ["aa", "bb"] and model.spans(text)[-1][1] == len(text)
+    assert model.predict(text)[0] == "bb"

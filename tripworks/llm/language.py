@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tripworks.sources.tables import read_table
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters of a word at most; longer runs, as in text without spaces, make several words.
+LETTERS = 30
+WORD = re.compile(rf"[^\W\d_]{{1,{LETTERS}}}")
 #: First and last code point of the scripts told apart.
 SCRIPTS = {
     "latin": ((0x41, 0x24F), (0x1E00, 0x1EFF)), "greek": ((0x370, 0x3FF), (0x1F00, 0x1FFF)),
@@ -34,8 +36,7 @@ SCRIPTS = {
 }
 #: Buckets for letter sequences; labelled documents used at most; price of a switch.
 BUCKETS, MOST_LABELLED, SWITCH = 2**16, 40_000, 12.0
-#: Letters of a word that count, and multipliers that mix its bytes.
-LETTERS = 30
+#: Multipliers that mix the bytes of a word.
 _POWERS = np.cumprod(np.full(4 * LETTERS + 2, 0x9E3779B97F4A7C15, dtype=np.uint64))
 #: Words whose scores a task keeps before it starts anew, and words scored at once.
 MOST_WORDS, WORDS_AT_ONCE = 400_000, 20_000
@@ -57,7 +58,7 @@ def script_of(letter: str) -> str:
 def letter_sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the words and their sequences of two to four bytes, and for
     each bucket the place of its word."""
-    joined = "^" + "$^".join([w[:LETTERS] for w in words]) + "$"
+    joined = "^" + "$^".join(words) + "$"
     data = np.frombuffer(joined.encode(), np.uint8).astype(np.uint64)
     starts = np.flatnonzero(data == ord("^"))
     word = np.repeat(np.arange(len(words)), np.diff(starts, append=len(data)))
