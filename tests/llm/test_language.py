@@ -75,3 +75,13 @@ def test_reads_long_runs_to_their_end(spark):
     text = "kalomitu" * 20 + "skeprivungra" * 40
     assert [s[2] for s in model.spans(text)] == ["aa", "bb"] and model.spans(text)[-1][1] == len(text)
     assert model.predict(text)[0] == "bb"
+
+
+def test_learns_from_different_texts_of_every_language(spark):
+    rows = made_up(spark).where("text is not null and (lang != 'bb' or doc_id < 10)")
+    common = rows.where("doc_id = 0").crossJoin(spark.range(300)).drop("id")
+    once, often = language.learn(rows), language.learn(rows.union(common))
+    assert np.array_equal(once.weights, often.weights)
+    assert language.learn(rows.union(common), most=30).languages == ["aa", "bb", "cc"]
+    few = language._sampled(rows.union(common).where("lang is not null").select("text", "lang"), 30)
+    assert few.where("lang = 'bb'").count() == 3 and few.count() < 60

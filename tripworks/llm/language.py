@@ -168,13 +168,24 @@ class LanguageModel:
         return float(np.average(self._rows(words)[:, -1], weights=[len(w) for w in words])) if words else 0.0
 
 
+def _sampled(texts: DataFrame, most: int) -> DataFrame:
+    """Different texts of each language, about `most` in all, chosen by their
+    hash. Languages get equal parts; what a small one leaves goes to the others."""
+    hashed = texts.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = hashed.groupBy("lang").count().orderBy("count", "lang").collect()
+    spare, left = F.lit(False), most
+    for i, (lang, size) in enumerate(sizes):
+        part = min(size, left // (len(sizes) - i))
+        left -= part
+        if part < size:
+            spare |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(10**9)) >= 10**9 * part // size)
+    return texts.where(~spare).dropDuplicates(["lang", "text"])
+
+
 def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
-    """A model from rows with `text` and `lang`, of which at most `most` are
-    used, chosen by the hash of their text. Null labels and texts teach nothing."""
-    usable = labelled.where("lang is not null and text is not null").select("text", "lang")
-    rows = usable.count()
-    if rows > most:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < int(10**6 * most / rows))
+    """A model from rows with `text` and `lang`, of which about `most` different
+    ones are used at most. Null labels and texts teach nothing."""
+    usable = _sampled(labelled.where("lang is not null and text is not null").select("text", "lang"), most)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, Counter] = defaultdict(Counter)
