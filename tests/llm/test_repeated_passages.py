@@ -59,3 +59,11 @@ def test_documents_without_their_repeats(spark):
     got = repeated_passages.with_unique_text(spark, frame)
     assert got.dtypes == frame.dtypes
     assert sorted(map(tuple, got.collect())) == [(1, "own end", 7), (3, "left\nalone", 10), (4, None, 0)]
+
+
+@pytest.mark.parametrize("last", [("x20269199", "x36478374"), ("x18671952", "x45125530"), ("x42709360", "x6933365")])
+def test_keeps_passages_that_differ_in_one_word(spark, last):
+    """The hashes of these passages agree in their lower 48 bits."""
+    rows = [(i, " ".join([*(f"w{j}" for j in range(34)), word])) for i, word in enumerate(last)]
+    got = repeated_passages.without_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.n_removed for r in got.select("passages.*").collect()] == [0, 0]

@@ -1,13 +1,13 @@
 """Removes passages that occur more than once in a corpus.
 
-The corpus is a De Bruijn graph whose edges are windows of 35 consecutive
-words. An edge on two places is repeated; repeated edges that follow each
-other without a branch are one path, and its source coordinates say which
-words of which document it covers.
-
-Edges are never shuffled one by one. Each window is filed under the smallest
-of its ten-word seeds, which depends on its words alone, so equal windows meet;
-neighbouring windows mostly share their seed and travel as one row.
+A passage is a window of 35 consecutive words. A window on two places is
+repeated; repeated windows that follow each other in a document are one span,
+and its coordinates say which words of which document go.
+
+Windows are never shuffled one by one. Each is filed under the smallest of its
+ten-word seeds, which depends on its words alone, so equal windows meet;
+neighbouring windows mostly share their seed and travel as one row. Windows
+count as equal if the 64-bit hashes of their seeds and of all their words agree.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from tripworks.llm.components import stored
 from tripworks.sources.tables import read_table
 
 WINDOW, SEED = 35, 10
-#: Bytes kept of each window's hash, beside the eight of its seed.
-KEPT_BYTES = 6
+#: Bytes of a window's hash.
+HASH_BYTES = 8
 #: Seeds with more than this share of a one-in-`SAMPLED` sample of documents'
 #: rows are dealt to `DEALT` tasks. This steers the work, not the result.
 HOT_SHARE, SAMPLED, DEALT = 1 / 5000, 50, 32
@@ -73,7 +73,7 @@ def _edges(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.Re
             starts = np.flatnonzero(np.diff(place, prepend=-1))
             found.append((seeds[place[starts]].view(np.int64), starts.astype(np.int32),
                           np.diff(starts, append=len(windows)),
-                          windows.view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].ravel()))
+                          windows.view(np.uint8)))
             rows.append(np.full(len(starts), row))
         if not found:
             continue
@@ -81,7 +81,7 @@ def _edges(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.Re
         rows = np.concatenate(rows)
         hashes = batch.column("text_hash").to_numpy(zero_copy_only=False)[rows]
         part = np.where(np.isin(seed, hot), (rows + hashes) % DEALT + 1, 0).astype(np.int32)
-        ends = np.concatenate([[0], np.cumsum(size * KEPT_BYTES)]).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(size * HASH_BYTES)]).astype(np.int32)
         payload = pa.Array.from_buffers(pa.binary(), len(seed), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(rows)), pa.array(hashes), pa.array(seed), pa.array(part),
@@ -119,17 +119,15 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, part, start = (table[c].to_numpy() for c in ("seed", "part", "start"))
         group = np.cumsum((np.diff(seed, prepend=seed[0]) != 0) | (np.diff(part, prepend=part[0]) != 0))
         payload = table["windows"].to_pylist()
-        size = np.fromiter(map(len, payload), dtype=np.int64) // KEPT_BYTES
-        window = np.zeros((size.sum(), 8), dtype=np.uint8)
-        window[:, :KEPT_BYTES] = np.frombuffer(b"".join(payload), dtype=np.uint8).reshape(-1, KEPT_BYTES)
-        window = window.view(np.int64).ravel()
+        size = np.fromiter(map(len, payload), dtype=np.int64) // HASH_BYTES
+        window = np.frombuffer(b"".join(payload), dtype=np.int64)
         row = np.repeat(np.arange(len(size)), size)
         at = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
         order = np.lexsort((window, group[row]))
         same = (np.diff(window[order]) == 0) & (np.diff(group[row][order]) == 0)
         again = np.zeros(len(row), dtype=bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        # Paths: repeated windows next to each other on one row.
+        # Spans: repeated windows next to each other on one row.
         begins = again & ~np.concatenate([[False], again[:-1] & (row[1:] == row[:-1])])
         ends = again & ~np.concatenate([again[1:] & (row[1:] == row[:-1]), [False]])
         yield _spans(table, row[begins], at[begins], at[ends] + 1)
