@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripworks.llm import vector_search
 
@@ -37,3 +38,15 @@ def test_best_matches(spark, tmp_path, monkeypatch, shape):
         str(tmp_path / "embeddings.parquet"))
     got = vector_search.embedding_neighbours(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, got)) == expected(rows)
+
+
+def test_pages_of_a_common_vector_are_dealt(spark, monkeypatch):
+    met, meet = [], vector_search._meet
+    monkeypatch.setattr(vector_search, "_meet", lambda *a: met.append(meet(*a)) or met[-1])
+    x = np.random.default_rng(4).integers(-99, 99, (600, 4))
+    x[:560] = 99
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<long>")
+    assert vector_search.top_matches(spark, vectors, vectors.where("vec_id < 40"), 3).count() == 120
+    pages = met[0].groupBy("pivot", "key").agg(F.count_distinct("ids").alias("n")).groupBy("pivot").agg(
+        F.sum("n").alias("all"), F.max("n").alias("most")).orderBy(F.desc("all")).first()
+    assert pages["all"] == 8 and pages["most"] <= 4

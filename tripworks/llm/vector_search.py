@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by inner product with a paged metric tree.
+"""Exact nearest neighbours by inner product, with pages of vectors around pivots.
 
 With one more component that gives all stored vectors the same length, the
 largest inner product is the smallest distance. Vectors are filed under the
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks.llm.components import stored
@@ -105,8 +105,22 @@ def _search(batches: Iterator[pd.DataFrame], k: int, size: int, metric: _Metric)
         yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
 
-def _blocks(queries: DataFrame) -> DataFrame:
-    """Queries of one pivot in blocks of up to `BLOCK` rows."""
+def _keys_of(pages: pd.Series) -> np.ndarray:
+    """Number of join keys for each pivot, from its number of pages."""
+    return np.clip(np.round(pages * PIVOTS / pages.sum()), 1, pages).astype(int).to_numpy()
+
+
+def _meet(queries: DataFrame, pages: DataFrame, keys: dict[int, int]) -> DataFrame:
+    """Blocks of queries with every page of their pivot. Pages and queries of a
+    large pivot are dealt to several tasks."""
+    count = F.element_at(F.array(*[F.lit(keys.get(i, 1)) for i in range(PIVOTS)]), F.col("pivot") + 1)
+    dealt = pages.withColumn("key", F.pmod(F.xxhash64("ids"), count).cast("int"))
+    blocks = _blocks(queries, F.pmod(F.xxhash64("vec_id"), count))
+    return blocks.withColumn("key", F.explode(F.sequence(F.lit(0), count - 1))).join(dealt, ["pivot", "key"])
+
+
+def _blocks(queries: DataFrame, part: Column) -> DataFrame:
+    """Queries of one pivot and part in blocks of up to `BLOCK` rows."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             groups = [g.iloc[i:i + BLOCK] for _, g in batch.groupby("pivot") for i in range(0, len(g), BLOCK)]
@@ -116,7 +130,7 @@ def _blocks(queries: DataFrame) -> DataFrame:
                   g["bound"].to_numpy(dtype=float).tobytes()) for g in groups],
                 columns=["pivot", "query_ids", "queries", "query_distances", "bounds"])
 
-    return queries.repartition("pivot").mapInPandas(
+    return queries.repartition("pivot", part).mapInPandas(
         pack, "pivot int, query_ids binary, queries binary, query_distances binary, bounds binary")
 
 
@@ -151,7 +165,9 @@ def top_matches(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     dealt = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(8)).cast("int"))
     pages = stored(spark, dealt.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "distance").mapInPandas(
         _pages, "pivot int, nearest double, farthest double, ids binary, distances binary, vectors binary"), "pages")
-    reach = pages.groupBy("pivot").agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest")).toPandas()
+    reach = pages.groupBy("pivot").agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest"),
+                                       F.count("*").alias("pages")).toPandas()
+    keys = dict(zip(reach["pivot"].tolist(), _keys_of(reach["pages"]).tolist()))
 
     def visit(batches: Iterator[pd.DataFrame], first: bool) -> Iterator[pd.DataFrame]:
         """The nearest pivot of each query, or all others that its bound leaves."""
@@ -174,7 +190,7 @@ def top_matches(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
                 "pivot": reach["pivot"].to_numpy()[columns], "away": away[rows, columns], "bound": bound})
 
     visits = "vec_id long, vector array<long>, pivot int, away double, bound double"
-    search = lambda asked: _blocks(asked).join(pages, "pivot").mapInPandas(
+    search = lambda asked: _meet(asked, pages, keys).mapInPandas(
         lambda b: _search(b, k, size, metric), "query_id long, vec_id long, score long")
     near = stored(spark, _best(search(queries.mapInPandas(lambda b: visit(b, True), visits)), k), "nearest-pages")
     worst = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("worst"))
