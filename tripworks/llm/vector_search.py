@@ -26,13 +26,14 @@ PIVOTS, PAGE, BLOCK = 64, 1024, 512
 SLACK = 1e-6
 
 
-def quantized(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and `vector`, the floor of 256 times each component. Vectors
-    that are null, empty or hold null or non-finite components are left out."""
+def quantized(vectors: DataFrame, *kept: str) -> DataFrame:
+    """`vec_id`, the `kept` columns and `vector`, the floor of 256 times each
+    component. Vectors that are null, empty or hold null or non-finite
+    components are left out."""
     x = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.select("vec_id", x.alias("x"), finite.alias("finite")).where("finite and size(x) > 0").select(
-        "vec_id", F.transform("x", lambda v: F.floor(v * 256).cast("long")).alias("vector"))
+    return vectors.select("vec_id", *kept, x.alias("x"), finite.alias("finite")).where("finite and size(x) > 0").select(
+        "vec_id", *kept, F.transform("x", lambda v: F.floor(v * 256).cast("long")).alias("vector"))
 
 
 def _matrix(vectors) -> np.ndarray:
