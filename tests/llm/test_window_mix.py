@@ -59,6 +59,14 @@ def test_every_id_has_one_place(spark, monkeypatch, capacity, keep_ids):
     assert not keep_ids or all(crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in got)
 
 
+def test_words_are_encoded_like_whole_texts():
+    encode = window_mix.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], window_mix.TOKENIZER_FILE), limit=50)
+    characters = [chr(c) for c in [*range(1, 0x180), 0x3a3, 0x301, 0x2019, 0x4e2d, 0xa0, 0x1f600]]
+    texts = [a + b for a in characters for b in ["", "a1", "'É×"]] + ["it's L'été DON'T", "'llx  x'd1\n'S", "ΟΔΟΣ", "é e\u0301"]
+    for text, ids in zip(texts, ids_of(texts)):
+        assert np.frombuffer(encode(text), "<u4").tolist() == ids[:-1], text
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert window_mix.fill_windows(spark, empty).collect() == []

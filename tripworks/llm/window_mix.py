@@ -13,6 +13,8 @@ and its rank among documents of that length.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,6 +28,7 @@ from tokenizers import Tokenizer
 from tripworks.llm.chunks import Remembered
 from tripworks.llm.components import stored
 from tripworks.llm.packing import cut_pieces
+from tripworks.operators.relational import checked_broadcast
 from tripworks.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,20 +39,51 @@ STEPS = 100
 RANKED = 100_000
 
 
+#: Text of these characters is split as below after lower-casing. All other words
+#: are left to the whole tokenizer, which also normalises.
+PLAIN = re.compile("[\t-\r -~À-ÿ]*")
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-zß-öø-ÿ0-9]+")
+#: Byte-level vocabularies write bytes that are no visible character of Latin-1 as
+#: the characters from U+0100 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+VISIBLE = {b: 256 + i for i, b in enumerate(HIDDEN)}
+
+
+class WordEncoder:
+    """Encodes text word by word. The tokenizer drops white space and never joins
+    what it separates, so words and their parts are encoded once and remembered."""
+
+    def __init__(self, path: str, limit: int = 250_000) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names are ordinary text here
+        self.words, self.parts = Remembered(self._word, limit), Remembered(self._part, limit)
+        self.model = self.tokenizer.model
+
+    def _part(self, part: str) -> bytes:
+        written = part.encode().decode("latin-1").translate(VISIBLE)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, PARTS.findall(text.lower())))
+
+    def _word(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word):
+            return self._plain(word)
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __call__(self, text: str | None) -> bytes:
+        if not text or PLAIN.fullmatch(text):
+            return self._plain(text or "")
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+
 def word_ids(text: Column, path: str, end_id: int = END_ID) -> Column:
-    """Ids of each whole text and the end id, as little-endian 32-bit integers.
-    The tokenizer drops white space and never joins what it separates, so each
-    word is encoded once and then remembered."""
+    """Ids of each whole text and the end id, as little-endian 32-bit integers."""
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their names are ordinary text here
-        words = Remembered(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), limit=300_000)
-        end = end_id.to_bytes(4, "little")
+        encode, end = WordEncoder(path), end_id.to_bytes(4, "little")
         for texts in batches:
-            yield pd.Series([b"".join(map(words.__getitem__, (t or "").replace("\n", " ").split(" "))) + end
-                             for t in texts], dtype=object)
+            yield pd.Series([encode(t) + end for t in texts], dtype=object)
 
     return ids(text)
 
@@ -215,7 +249,7 @@ def fill_windows(spark: SparkSession, documents: DataFrame, folder: str | None =
     plan = plan_windows(counts, capacity)
     placed = stored(spark, _placed(_ranked(spark, pieces.drop("ids"), counts), plan, capacity), "places")
     # Ids travel only where they are asked for, or needed for a new checksum.
-    cut = (placed if keep_ids else placed.where("NOT whole")).join(pieces.select("row", "ids"), "row")
+    cut = (placed if keep_ids else checked_broadcast(placed.where("NOT whole"))).join(pieces.select("row", "ids"), "row")
     cut = cut.withColumn("ids", F.substring("ids", (4 * F.col("skipped") + 1).cast("int"), (4 * F.col("length")).cast("int")))
     cut = cut.withColumn("ids_crc32", F.crc32("ids"))
     columns = ["doc_id", (F.col("start") + F.col("skipped")).alias("start"), "length", "ids_crc32", "doc_tokens",
