@@ -72,6 +72,11 @@ CASES = {
     "zone_daily_trip_counts": (warehouse.zone_daily_trip_counts, R.ZONE_DAILY_TRIP_COUNTS),
     "late_row_report": (checks.late_row_report, R.LATE_ROW_REPORT),
     "fhv_zone_coverage": (checks.fhv_zone_coverage, R.FHV_ZONE_COVERAGE),
+    "yellow_payment_history": (warehouse.yellow_payment_history, R.YELLOW_PAYMENT_HISTORY),
+    "mart_release_diff": (warehouse.mart_release_diff, R.MART_RELEASE_DIFF),
+    "dim_bases": (warehouse.dim_bases, R.DIM_BASES),
+    "zone_range_partitions": (lake.zone_range_partitions, R.ZONE_RANGE_PARTITIONS),
+    "revenue_restatement": (lake.revenue_restatement, R.REVENUE_RESTATEMENT),
 }
 
 

@@ -101,3 +101,17 @@ def test_external_table_over_several_places(spark, tmp_path):
     assert ids("p[01]") == [0, 1]
     assert ids("p0", "p3") == [0, 3]
     assert ids("p2") == [2]
+
+
+def test_zone_ranges_are_pruned(spark, sf001):
+    ids = spark.createDataFrame([(i,) for i in (-1, 0, 49, 50, 265, 299, 300, 999, None)], "i int")
+    starts = ids.select(layout.range_start("i", 0, 300, 50)).collect()
+    assert [r[0] for r in starts] == [None, 0, 0, 50, 250, 250, None, None, None]
+    odd = ids.select(layout.range_start("i", -7, 60, 20)).collect()
+    assert [r[0] for r in odd] == [-7, -7, 33, 33, None, None, None, None, None]
+    table = lake.zone_range_partitions(spark, sf001)
+    for asked, folders in (([10, 20], {"0"}), ([49, 50, 999], {"0", "50", layout.NULL_PARTITION})):
+        rows = layout.scan_ids(table, "PULocationID", "range_start", asked, 0, 300, 50)
+        read = {f.split("range_start=")[1].split("/")[0] for f in rows.select("_metadata.file_path").distinct().toPandas()["file_path"]}
+        assert read <= folders and rows.count() == table.where(F.col("PULocationID").isin(asked)).count() > 0
+        assert "range_start" in rows._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripworks.functions import geohash
 from tripworks.functions.columns import file_month
 from tripworks.operators import layout
+from tripworks.plans import monthly
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table, table_path, table_version
 
@@ -163,3 +165,59 @@ def feed_external_table(spark: SparkSession, root: str,
     layout.external_table(spark, name, empty, schema=yellow.schema)
     # A pattern, so that it also finds a table stored as several files of that name.
     return layout.external_table(spark, name, table_path(root, "yellow_trips*"))
+
+
+def zone_range_partitions(spark: SparkSession, root: str, start: int = 0, end: int = 300, width: int = 50) -> DataFrame:
+    """High-volume for-hire trips partitioned by ranges of ``width`` pickup zone
+    ids; :func:`tripworks.operators.layout.scan_ids` reads only some of them."""
+    path = work_path(spark, "hvfhv_by_zone_range")
+    table = f"hvfhv_by_zone_range_{path[-12:]}"
+    layout.write_partitioned(spark, read_table(spark, root, "hvfhv_trips"), path, "range_start",
+                             layout.range_start("PULocationID", start, end, width),
+                             cluster_by=["PULocationID"], tie_breaker=["pickup_datetime"], table=table)
+    return spark.table(table)
+
+
+def _summarized(spark: SparkSession, root: str, name: str, tie_breaker: str, columns: Sequence[str], summarize) -> DataFrame:
+    """Monthly summaries of a feed's ``columns``, stored by load month. The newest
+    month arrives after the others have been summarized, and is added alone."""
+    path = work_path(spark, f"{name}-monthly")
+    table = f"{name}_by_load_month_{path[-12:]}"
+    layout.write_partitioned(spark, read_table(spark, root, name).select(*columns, "source_file"), path, monthly.MONTH,
+                             file_month("source_file"), tie_breaker=[tie_breaker], table=table)
+    trips = spark.table(table)
+    months = sorted(m for m in layout.partition_values(trips, monthly.MONTH) if m is not None)
+    for upto in months[-2:]:
+        monthly.summarize_new_months(spark, trips, f"{path}-summaries", summarize, upto)
+    return monthly.read_summaries(spark, f"{path}-summaries")
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each pickup month's yellow revenue grew with every landing file."""
+    summaries = _summarized(spark, root, "yellow_trips", PICKUP, [PICKUP, "total_amount"],
+                            lambda trips: monthly.revenue_by_pickup_month(trips, PICKUP))
+    return monthly.restated(summaries)
+
+
+def distinct_bases_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct dispatching bases for every range of load months, from
+    one stored sketch per month."""
+    summaries = _summarized(spark, root, "fhv_trips", "pickup_datetime", ["pickup_datetime", "dispatching_base_num"],
+                            monthly.distinct_sketch("dispatching_base_num"))
+    return monthly.distinct_by_range(summaries, "approx_bases")
+
+
+def legacy_trip_hotspots(spark: SparkSession, root: str, length: int = 6) -> DataFrame:
+    """Pickups and dropoffs of the two historical yellow layouts per map cell."""
+    ends = {"yellow_old_layout": ("Start_Lon", "Start_Lat", "End_Lon", "End_Lat"),
+            "yellow_mid_layout": ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")}
+    cells = None
+    for table, (*pickup, lon, lat) in ends.items():
+        cell = lambda *position: geohash.cell_number(*map(F.col, position), length)
+        both = F.array(F.struct(cell(*pickup).alias("cell"), F.lit(1).alias("pickup")),
+                       F.struct(cell(lon, lat).alias("cell"), F.lit(0).alias("pickup")))
+        part = read_table(spark, root, table).select(F.inline(both))
+        cells = part if cells is None else cells.unionByName(part)
+    counts = cells.where("cell IS NOT NULL").groupBy("cell").agg(
+        F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs"))
+    return counts.withColumn("cell", geohash.cell_text(F.col("cell"), length))

@@ -547,3 +547,44 @@ SELECT regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS month, count(*) AS r
   count(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM known)
                      AND DOLocationID IN (SELECT LocationID FROM known)) / count(*) AS kept_share
 FROM fhv_trips GROUP BY 1"""
+
+
+YELLOW_PAYMENT_HISTORY = f"""WITH months AS (SELECT date_trunc('month', tpep_pickup_datetime) AS pickup_month,
+  {_PAYMENT_CASE} AS payment_label, count(*) AS trips,
+  sum(CAST(total_amount AS DECIMAL(38,9))) AS total_amount, sum(CAST(tip_amount AS DECIMAL(38,9))) AS tip_amount
+  FROM ({HARMONIZE_YELLOW_LAYOUTS}) GROUP BY 1, 2)
+SELECT pickup_month, payment_label, trips, trips / sum(trips) OVER (PARTITION BY pickup_month) AS trip_share,
+  total_amount, tip_amount FROM months"""
+
+
+def _mart_upto(month: str) -> str:
+    only = f"{_FILE_MONTH} <= '{month}'"
+    return MART_SQL.replace(stg_green(), stg_green(only)).replace(stg_yellow(), stg_yellow(only))
+
+
+MART_RELEASE_DIFF = f"""SELECT coalesce(p.revenue_zone, c.revenue_zone) AS revenue_zone,
+  coalesce(p.revenue_month, c.revenue_month) AS revenue_month, coalesce(p.service_type, c.service_type) AS service_type,
+  CASE WHEN p.service_type IS NULL THEN 'added' WHEN c.service_type IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  p.total_monthly_trips AS published_trips, c.total_monthly_trips AS candidate_trips,
+  p.revenue_monthly_total_amount AS published_total_amount, c.revenue_monthly_total_amount AS candidate_total_amount
+FROM {_mart_upto('2020-11')} p FULL JOIN {MART_SQL} c ON p.revenue_zone IS NOT DISTINCT FROM c.revenue_zone
+  AND p.revenue_month = c.revenue_month AND p.service_type = c.service_type
+WHERE (p.total_monthly_trips, {", ".join(f"p.revenue_monthly_{n}" for n in _MART_SUMS)}) IS DISTINCT FROM
+  (c.total_monthly_trips, {", ".join(f"c.revenue_monthly_{n}" for n in _MART_SUMS)})"""
+
+DIM_BASES = """WITH texts AS (
+  SELECT dispatching_base_num AS raw, 1 AS fhv, 0 AS hvfhv, NULL AS license FROM fhv_trips
+  UNION ALL SELECT dispatching_base_num, 0, 1, hvfhs_license_num FROM hvfhv_trips)
+SELECT upper(trim(raw, ' ')) AS base_num, CAST(sum(fhv) AS BIGINT) AS fhv_trips, CAST(sum(hvfhv) AS BIGINT) AS hvfhv_trips,
+  count(DISTINCT raw) AS spellings,
+  coalesce(list_sort(list(DISTINCT license) FILTER (license IS NOT NULL)), []) AS license_nums
+FROM texts WHERE regexp_full_match(upper(trim(raw, ' ')), 'B[0-9]{5}') GROUP BY 1"""
+
+ZONE_RANGE_PARTITIONS = """SELECT *, CASE WHEN PULocationID >= 0 AND PULocationID < 300
+  THEN PULocationID // 50 * 50 END AS range_start FROM hvfhv_trips"""
+
+REVENUE_RESTATEMENT = f"""WITH months AS (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+  {_FILE_MONTH} AS load_month, count(*) AS trips,
+  sum(CAST(coalesce(total_amount, 0) AS DECIMAL(38,9))) AS total_amount FROM yellow_trips GROUP BY 1, 2)
+SELECT *, CAST(sum(trips) OVER (PARTITION BY pickup_month ORDER BY load_month) AS BIGINT) AS trips_to_date,
+  sum(total_amount) OVER (PARTITION BY pickup_month ORDER BY load_month) AS total_amount_to_date FROM months"""

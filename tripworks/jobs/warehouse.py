@@ -14,9 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import instant
+from tripworks.functions.columns import file_month, instant, register_sql_functions
 from tripworks.operators.layout import incremental_append, materialize, parquet_settings
-from tripworks.plans import core, harmonize, staging
+from tripworks.operators.relational import sql_over_view
+from tripworks.plans import core, fares, harmonize, releases, staging
 from tripworks.plans.quality import DataTestFailure
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table
@@ -163,3 +164,64 @@ def harmonize_yellow_layouts(spark: SparkSession, root: str) -> DataFrame:
     return harmonize.harmonize(read_table(spark, root, "yellow_trips"),
                                read_table(spark, root, "yellow_mid_layout"),
                                read_table(spark, root, "yellow_old_layout"))
+
+
+# How yellow riders paid. The label is the registered function's, and any other
+# statement can call it too.
+PAYMENT_HISTORY = """
+SELECT pickup_month, payment_label, trips,
+       trips / sum(trips) OVER (PARTITION BY pickup_month) AS trip_share, total_amount, tip_amount
+FROM (SELECT date_trunc('month', tpep_pickup_datetime) AS pickup_month,
+             payment_type_description(payment_type) AS payment_label, count(*) AS trips,
+             sum(CAST(total_amount AS DECIMAL(28, 9))) AS total_amount,
+             sum(CAST(tip_amount AS DECIMAL(28, 9))) AS tip_amount
+      FROM harmonized_yellow_trips GROUP BY 1, 2)
+"""
+
+
+def yellow_payment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, their share of the month, revenue and tips per month and payment
+    label, across the three yellow layouts."""
+    register_sql_functions(spark)
+    return sql_over_view(harmonize_yellow_layouts(spark, root), "harmonized_yellow_trips", PAYMENT_HISTORY)
+
+
+def _mart(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
+    """The revenue mart from the metered trips of landing files up to a month."""
+    files = lambda name: read_table(spark, root, name).where(file_month("source_file") <= upto if upto else F.lit(True))
+    return core.monthly_zone_revenue(core.fact_trips(
+        staging.stage_green(files("green_trips")), staging.stage_yellow(files("yellow_trips")), dim_zones(spark, root)))
+
+
+def mart_release_diff(spark: SparkSession, root: str, published_upto: str = "2020-11",
+                      published_schema: str = "published", candidate_schema: str = "candidate") -> DataFrame:
+    """What a new build of the revenue mart would change: the mart of all trips,
+    built in a schema of its own, against the one published from files up to
+    ``published_upto``, which stays as it is."""
+    versions = [materialize(spark, _mart(spark, root, upto), "dm_monthly_zone_revenue", "table",
+                            work_path(spark, schema), schema=schema)
+                for schema, upto in ((published_schema, published_upto), (candidate_schema, None))]
+    sums = [f"revenue_monthly_{name}" for name in core.MART_SUMS]
+    return releases.changed_rows(
+        *versions, ["revenue_zone", "revenue_month", "service_type"], ["total_monthly_trips", *sums],
+        {"trips": "total_monthly_trips", "total_amount": "revenue_monthly_total_amount"})
+
+
+def dim_bases(spark: SparkSession, root: str) -> DataFrame:
+    """Dispatching bases of both for-hire feeds, written as table ``dim_bases``;
+    numbers that are not well formed go to table ``dim_bases_set_aside``."""
+    texts = staging.base_texts(read_table(spark, root, "fhv_trips"), read_table(spark, root, "hvfhv_trips"))
+    area = work_path(spark, "dim_bases")
+    texts = materialize(spark, texts, "dim_bases_texts", "table", area)  # one row per spelling and licence
+    materialize(spark, staging.malformed_bases(texts), "dim_bases_set_aside", "table", area)
+    return materialize(spark, staging.dim_bases(texts), "dim_bases", "table", area)
+
+
+def for_hire_fare_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume for-hire trips with the fare that a metered trip of the same
+    duration and zones would have cost; written as table ``for_hire_fare_estimates``."""
+    model = fares.learn_fares(read_table(spark, root, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    trips = read_table(spark, root, "hvfhv_trips").select(
+        "hvfhs_license_num", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
+    return materialize(spark, fares.estimate_fares(trips, model, "pickup_datetime", "dropoff_datetime"),
+                       "for_hire_fare_estimates", "table", work_path(spark, "for_hire_fare_estimates"))

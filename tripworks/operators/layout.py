@@ -66,6 +66,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view
     raise ValueError(f"unknown materialization {kind!r}")
 
 
+def drop_definition(spark: SparkSession, name: str) -> None:
+    """Forgets the catalog table or view of that name, if there is one. The files
+    of external tables stay."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
+
 def external_table(spark: SparkSession, name: str, *locations: str, fmt: str = "parquet",
                    schema: T.StructType | None = None) -> DataFrame:
     """Names files in place as a table, replacing an earlier definition.
@@ -75,9 +83,7 @@ def external_table(spark: SparkSession, name: str, *locations: str, fmt: str = "
     No data is copied: dropping or redefining the name leaves the files.
     ``schema`` is needed when the one location holds no files yet.
     """
-    if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} {name}")
+    drop_definition(spark, name)
     if len(locations) == 1:
         spark.catalog.createTable(name, path=locations[0], source=fmt, schema=schema)
     else:
@@ -125,12 +131,6 @@ def write_partitioned(spark: SparkSession, df: DataFrame, path: str, part_col: s
         writer.format("parquet").option("path", path).saveAsTable(table)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a partitioned table under its full schema (data columns plus the
-    partition column), so partition values keep their declared type."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def with_column_schema(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(name, dtype, True)])
 
@@ -155,10 +155,22 @@ def time_grain_id(ts: str | Column, grain: str) -> Column:
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, GRAIN_FORMATS[grain])
 
 
-def integer_range_id(c: str | Column, lo: int, step: int) -> Column:
-    """Integer-range partition id: the bucket ``floor((c - lo) / step)``."""
+def range_start(c: str | Column, start: int, end: int, width: int) -> Column:
+    """Lowest id of the range that holds the id: ranges of ``width`` ids from
+    ``start`` on. NULL for NULL ids and those outside [start, end)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.floor((col - F.lit(lo)) / F.lit(step)).cast("bigint")
+    return F.when((col >= start) & (col < end), col - F.pmod(col - start, F.lit(width))).cast("int")
+
+
+def scan_ids(table: DataFrame, column: str, part_col: str, ids: Sequence[int],
+             start: int, end: int, width: int) -> DataFrame:
+    """Rows with one of the ``ids`` in ``column``, read only from the
+    :func:`range_start` partitions that can hold them."""
+    inside = {i - (i - start) % width for i in ids if start <= i < end}
+    part = F.col(part_col).isin(sorted(inside))
+    if any(not start <= i < end for i in ids):
+        part = part | F.col(part_col).isNull()
+    return table.where(part & F.col(column).isin(list(ids)))
 
 
 def file_order_report(table: DataFrame, part_col: str, key: str) -> DataFrame:

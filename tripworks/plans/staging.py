@@ -106,3 +106,29 @@ def dim_zones(seed: DataFrame) -> DataFrame:
         F.col("Zone").alias("zone"),
         replace_text("service_zone", "Boro Zone", "Green Zone").alias("service_zone"),
     )
+
+
+def base_texts(fhv: DataFrame, hvfhv: DataFrame) -> DataFrame:
+    """Rows per feed, raw base text and licence of both for-hire feeds, with the
+    ``base_num`` that the text stands for: without spaces around it, in upper case;
+    NULL unless that is B and five digits."""
+    raw = F.col("dispatching_base_num")
+    both = fhv.select(F.lit("fhv").alias("feed"), raw, F.lit(None).cast("string").alias("hvfhs_license_num")).unionByName(
+        hvfhv.select(F.lit("hvfhv").alias("feed"), raw, "hvfhs_license_num"))
+    number = F.upper(F.trim(raw))
+    return both.groupBy("feed", "dispatching_base_num", "hvfhs_license_num").agg(F.count(F.lit(1)).alias("trips")).withColumn(
+        "base_num", F.when(number.rlike(r"\AB[0-9]{5}\z"), number))
+
+
+def dim_bases(texts: DataFrame) -> DataFrame:
+    """One row per base number of :func:`base_texts`: trips per feed, the number of
+    spellings and the licences it drives under."""
+    trips = lambda feed: F.coalesce(F.sum(F.when(F.col("feed") == feed, F.col("trips"))), F.lit(0)).alias(f"{feed}_trips")
+    return texts.where("base_num IS NOT NULL").groupBy("base_num").agg(
+        trips("fhv"), trips("hvfhv"), F.count_distinct("dispatching_base_num").alias("spellings"),
+        F.sort_array(F.collect_set("hvfhs_license_num")).alias("license_nums"))
+
+
+def malformed_bases(texts: DataFrame) -> DataFrame:
+    """Texts that stand for no base, NULL included, with their feed and rows."""
+    return texts.where("base_num IS NULL").groupBy("feed", "dispatching_base_num").agg(F.sum("trips").alias("trips"))
