@@ -76,6 +76,8 @@ CASES = {
     "mart_release_diff": (warehouse.mart_release_diff, R.MART_RELEASE_DIFF),
     "dim_bases": (warehouse.dim_bases, R.DIM_BASES),
     "zone_range_partitions": (lake.zone_range_partitions, R.ZONE_RANGE_PARTITIONS),
+    "clicks_without_purchase": (streams.clicks_without_purchase, R.CLICKS_WITHOUT_PURCHASE),
+    "ride_delivery_lag": (streams.ride_delivery_lag, R.RIDE_DELIVERY_LAG),
     "revenue_restatement": (lake.revenue_restatement, R.REVENUE_RESTATEMENT),
 }
 

@@ -7,15 +7,24 @@ import math
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import base_code, register_sql_functions
-from tripworks.functions.udf import base_code_python, python_column
+from tripworks.functions.udf import python_column
 from tripworks.jobs import tips as jobs
 from tripworks.plans import tips
 from tripworks.sources.tables import read_table
 from tripworks.streaming import rides
 
 
+def base_code_python(base):
+    if base is None or not (base[1:].isascii() and base[1:].isdigit()):
+        return None
+    n = int(base[1:])
+    return ("s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/") + format(n, "03x")
+
+
 def test_native_base_code_equals_python_rule(spark, sf001):
-    bases = read_table(spark, sf001, "fhv_trips").select("dispatching_base_num").distinct()
+    long = [("B" + d * k + "7",) for d in "0123456789" for k in (1, 9, 17, 18, 19, 36, 38, 80, 400)] + [("B1\n",), ("B" + "0" * 50,)]
+    bases = read_table(spark, sf001, "fhv_trips").select("dispatching_base_num").distinct().union(
+        spark.createDataFrame(long, "base string"))
     slow = python_column(base_code_python, "string")
     diff = bases.where(~base_code("dispatching_base_num").eqNullSafe(
         slow("dispatching_base_num")))
@@ -41,10 +50,10 @@ def test_payment_label_as_sql_function(spark):
     assert tuple(got) == ("Cash", None)
 
 
-def test_time_modes(spark, sf001):
-    msgs = read_table(spark, sf001, "ride_messages")
-    event = rides.assign_time(msgs, "event").where(F.col("event_time").isNotNull()).count()
-    carried = msgs.where(F.col("value").cast("string").contains("tpep_pickup_datetime")).count()
-    assert event == carried
-    assert rides.assign_time(msgs, "ingestion").where(
-        F.col("event_time") != F.col("timestamp")).count() == 0
+def test_clocks(spark, sf001):
+    messages = read_table(spark, sf001, "ride_messages")
+    totals = {clock: sorted(map(tuple, rides.delivery_lags(messages, clock).groupBy("vendorId").agg(
+        F.sum("rides"), F.min("min_lag_seconds"), F.max("max_lag_seconds"), F.sum("negative_lags")).collect()))
+        for clock in rides.CLOCKS}
+    assert totals["event"] == totals["broker"] == totals["processing"] and len(totals["event"]) > 1
+    assert rides.event_time_rides(messages).count() == sum(row[1] for row in totals["event"])

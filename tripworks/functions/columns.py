@@ -88,36 +88,56 @@ def instant(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp")
 
 
+# Digits taken at once from a long number, and bits of each part of the result.
+_DIGITS, _BITS = 9, 32
+
+
+def _long_number(digits: Column) -> tuple[Column, Column]:
+    """Remainder by 21 and hex digits of a decimal number of any length.
+
+    Nine digits at a time, the parts so far are multiplied and the new digits
+    added; what exceeds a part's 32 bits is carried to the next.
+    """
+    width = F.ceil(F.length(digits) / _DIGITS) * _DIGITS
+    padded = F.lpad(digits, width.cast("int"), "0")
+    groups = F.transform(F.sequence(F.lit(1), width.cast("int"), F.lit(_DIGITS)),
+                         lambda at: padded.substr(at, F.lit(_DIGITS)).cast("bigint"))
+    remainder = F.aggregate(groups, F.lit(0).cast("bigint"), lambda r, g: (r * 10**_DIGITS + g) % 21)
+
+    def times_and_plus(parts: Column, group: Column) -> Column:
+        start = F.struct(group.alias("carry"), F.array().cast("array<bigint>").alias("parts"))
+
+        def step(s: Column, part: Column) -> Column:
+            value = part * 10**_DIGITS + s["carry"]
+            return F.struct(F.shiftright(value, _BITS).alias("carry"),
+                            F.concat(s["parts"], F.array(value.bitwiseAND(F.lit(2**_BITS - 1)))).alias("parts"))
+
+        return F.aggregate(parts, start, step, lambda s: F.when(
+            s["carry"] > 0, F.concat(s["parts"], F.array(s["carry"]))).otherwise(s["parts"]))
+
+    parts = F.aggregate(groups, F.array(F.lit(0).cast("bigint")), times_and_plus)
+    text = F.array_join(F.transform(F.reverse(parts), lambda p: F.lpad(F.hex(p), _BITS // 4, "0")), "")
+    return remainder, F.ltrim(text, F.lit("0"))
+
+
 def base_code(c: str | Column) -> Column:
     """Short label of a dispatching base number.
 
     The first character is dropped; the rest must be ASCII digits, read as a
-    decimal n of up to 36 digits. The label is ``s/`` when 7 divides n, else ``a/`` when 3 does,
+    decimal n. The label is ``s/`` when 7 divides n, else ``a/`` when 3 does,
     else ``e/``, followed by n in lower-case hex with at least three digits.
     Anything else, NULL included, gives NULL.
     """
     rest = F.substring(_col(c), 2, 1 << 30)
-    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("decimal(38,0)"))
-    # hex() takes 64 bits: the upper and the lower 60 are written apart.
-    low = n % F.lit(1 << 60)
-    high = ((n - low) / F.lit(1 << 60)).cast("bigint")
-    digits = F.lower(F.when(high > 0, F.concat(F.hex(high), F.lpad(F.hex(low.cast("bigint")), 15, "0")))
-                     .otherwise(F.hex(low.cast("bigint"))))
+    short = rest.try_cast("bigint")
+    remainder, digits = _long_number(rest)
+    remainder = F.when(short.isNotNull(), short % 21).otherwise(remainder)
+    digits = F.lower(F.when(short.isNotNull(), F.hex(short)).otherwise(digits))
     padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
-    prefix = (F.when(n % 7 == 0, F.lit("s/"))
-              .when(n % 3 == 0, F.lit("a/"))
+    prefix = (F.when(remainder % 7 == 0, F.lit("s/"))
+              .when(remainder % 3 == 0, F.lit("a/"))
               .otherwise(F.lit("e/")))
-    return F.when(n.isNotNull(), F.concat(prefix, padded))
-
-
-def json_record(fields: Mapping[str, Column]) -> Column:
-    """UTF-8 JSON bytes of a flat record, fields in the given order, no spaces."""
-    return F.to_json(F.struct(*[_col(v).alias(k) for k, v in fields.items()])).cast("binary")
-
-
-def json_decode(c: str | Column, schema: T.StructType) -> Column:
-    """Record decoded from UTF-8 JSON bytes; NULL when the text is not JSON."""
-    return F.from_json(_col(c).cast("string"), schema)
+    return F.when(rest.rlike(r"\A[0-9]+\z"), F.concat(prefix, padded))
 
 
 def register_sql_functions(spark: SparkSession) -> None:

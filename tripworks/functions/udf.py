@@ -28,16 +28,3 @@ def python_column(fn: Callable[[object], object], return_type: T.DataType | str)
         return apply(F.col(c) if isinstance(c, str) else c)
 
     return column
-
-
-def base_code_python(base: str | None) -> str | None:
-    """The base-number label rule in plain Python (see
-    :func:`tripworks.functions.columns.base_code`, the built-in form)."""
-    if base is None or len(base) < 2:
-        return None
-    rest = base[1:]
-    if not rest.isascii() or not rest.isdigit():
-        return None
-    n = int(rest)
-    prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
-    return prefix + format(n, "03x")

@@ -588,3 +588,16 @@ REVENUE_RESTATEMENT = f"""WITH months AS (SELECT strftime(tpep_pickup_datetime,
   sum(CAST(coalesce(total_amount, 0) AS DECIMAL(38,9))) AS total_amount FROM yellow_trips GROUP BY 1, 2)
 SELECT *, CAST(sum(trips) OVER (PARTITION BY pickup_month ORDER BY load_month) AS BIGINT) AS trips_to_date,
   sum(total_amount) OVER (PARTITION BY pickup_month ORDER BY load_month) AS total_amount_to_date FROM months"""
+
+CLICKS_WITHOUT_PURCHASE = """SELECT event_id AS click_id, user_id, ts AS click_ts FROM events c
+WHERE event_type = 'click' AND ts + INTERVAL 10 MINUTE < (SELECT max(ts) FROM events) AND NOT EXISTS (
+  SELECT 1 FROM events p WHERE p.event_type = 'purchase' AND p.user_id = c.user_id
+    AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 10 MINUTE)"""
+
+RIDE_DELIVERY_LAG = f"""WITH lags AS (SELECT vendorId, "timestamp" AS sent,
+    CAST(floor(epoch("timestamp")) - epoch(pickup) AS BIGINT) AS lag
+  FROM (SELECT vendorId, "timestamp", try_strptime(o->>'$.tpep_pickup_datetime', '%Y-%m-%d %H:%M:%S') AS pickup
+        FROM {VALID_RIDES_SQL}) WHERE pickup IS NOT NULL)
+SELECT date_trunc('hour', sent) AS window_start, vendorId, count(*) AS rides, min(lag) AS min_lag_seconds,
+  avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds, count(*) FILTER (lag < 0) AS negative_lags
+FROM lags GROUP BY 1, 2"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripworks.operators.relational import checked_broadcast, sql_over_view
 from tripworks.session import use_utc, work_path
 from tripworks.sources.tables import read_table
-from tripworks.streaming import resends, rides, runner, topics
+from tripworks.streaming import answers, resends, rides, runner, topics
 
 TOPIC = "ride_messages"
 
@@ -250,30 +250,38 @@ def trip_stream_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{area}/out")
 
 
-def event_stream_join(spark: SparkSession, root: str, within: str = "10 minutes") -> DataFrame:
-    """Each click joined with the same user's purchases in the following
-    ``within``; both sides' state is bounded by watermarks and the time bound."""
-    area = work_path(spark, "event_stream_join")
+def _clicks_and_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The event stream with clicks as events that purchases answer."""
     use_utc(spark)
+    kind = F.col("event_type")
+    asks = F.when(kind == "click", True).when(kind == "purchase", False)
+    return runner.stream_table(spark, root, "events").select(
+        F.col("event_id").cast("bigint").alias("id"), F.col("user_id").cast("bigint").alias("user"),
+        F.col("ts").cast("timestamp").alias("ts"), asks.alias("asks"))
 
-    def side(kind: str, prefix: str) -> DataFrame:
-        ev = runner.stream_table(spark, root, "events")
-        return (ev.where(F.col("event_type") == kind)
-                .select(F.col("event_id").alias(f"{prefix}_id"),
-                        F.col("user_id").alias(f"{prefix}_user"),
-                        F.col("ts").cast("timestamp").alias(f"{prefix}_ts"))
-                .withWatermark(f"{prefix}_ts", within))
-
-    clicks = side("click", "click")
-    purchases = side("purchase", "purchase")
-    cond = ((F.col("click_user") == F.col("purchase_user")) &
-            (F.col("purchase_ts") >= F.col("click_ts")) &
-            (F.col("purchase_ts") <= F.col("click_ts") + F.expr(f"INTERVAL {within}")))
-    pairs = clicks.join(purchases, cond, "inner").select(
-        "click_id", "purchase_id", F.col("click_user").alias("user_id"), "click_ts",
-        "purchase_ts")
-    runner.append_files(pairs, f"{area}/out", f"{area}/checkpoint")
-    return spark.read.parquet(f"{area}/out")
+
+def event_stream_join(spark: SparkSession, root: str, within_seconds: int = 600) -> DataFrame:
+    """Each click joined with the same user's purchases in the following
+    ``within_seconds``, in whatever order and files the events arrive."""
+    pairs = answers.pair_answers(_clicks_and_purchases(spark, root), within_seconds, work_path(spark, "event_stream_join"))
+    return pairs.select(F.col("asked_id").alias("click_id"), F.col("answer_id").alias("purchase_id"),
+                        F.col("user").alias("user_id"), F.col("asked_ts").alias("click_ts"),
+                        F.col("answer_ts").alias("purchase_ts"))
+
+
+def clicks_without_purchase(spark: SparkSession, root: str, within_seconds: int = 600) -> DataFrame:
+    """Clicks that the same user followed with no purchase within
+    ``within_seconds``, once that time is over."""
+    area = work_path(spark, "clicks_without_purchase")
+    answers.pair_answers(_clicks_and_purchases(spark, root), within_seconds, area)
+    return answers.unanswered(spark, area, within_seconds).select(
+        F.col("asked_id").alias("click_id"), F.col("user").alias("user_id"), F.col("asked_ts").alias("click_ts"))
+
+
+def ride_delivery_lag(spark: SparkSession, root: str, clock: str = "broker") -> DataFrame:
+    """How long after pickup ride messages reached the broker, per vendor and hour
+    of the chosen clock (see :func:`tripworks.streaming.rides.on_clock`)."""
+    return _windowed(spark, "ride_delivery_lag", rides.delivery_lags(_topic(spark, root), clock))
 
 
 def ride_json_publish(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:

@@ -21,59 +21,68 @@ RIDE_FIELDS = ("vendorId", "passenger_count", "trip_distance", "payment_type", "
 INT_FIELDS = ("vendorId", "passenger_count", "payment_type")
 
 # Strict shape of a ride value: whole numbers for the int fields, numbers for
-# the doubles; anything else lands in the corrupt-record column.
+# the doubles; anything else leaves a field or the whole value NULL.
 _STRICT = flat_schema(
     "vendorId int, passenger_count int, trip_distance double, payment_type int, "
-    "total_amount double, tpep_pickup_datetime string, _corrupt_record string")
+    "total_amount double, tpep_pickup_datetime string")
 
 # Lenient shape: every field as its JSON text, for converting mixed versions.
 _LENIENT = flat_schema(
     "vendorId string, passenger_count string, trip_distance string, payment_type string, "
-    "total_amount string, tpep_pickup_datetime string, _corrupt_record string")
+    "total_amount string, tpep_pickup_datetime string")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                 "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 KEY_SCHEMA = flat_schema("vendorId int")
 
 PICKUP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _value_text(df_col: str = "value") -> Column:
-    return F.col(df_col).cast("string")
+def _objects(schema: T.StructType, c: str = "value") -> Column:
+    """The JSON value as a list of objects of ``schema``. A list, as the parser
+    stops at a closing brace: what comes after it shows only inside brackets. NULL
+    for bytes that are not UTF-8 and for text that is not JSON."""
+    text = F.col(c).cast("string")
+    listed = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit("]"))
+    return F.from_json(listed, T.ArrayType(schema), _JSON_OPTIONS)
+
+
+def _single(objects: Column, c: str = "value") -> Column:
+    """The one object that a JSON value is; NULL if it is anything else."""
+    text = F.col(c).cast("string")
+    # Text with a bracket of its own after a brace may have closed the list early.
+    # Then a mark that no sender can guess must come right after the first element.
+    mark = F.xxhash64(text, F.lit(1)).cast("string")
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    alone = F.when(text.rlike(r"\}\s*\]"), (F.size(marked) == 2) & (F.try_element_at(marked, F.lit(2)) == mark)).otherwise(True)
+    return F.when((F.size(objects) == 1) & alone, F.try_element_at(objects, F.lit(1)))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Adds the five ride fields, ``pickup_text`` and ``reject_reason``.
 
-    A message is valid (reason NULL) when its value is a JSON object with
+    A message is valid (reason NULL) when its value is a UTF-8 JSON object with
     every ride field present, non-null and of its JSON type: whole numbers
     within 32 bits for the int fields, numbers for the doubles. Extra
     fields are ignored. Each value is parsed once, strictly; only a
     rejected value is parsed again, leniently, to name the reason.
     """
-    parsed = messages.withColumn("__r", F.from_json(_value_text(), _STRICT, _JSON_OPTIONS))
-    # The parser stops at the closing brace; inside an array, text after it shows.
-    single = F.coalesce(F.size(F.from_json(
-        F.concat(F.lit("["), _value_text(), F.lit("]")), "array<string>", _JSON_OPTIONS)) == 1, F.lit(False))
-    valid = F.col("__r._corrupt_record").isNull() & single
+    parsed = messages.withColumn("__list", _objects(_STRICT)).withColumn("__r", _single(F.col("__list")))
+    valid = F.lit(True)
     for f in RIDE_FIELDS:
         valid = valid & F.col(f"__r.{f}").isNotNull()
-    lenient = F.from_json(_value_text(), _LENIENT, _JSON_OPTIONS)
+    lenient = _single(_objects(_LENIENT))
     present = F.lit(True)
     for f in RIDE_FIELDS:
         present = present & lenient[f].isNotNull()
-    explain = (F.when(F.col("value").isNull() | lenient.isNull() | ~single |
-                      lenient["_corrupt_record"].isNotNull(), F.lit("unparsable"))
+    explain = (F.when(lenient.isNull(), F.lit("unparsable"))
                .when(~present, F.lit("missing_field"))
                .otherwise(F.lit("bad_type")))
-    reason = F.when(F.col("value").isNotNull() & valid, F.lit(None).cast("string")) \
-        .otherwise(explain)
     return parsed.select(
         *messages.columns,
         *[F.col(f"__r.{f}").alias(f) for f in RIDE_FIELDS],
         F.col("__r.tpep_pickup_datetime").alias("pickup_text"),
-        reason.alias("reject_reason"),
+        F.when(~valid, explain).alias("reject_reason"),
     )
 
 
@@ -187,8 +196,7 @@ def conform_versions(messages: DataFrame) -> DataFrame:
     text converts. ``reject_reason`` is ``unparsable``, ``missing_field`` or
     ``bad_type``; rejected rows carry NULL fields.
     """
-    j = F.from_json(_value_text(), _LENIENT, _JSON_OPTIONS)
-    m = messages.withColumn("__j", j)
+    m = messages.withColumn("__list", _objects(_LENIENT)).withColumn("__j", _single(F.col("__list")))
     ints = {f: _int_text(F.col(f"__j.{f}")) for f in INT_FIELDS}
     doubles = {f: _double_text(F.col(f"__j.{f}")) for f in ("trip_distance", "total_amount")}
     conv = {**ints, **doubles}
@@ -200,8 +208,7 @@ def conform_versions(messages: DataFrame) -> DataFrame:
         present = present & F.col(f"__j.{f}").isNotNull()
         typed = typed & conv[f].isNotNull()
     typed = typed & (pickup_text.isNull() | pickup.isNotNull())
-    reason = (F.when(F.col("value").isNull() | F.col("__j").isNull() |
-                     F.col("__j._corrupt_record").isNotNull(), F.lit("unparsable"))
+    reason = (F.when(F.col("__j").isNull(), F.lit("unparsable"))
               .when(~present, F.lit("missing_field"))
               .when(~typed, F.lit("bad_type")))
     m = m.withColumn("reject_reason", reason)
@@ -246,24 +253,30 @@ def latest_valid_ride(rides: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ time
 
 
-def assign_time(messages: DataFrame, mode: str = "ingestion", name: str = "event_time") -> DataFrame:
-    """Adds the time a stream computes in as ``name``:
+CLOCKS = ("event", "broker", "processing")
 
-    * ``event``: the pickup time carried by newer ride messages (NULL when
-      absent or unreadable);
-    * ``ingestion``: the broker's envelope timestamp;
-    * ``processing``: the time the micro-batch runs.
-    """
-    if mode == "event":
-        text = F.from_json(_value_text(), _LENIENT, _JSON_OPTIONS)["tpep_pickup_datetime"]
-        t = F.try_to_timestamp(text, F.lit(PICKUP_FORMAT))
-    elif mode == "ingestion":
-        t = F.col("timestamp")
-    elif mode == "processing":
-        t = F.current_timestamp()
-    else:
-        raise ValueError("mode is event, ingestion or processing")
-    return messages.withColumn(name, t)
+
+def on_clock(rides: DataFrame, clock: str, pickup: Column, name: str = "at") -> DataFrame:
+    """Adds the time that a stream computes in as ``name``: ``event``, the
+    ``pickup`` time a ride carries; ``broker``, its envelope timestamp; or
+    ``processing``, when its micro-batch runs."""
+    if clock not in CLOCKS:
+        raise ValueError(f"clock must be one of {CLOCKS}")
+    return rides.withColumn(name, {"event": pickup, "broker": F.col("timestamp"), "processing": F.current_timestamp()}[clock])
+
+
+def delivery_lags(messages: DataFrame, clock: str = "broker", size: str = "1 hour") -> DataFrame:
+    """Per vendor and window of the chosen clock, how many seconds after their
+    pickup ride messages reached the broker. Messages without a pickup time are
+    skipped; a lag is negative where the broker's time is earlier."""
+    timed = _with_pickup(messages)
+    lag = F.unix_seconds("timestamp") - F.unix_seconds("event_time")
+    rides = on_clock(timed, clock, F.col("event_time")).withColumn("lag", lag)
+    return rides.groupBy(F.window("at", size).alias("w"), "vendorId").agg(
+        F.count(F.lit(1)).alias("rides"), F.min("lag").alias("min_lag_seconds"), F.avg("lag").alias("mean_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"), F.count_if(F.col("lag") < 0).alias("negative_lags")).select(
+        F.col("w.start").alias("window_start"), "vendorId", "rides", "min_lag_seconds", "mean_lag_seconds",
+        "max_lag_seconds", "negative_lags")
 
 
 # ------------------------------------------------------------ windows
@@ -294,14 +307,18 @@ def session_counts(rides: DataFrame, ts: str, gap_seconds: int) -> DataFrame:
                     "rides"))
 
 
-def event_time_rides(rides: DataFrame) -> DataFrame:
-    """Valid rides that carry a pickup time, with it as ``event_time``."""
-    d = decode(rides).where(F.col("reject_reason").isNull())
+def _with_pickup(messages: DataFrame) -> DataFrame:
+    """Valid rides that carry a readable pickup time, with it as ``event_time``."""
     t = F.try_to_timestamp(F.col("pickup_text"), F.lit(PICKUP_FORMAT))
-    return d.select("partition", "offset", "vendorId", t.alias("event_time")).where(
+    return decode(messages).where(F.col("reject_reason").isNull()).withColumn("event_time", t).where(
         F.col("event_time").isNotNull())
 
 
+def event_time_rides(rides: DataFrame) -> DataFrame:
+    """Position, vendor and pickup time of the valid rides that carry one."""
+    return _with_pickup(rides).select("partition", "offset", "vendorId", "event_time")
+
+
 def envelope_schema() -> T.StructType:
     return flat_schema(
         "key binary, value binary, topic string, partition int, offset bigint, "
