@@ -34,3 +34,11 @@ def test_odd_texts(spark):
     assert marks[:3] == [""] * 3 and marks[3] == marks[4] and len(set(marks[3:])) == 3
     frame = spark.createDataFrame([("", ""), ("", marks[3]), (marks[3], marks[3])], "a string, b string")
     assert [r.x for r in frame.select(likeness("a", "b").alias("x")).collect()] == [1, 0, 1]
+
+
+def test_only_empty_bins_borrow():
+    text = " ".join(f"w{i}" for i in range(400))
+    items = shingles(text)
+    stored = bytes.fromhex(text_fingerprint(text))
+    own = {int(i >> np.uint64(56)): int(i) & 255 for i in items[::-1]}
+    assert 150 < len(own) < 256 and all(stored[bin] == low for bin, low in own.items())

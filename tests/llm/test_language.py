@@ -33,7 +33,7 @@ def test_mixed_and_odd_texts(spark):
     text = "kalomi tukalo milotu kakami " * 5 + "skeprivun graskevun vunvunpri " * 5 + "дане куда"
     assert [s[2] for s in model.spans(text)][:2] == ["aa", "bb"]
     assert model.predict(text)[0] in ("aa", "bb") and model.predict("ДАНЕКУ ДАДА")[0] == "cc"
-    for odd in (None, "", "123 !? _"):
+    for odd in (None, "", "123 !? _", "½ ² Ⅷ"):
         assert model.predict(odd) == ("und", 0.0)
     assert model.predict("ᚠᚢᚦ")[0] in model.languages
     assert language.learn(made_up(spark).limit(0)).predict("kalo") == ("und", 0.0)

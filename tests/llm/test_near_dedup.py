@@ -90,3 +90,12 @@ def test_components_of_a_long_path(spark):
 
 def test_no_documents(spark):
     assert near_dedup.near_duplicates(spark, spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_keeps_one_document_of_each_group_with_all_its_columns(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(3, text), (1, text + " end"), (1, text + " end"), (2, "something else of its own"), (5, None), (4, "")]
+    frame = spark.createDataFrame([(*r, 7, "h", 8) for r in rows], "doc_id long, text string, id int, hash string, text_hash int")
+    got = near_dedup.without_near_duplicates(spark, frame)
+    assert got.dtypes == frame.dtypes
+    assert sorted(map(tuple, got.collect())) == sorted((*rows[i], 7, "h", 8) for i in (1, 3, 4, 5))

@@ -42,6 +42,8 @@ def test_checksums_and_context():
     assert mod97("GB82WEST12345698765432") and not mod97("GB83WEST12345698765432")
     kinds = lambda t: [(s[0], s[3]) for s in find_personal_data(t)]
     assert kinds("IBAN GB82 WEST 1234 5698 7654 32.") == [("iban", 1.0)]
+    assert [s[:3] for s in find_personal_data("IBAN BE68 5390 0754 7034 IS MINE")] == [("iban", 5, 24)]
+    assert [s[0] for s in find_personal_data("call +1 (974) 555-3436")] == ["phone"]
     assert kinds("call 555-123-4567") == [("local_phone", 0.8)] and kinds("part 555-123-4567") == []
 
 

@@ -54,11 +54,15 @@ def test_no_documents(spark):
 
 def test_documents_without_their_repeats(spark):
     passage = " ".join(f"p{i}" for i in range(40))
-    rows = [(1, f"own  {passage} end"), (2, passage), (3, "left\nalone"), (4, None)]
-    frame = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    code = "def f(x):\n    return x\n\n"
+    rows = [(1, f"{code}é  {passage}\n\tend"), (2, passage), (3, "left\nalone"), (4, None)]
+    names = "id int, hash string, passages string, text_hash int, stop int, `a.b` int"
+    frame = spark.createDataFrame([(i, t, len(t or ""), 1, "h", "p", 2, 3, 4) for i, t in rows],
+                                  f"doc_id long, text string, n_chars long, {names}")
     got = repeated_passages.with_unique_text(spark, frame)
-    assert got.dtypes == frame.dtypes
-    assert sorted(map(tuple, got.collect())) == [(1, "own end", 7), (3, "left\nalone", 10), (4, None, 0)]
+    assert got.dtypes == frame.dtypes and {r[3:] for r in got.collect()} == {(1, "h", "p", 2, 3, 4)}
+    assert sorted(r[:3] for r in got.collect()) == [
+        (1, f"{code}é  end", len(code) + 6), (3, "left\nalone", 10), (4, None, 0)]
 
 
 @pytest.mark.parametrize("last", [("x20269199", "x36478374"), ("x18671952", "x45125530"), ("x42709360", "x6933365")])

@@ -50,3 +50,16 @@ def test_pages_of_a_common_vector_are_dealt(spark, monkeypatch):
     pages = met[0].groupBy("pivot", "key").agg(F.count_distinct("ids").alias("n")).groupBy("pivot").agg(
         F.sum("n").alias("all"), F.max("n").alias("most")).orderBy(F.desc("all")).first()
     assert pages["all"] == 8 and pages["most"] <= 4
+
+
+def test_scores_beyond_the_exact_range_of_floats(spark):
+    chance = np.random.default_rng(6)
+    x = chance.integers(-99, 99, (300, 4)) * chance.choice([1, 10**4, 10**7 + 1], (300, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = vector_search.top_matches(spark, vectors, vectors.where("vec_id < 20"), 3).collect()
+    want = []
+    for q, a in rows[:20]:
+        hits = sorted((-sum(u * v for u, v in zip(a, b)), i) for i, b in rows if i != q)[:3]
+        want += [(q, r, i, -s) for r, (s, i) in enumerate(hits, 1)]
+    assert sorted(map(tuple, got)) == want

@@ -18,8 +18,10 @@ from tripworks.llm.near_dedup import shingles
 #: Bins, and values that a stored bin can have.
 BINS, VALUES = 256, 256
 _chance = np.random.default_rng(30)
-#: For each bin, the place of every bin in its order.
-_ORDER = np.array([_chance.permutation(BINS) for _ in range(BINS)], dtype=np.uint16)
+#: For each bin, the place of every bin in its order: itself first, so that only
+#: empty bins borrow.
+_ORDER = np.array([1 + _chance.permutation(BINS) for _ in range(BINS)], dtype=np.uint16)
+np.fill_diagonal(_ORDER, 0)
 
 
 def text_fingerprint(text: str | None) -> str:

@@ -230,11 +230,12 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFr
     groups = near_duplicates(spark, documents).where("kept")
     one = groups.where("n_shingles > 0").groupBy("component_id", "doc_id").agg(F.min("text_hash").alias("text_hash"))
     kept = one.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    texts = documents.withColumn("text_hash", F.xxhash64("text"))
+    # Whole rows travel as one column, whatever their own columns are called.
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     worded = F.coalesce(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
     chosen = texts.where(worded).join(kept, same, "left_semi")
     single = chosen.groupBy("doc_id", "text_hash").count().where("count > 1").limit(1).count() == 0
     if not single:
         chosen = chosen.dropDuplicates(["doc_id", "text_hash"])
-    return chosen.union(texts.where(~worded)).drop("text_hash")
+    return chosen.union(texts.where(~worded)).select("row.*")

@@ -55,6 +55,13 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _account(text: str) -> int:
+    """Length of the longest account number that the groups of `text` begin with."""
+    while len(text) >= 15 and not mod97(text.replace(" ", "")):
+        text = text.rpartition(" ")[0]
+    return len(text) if len(text) >= 15 else 0
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     done, at = 0, text.find("@")
     while at >= 0:
@@ -82,15 +89,15 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         # Without separators removed, 19 digits span at most 37 characters.
         if 14 <= len(m[0]) <= 37 and 14 <= len(d := _digits(m[0])) <= 19 and luhn(d):
             yield "card", *m.span()
-    for m in PHONE.finditer(text):
-        if 10 <= len(_digits(m[0])) <= 15:
-            yield "phone", *m.span()
+    phones = [m.span() for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
+    yield from (("phone", *span) for span in phones)
     for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
-    for kind, rule in (("identity", IDENTITY), ("local_phone", LOCAL_PHONE)):
-        for m in rule.finditer(text):
-            yield kind, *m.span()
+        if length := _account(m[0]):
+            yield "iban", m.start(), m.start() + length
+    yield from (("identity", *m.span()) for m in IDENTITY.finditer(text))
+    for m in LOCAL_PHONE.finditer(text):
+        if not any(start < m.end() and m.start() < end for start, end in phones):
+            yield "local_phone", *m.span()
 
 
 def find_personal_data(text: str | None) -> list[tuple[str, int, int, float]]:

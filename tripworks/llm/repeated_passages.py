@@ -12,6 +12,7 @@ count as equal if the 64-bit hashes of their seeds and of all their words agree.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -169,7 +170,22 @@ def repeated_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def _removed(text: Column, spans: Column) -> Column:
+#: A word with the white space after it, in UTF-8.
+_SPACED = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
+
+def _as_written(text: bytes, gone: list[bool]) -> bytes:
+    """The text without the words that are gone and the space after them."""
+    out, at = [], 0
+    for word, cut in zip(_SPACED.finditer(text), gone):
+        if cut:
+            out.append(text[at:word.start()])
+            at = word.end()
+    return b"".join([*out, text[at:]])
+
+
+def _removed(text: Column, spans: Column, as_written: bool = False) -> Column:
+    """Word counts and the words kept, joined by single spaces or `as_written`."""
     @F.pandas_udf("struct<n_words long, n_removed long, kept string>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
@@ -181,40 +197,41 @@ def _removed(text: Column, spans: Column) -> Column:
                 covered[span["stop"] + WINDOW - 1] -= 1
             covered = np.cumsum(covered)[:-1] > 0
             kept = [w for w, gone in zip(words, covered.tolist()) if not gone] if covered.any() else words
-            rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+            left = _as_written((text or "").encode(), covered.tolist()) if as_written else b" ".join(kept)
+            rows.append((len(words), len(words) - len(kept), left.decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     return cut(text, spans)
 
 
-def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Documents with a `passages` column: `n_words`, `n_removed` and `kept`,
-    the words left over, joined by single spaces. Every place of a repeated
-    passage goes, the first one included; repeated rows count as repeats.
+def without_repeats(spark: SparkSession, documents: DataFrame, as_written: bool = False) -> DataFrame:
+    """Each document as `row`, and `passages`: `n_words`, `n_removed` and `kept`,
+    the words left over, joined by single spaces or `as_written`. Every place of a
+    repeated passage goes, the first one included; repeated rows count as repeats.
     Null and empty texts have no words."""
     spans = repeated_spans(spark, documents).select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "spans")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    joined = documents.join(spans, same, "left")
-    return joined.select(*(documents[c] for c in documents.columns if c != "passages"),
-                         _removed(F.col("text"), spans["spans"]).alias("passages"))
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("hash"))
+    return rows.join(spans, same, "left").select("row", _removed(F.col("row.text"), F.col("spans"), as_written).alias("passages"))
 
 
 def with_unique_text(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Documents with repeated passages cut out of `text`; the others stay as
-    they are and those with nothing left go. `n_chars` follows the new text."""
-    found = without_repeats(spark, documents).where(
+    """Documents with repeated passages cut out of `text`, which otherwise keeps
+    its lines and spaces; documents with nothing left go. `n_chars` follows the
+    new text."""
+    found = without_repeats(spark, documents, as_written=True).where(
         "passages.n_removed = 0 or passages.n_removed < passages.n_words")
     cut = F.col("passages.n_removed") > 0
-    changed = {"text": F.when(cut, F.col("passages.kept")).otherwise(F.col("text"))}
+    changed = {"text": F.when(cut, F.col("passages.kept")).otherwise(F.col("row.text"))}
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        changed["n_chars"] = F.when(cut, F.length("passages.kept").cast(kind)).otherwise(F.col("n_chars"))
-    return found.withColumns(changed).drop("passages")
+        changed["n_chars"] = F.when(cut, F.length("passages.kept").cast(kind)).otherwise(F.col("row.n_chars"))
+    return found.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words, removed words and a digest of the words kept for every document."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return without_repeats(spark, documents).select(
-        "doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))
+        "row.doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))

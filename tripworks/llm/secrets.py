@@ -9,6 +9,8 @@ within a kind.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -23,13 +25,28 @@ from tripworks.sources.tables import read_table
 @dataclass(frozen=True)
 class Rule:
     """Matches of `pattern` with fewer than `least` characters are dropped;
-    with `value` only what follows the first `:` or `=` is counted."""
+    with `value` only what follows the first `:` or `=` is counted. `rest` gives a
+    match of an opening line its true end."""
 
     kind: str
     pattern: str
     least: int = 1
     either_case: bool = False
     value: bool = False
+    rest: Callable[[bytes, int], int] | None = None
+
+
+_END_OF_KEY = re.compile(rb"-----END [A-Z ]*PRIVATE KEY-----")
+#: Header lines and runs of Base64 that follow the first line of a key.
+_KEY_BODY = re.compile(rb"(?:\s+[A-Za-z0-9-]+:[^\n]*(?=\n))*(?:\s+[A-Za-z0-9+/=]{16,})*(?:\s+[A-Za-z0-9+/]+={1,2})?")
+
+
+def _end_of_key(data: bytes, at: int) -> int:
+    """Where the private key whose first line ends at `at` ends: with its last
+    line or, if that is missing before the next key, with its last Base64."""
+    following = data.find(b"-----BEGIN ", at)
+    last = _END_OF_KEY.search(data, at, following if following >= 0 else len(data))
+    return (last or _KEY_BODY.match(data, at)).end()
 
 
 #: A rule's matches must reach their first possible end in order of their starts.
@@ -40,7 +57,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("platform", r"(gh[pousr]_|xox[abprs]-|glpat-|sk_live_)[A-Za-z0-9_-]+", least=24),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_.-]+", least=40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_end_of_key),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -82,13 +99,15 @@ class SecretFinder:
                             continue
                         start = i - size
                         ends[k] = start + _longest(each[2 * k + 1], memoryview(data)[start:])
+                        if rule.rest:
+                            ends[k] = rule.rest(data, ends[k])
                         match = data[start:ends[k]]
                         if (_value_length(match) if rule.value else len(match)) >= rule.least:
                             spans.append((start, k, ends[k]))
         spans.sort()
         if len(data) != len(text):
             points = [len(data[:s].decode()) for s, _, _ in spans]
-            spans = [(p, k, p + e - s) for p, (s, k, e) in zip(points, spans)]
+            spans = [(p, k, p + len(data[s:e].decode())) for p, (s, k, e) in zip(points, spans)]
         return [(self.rules[k].kind, s, e) for s, k, e in spans]
 
 

@@ -22,6 +22,8 @@ from tripworks.sources.tables import read_table
 
 #: Vectors taken as pivots, vectors on a page and queries searched together.
 PIVOTS, PAGE, BLOCK = 64, 1024, 512
+#: Floats hold integers up to here exactly.
+EXACT = 2**53
 #: Distances are floats; bounds are widened by this share before they rule out.
 SLACK = 1e-6
 
@@ -36,6 +38,14 @@ def quantized(vectors: DataFrame, *kept: str) -> DataFrame:
         "vec_id", *kept, F.transform("x", lambda v: F.floor(v * 256).cast("long")).alias("vector"))
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact products of integer vectors, as floats or, where those could round, as
+    Python's own integers."""
+    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
+    kind = float if largest < EXACT else object
+    return queries.astype(kind) @ vectors.astype(kind).T
+
+
 def _matrix(vectors) -> np.ndarray:
     return np.array([np.asarray(v, dtype=np.float64) for v in vectors])
 
@@ -95,14 +105,13 @@ def _search(batches: Iterator[pd.DataFrame], k: int, size: int, metric: _Metric)
             # Distances to the pivot rule out single vectors for all these queries.
             low, high = (away - bound)[open_].min(), (away + bound)[open_].max()
             a, b = np.searchsorted(distances, low, "left"), np.searchsorted(distances, high, "right")
-            queries = np.frombuffer(row.queries, np.int64).reshape(-1, size)[open_].astype(float)
-            vectors = np.frombuffer(row.vectors, np.int64).reshape(-1, size)[a:b].astype(float)
-            scores = queries @ vectors.T  # sums of integers below 2**53
-            near = metric.of_scores(queries, scores.T).T <= bound[open_, None]
+            queries = np.frombuffer(row.queries, np.int64).reshape(-1, size)[open_]
+            scores = inner_products(queries, np.frombuffer(row.vectors, np.int64).reshape(-1, size)[a:b])
+            near = metric.of_scores(queries.astype(float), scores.T.astype(float)).T <= bound[open_, None]
             for i, q in enumerate(own[open_]):
                 hits = np.flatnonzero(near[i] & (ids[a:b] != q))
                 best = hits[np.lexsort((ids[a:b][hits], -scores[i, hits]))[:k]]
-                out += [(q, ids[a + j], int(scores[i, j])) for j in best]
+                out += [(q, ids[a + j], max(-2**63, min(2**63 - 1, int(scores[i, j])))) for j in best]
         yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
 
@@ -148,7 +157,7 @@ def top_matches(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     with one id, one is asked."""
     queries = queries.dropDuplicates(["vec_id"])
     schema = "query_id long, rank int, vec_id long, score long"
-    norm = F.aggregate("vector", F.lit(0).cast("long"), lambda s, v: s + v * v)
+    norm = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))
     longest, size = vectors.agg(F.max(norm), F.max(F.size("vector"))).first()
     if longest is None:
         return spark.createDataFrame([], schema)
