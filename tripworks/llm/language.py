@@ -39,7 +39,7 @@ BUCKETS, MOST_LABELLED, SWITCH = 2**16, 40_000, 12.0
 #: Multipliers that mix the bytes of a word.
 _POWERS = np.cumprod(np.full(4 * LETTERS + 2, 0x9E3779B97F4A7C15, dtype=np.uint64))
 #: Words whose scores a task keeps before it starts anew, and words scored at once.
-MOST_WORDS, WORDS_AT_ONCE = 400_000, 20_000
+MOST_WORDS, WORDS_AT_ONCE = 150_000, 5_000
 #: A word says at most this much for one language over another.
 MOST_PER_WORD = 6.0
 #: Share of a language's letters below which it does not count as using a script.
@@ -144,6 +144,11 @@ class LanguageModel:
             path.append(step[path[-1]])
         return np.array(path[::-1])
 
+    def _words(self, text: str | None) -> list[str]:
+        """Words of a text with at least one letter; numerals alone are none."""
+        words = WORD.findall((text or "").lower()) if self.languages else []
+        return words if any(c.isalpha() for w in words for c in w) else []
+
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         """(start, end, language) of the stretches of one language."""
         found = list(WORD.finditer((text or "").lower())) if self.languages else []
@@ -156,7 +161,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language with most letters and its share of them."""
-        words = WORD.findall((text or "").lower()) if self.languages else []
+        words = self._words(text)
         if not words:
             return UNKNOWN, 0.0
         letters = np.bincount(self.label_words(words), [len(w) for w in words], len(self.languages))
@@ -164,7 +169,7 @@ class LanguageModel:
 
     def recognised(self, text: str | None) -> float:
         """Share of the letters in words that any of the languages recognises."""
-        words = WORD.findall((text or "").lower()) if self.languages else []
+        words = self._words(text)
         return float(np.average(self._rows(words)[:, -1], weights=[len(w) for w in words])) if words else 0.0
 
 
@@ -202,7 +207,7 @@ def learn(labelled: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 seen[lang].update(WORD.findall(text.lower()))
-                if len(seen[lang]) > 10 * WORDS_AT_ONCE:
+                if len(seen[lang]) > 20 * WORDS_AT_ONCE:
                     fold(lang)
         for lang in list(seen):
             fold(lang)
