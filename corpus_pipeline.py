@@ -20,7 +20,7 @@ from tripworks.sources.tables import read_table
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a recognised language."""
     # Here and in later stages, smaller batches of whole texts hold Python's memory down.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     return with_known_language(docs)
 
 
