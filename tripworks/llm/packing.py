@@ -98,8 +98,10 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY
     # Written once: ranks must come from the same rows as the counts.
     path = work_path(spark, "packing")
     dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(DEALT)).cast("int")
-    pieces.withColumn("dealt", dealt).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    columns = pieces.columns
+    pieces.withColumns({"dealt": dealt, "row": F.monotonically_increasing_id()}).write.parquet(path)
+    written = spark.read.parquet(path)
+    pieces = written.drop("ids")
     groups = pieces.groupBy("length", "dealt").agg(F.count("*").alias("rows"))
     # At most capacity x DEALT rows from here to the plan.
     before = Window.partitionBy("length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,10 +114,13 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY
     ranked = pieces.withColumn("rank", F.row_number().over(within)).join(groups, ["length", "dealt"]).withColumn(
         "rank", F.col("rank") - 1 + F.col("before"))
     step = F.col("rank") - F.col("from_rank")
-    return ranked.join(runs, "length").where(step.between(0, F.col("pieces") - 1)).select(
+    placed = ranked.join(runs, "length").where(step.between(0, F.col("pieces") - 1)).select(
         *(pieces[c] for c in pieces.columns if c != "dealt"),
         (F.col("from_sequence") + F.floor(step / F.col("each"))).alias("sequence_id"),
         (F.col("from_offset") + step % F.col("each") * pieces["length"]).alias("offset"))
+    if "ids" in columns:  # most of the data: they travel only once
+        placed = written.join(placed.select("row", "sequence_id", "offset"), "row")
+    return placed.select(*columns, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, documents: DataFrame, folder: str | None = None,
