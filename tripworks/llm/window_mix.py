@@ -17,6 +17,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripworks.llm.chunks import Remembered
-from tripworks.llm.components import stored
+from tripworks.llm.components import small_batches, stored
 from tripworks.llm.packing import cut_pieces
 from tripworks.operators.relational import checked_broadcast
 from tripworks.sources.tables import read_table
@@ -77,11 +78,17 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One for all tasks of a worker: making them anew would scatter its memory."""
+    return WordEncoder(path)
+
+
 def word_ids(text: Column, path: str, end_id: int = END_ID) -> Column:
     """Ids of each whole text and the end id, as little-endian 32-bit integers."""
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode, end = WordEncoder(path), end_id.to_bytes(4, "little")
+        encode, end = word_encoder(path), end_id.to_bytes(4, "little")
         for texts in batches:
             yield pd.Series([encode(t) + end for t in texts], dtype=object)
 
@@ -242,9 +249,10 @@ def fill_windows(spark: SparkSession, documents: DataFrame, folder: str | None =
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     encoded = documents.select("doc_id", word_ids(F.col("text"), path).alias("ids"))
     whole = encoded.withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long"))
-    pieces = stored(spark, cut_pieces(whole, capacity).select(
-        "doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32"), "ids",
-        F.monotonically_increasing_id().alias("row")), "tokens")
+    with small_batches(spark, 500):
+        pieces = stored(spark, cut_pieces(whole, capacity).select(
+            "doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32"), "ids",
+            F.monotonically_increasing_id().alias("row")), "tokens")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
     plan = plan_windows(counts, capacity)
     placed = stored(spark, _placed(_ranked(spark, pieces.drop("ids"), counts), plan, capacity), "places")
