@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripworks.llm.chunks import Remembered
 from tripworks.llm.components import components, stored
 from tripworks.sources.tables import read_table
 
@@ -40,7 +39,6 @@ _chance = np.random.default_rng(20)
 _FACTORS = (_chance.integers(0, 2**32, REGISTERS, dtype=np.uint64) | 1).astype(np.uint32)
 _SHIFTS = _chance.integers(0, 2**32, REGISTERS, dtype=np.uint64).astype(np.uint32)
 _PLACES = _chance.integers(0, 2**64, WORDS, dtype=np.uint64) | np.uint64(1)
-_word_hashes = Remembered(xxh3_64_intdigest, limit=300_000)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -49,7 +47,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    hashes = np.array([_word_hashes[w] for w in words], dtype=np.uint64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     size = min(WORDS, len(words))
     total = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for i in range(size):

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripworks.llm.chunks import Remembered
 from tripworks.llm.components import stored
 from tripworks.sources.tables import read_table
 
@@ -33,7 +32,6 @@ HASH_BYTES = 8
 #: rows are dealt to `DEALT` tasks. This steers the work, not the result.
 HOT_SHARE, SAMPLED, DEALT = 1 / 5000, 50, 32
 
-_word_hashes = Remembered(xxh3_64_intdigest, limit=500_000)
 _FACTORS = [np.uint64(f | 1) for f in np.random.default_rng(40).integers(0, 2**64, 9, dtype=np.uint64)]
 ROW = "doc_id long, text_hash long, seed long, part int, start int, windows binary"
 SPAN = "doc_id long, text_hash long, start int, stop int, seed long, window long"
@@ -46,7 +44,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def _hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all seeds and of all windows, from those of 1, 2, 4 ... words."""
-    runs = {1: np.array([_word_hashes[w] for w in words], dtype=np.uint64)}
+    runs = {1: np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))}
     for i, size in enumerate((1, 2, 4, 8, 16)):
         runs[2 * size] = runs[size][:-size] * _FACTORS[i] + runs[size][size:]
 
