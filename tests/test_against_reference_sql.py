@@ -78,6 +78,10 @@ CASES = {
     "zone_range_partitions": (lake.zone_range_partitions, R.ZONE_RANGE_PARTITIONS),
     "clicks_without_purchase": (streams.clicks_without_purchase, R.CLICKS_WITHOUT_PURCHASE),
     "ride_delivery_lag": (streams.ride_delivery_lag, R.RIDE_DELIVERY_LAG),
+    "fare_audit": (warehouse.fare_audit, R.FARE_AUDIT),
+    "shareable_trips": (warehouse.shareable_trips, R.SHAREABLE_TRIPS),
+    "peak_trips_under_way": (warehouse.peak_trips_under_way, R.PEAK_TRIPS_UNDER_WAY),
+    "ride_demand_watch": (streams.ride_demand_watch, R.RIDE_DEMAND_WATCH),
     "revenue_restatement": (lake.revenue_restatement, R.REVENUE_RESTATEMENT),
 }
 

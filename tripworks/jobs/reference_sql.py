@@ -601,3 +601,45 @@ RIDE_DELIVERY_LAG = f"""WITH lags AS (SELECT vendorId, "timestamp" AS sent,
 SELECT date_trunc('hour', sent) AS window_start, vendorId, count(*) AS rides, min(lag) AS min_lag_seconds,
   avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds, count(*) FILTER (lag < 0) AS negative_lags
 FROM lags GROUP BY 1, 2"""
+
+FARE_AUDIT = f"""WITH paid AS (SELECT *, count(*) OVER (PARTITION BY pickup_locationid, dropoff_locationid) AS route_trips,
+    row_number() OVER (PARTITION BY pickup_locationid, dropoff_locationid ORDER BY fare_amount) AS place
+  FROM {FACT_TRIPS_SQL} WHERE fare_amount > 0),
+usual AS (SELECT pickup_locationid, dropoff_locationid, fare_amount AS usual_fare FROM paid WHERE place = (route_trips + 1) // 2)
+SELECT tripid, service_type, pickup_locationid, dropoff_locationid, pickup_datetime, fare_amount, usual_fare, route_trips
+FROM paid JOIN usual USING (pickup_locationid, dropoff_locationid)
+WHERE route_trips >= 20 AND fare_amount > usual_fare + usual_fare + usual_fare"""
+
+SHAREABLE_TRIPS = f"""WITH trips AS (SELECT pickup_locationid, dropoff_locationid, pickup_datetime,
+    CASE WHEN pickup_datetime <= lag(pickup_datetime) OVER (PARTITION BY pickup_locationid, dropoff_locationid
+      ORDER BY pickup_datetime) + INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS apart FROM {FACT_TRIPS_SQL}),
+runs AS (SELECT pickup_locationid, dropoff_locationid, sum(apart) OVER (PARTITION BY pickup_locationid, dropoff_locationid
+    ORDER BY pickup_datetime) AS run FROM trips),
+sizes AS (SELECT pickup_locationid, dropoff_locationid, run, count(*) AS n FROM runs GROUP BY 1, 2, 3)
+SELECT pickup_locationid, dropoff_locationid, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_pairs
+FROM sizes GROUP BY 1, 2"""
+
+PEAK_TRIPS_UNDER_WAY = """WITH trips AS (
+  SELECT 'yellow' AS feed, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM yellow_trips
+  UNION ALL SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime FROM green_trips
+  UNION ALL SELECT 'fhv', pickup_datetime, dropoff_datetime FROM fhv_trips
+  UNION ALL SELECT 'fhvhv', pickup_datetime, dropoff_datetime FROM hvfhv_trips),
+days AS (SELECT DISTINCT feed, date_trunc('day', p) AS day FROM trips),
+changes AS (SELECT feed, p AS moment, 1 AS n FROM trips WHERE d > p UNION ALL SELECT feed, d, -1 FROM trips WHERE d > p
+  UNION ALL SELECT feed, day, 0 FROM days),
+moments AS (SELECT feed, moment, sum(n) AS n FROM changes GROUP BY 1, 2),
+levels AS (SELECT feed, moment, date_trunc('day', moment) AS day, sum(n) OVER (PARTITION BY feed ORDER BY moment) AS level FROM moments)
+SELECT feed, CAST(day AS DATE) AS pickup_date, CAST(level AS BIGINT) AS peak_trips, moment AS peak_at
+FROM levels JOIN days USING (feed, day)
+QUALIFY row_number() OVER (PARTITION BY feed, day ORDER BY level DESC, moment) = 1"""
+
+RIDE_DEMAND_WATCH = f"""WITH counts AS (SELECT vendorId, date_trunc('hour', "timestamp") AS hour, count(*) AS rides
+  FROM {VALID_RIDES_SQL} GROUP BY 1, 2),
+hours AS (SELECT vendorId, unnest(generate_series(min(hour), (SELECT max(hour) FROM counts), INTERVAL 1 HOUR)) AS hour
+  FROM counts GROUP BY vendorId),
+filled AS (SELECT vendorId, hour, coalesce(rides, 0) AS rides FROM hours LEFT JOIN counts USING (vendorId, hour)),
+usual AS (SELECT h.vendorId, h.hour, h.rides, CASE WHEN count(p.rides) = 7 THEN avg(p.rides) END AS usual_rides
+  FROM filled h LEFT JOIN filled p ON p.vendorId = h.vendorId AND p.hour < h.hour AND p.hour >= h.hour - INTERVAL 168 HOUR
+    AND hour(p.hour) = hour(h.hour) GROUP BY 1, 2, 3)
+SELECT vendorId, hour AS window_start, rides, usual_rides, CASE WHEN usual_rides IS NULL THEN NULL
+  WHEN rides < usual_rides / 2 THEN 'low' WHEN rides > usual_rides * 2 THEN 'high' ELSE 'normal' END AS status FROM usual"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.operators.relational import checked_broadcast, sql_over_view
+from tripworks.plans import demand
 from tripworks.session import use_utc, work_path
 from tripworks.sources.tables import read_table
 from tripworks.streaming import answers, resends, rides, runner, topics
@@ -121,6 +122,13 @@ def vendor_sliding_counts(spark: SparkSession, root: str, size: str = "10 minute
     return _windowed(spark, "vendor_sliding_counts", counts)
 
 
+def ride_demand_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rides per vendor, silent hours included, and whether they are far
+    below or above the vendor's usual level."""
+    counts = rides.window_counts(_valid(spark, root), "timestamp", "1 hour")
+    return demand.watched_hours(_windowed(spark, "ride_demand_watch", counts))
+
+
 def ride_event_time_counts(spark: SparkSession, root: str) -> DataFrame:
     """One-minute counts in the pickup time carried by newer messages."""
     counts = rides.window_counts(rides.event_time_rides(_topic(spark, root)),

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tripworks.functions.columns import file_month, instant, register_sql_functions
 from tripworks.operators.layout import incremental_append, materialize, parquet_settings
 from tripworks.operators.relational import sql_over_view
-from tripworks.plans import core, fares, harmonize, releases, staging
+from tripworks.plans import core, demand, fares, harmonize, releases, staging
 from tripworks.plans.quality import DataTestFailure
+from tripworks.schemas import FEED_TABLES, FEED_TIMES
 from tripworks.session import work_path
 from tripworks.sources.tables import read_table
 
@@ -225,3 +226,27 @@ def for_hire_fare_estimates(spark: SparkSession, root: str) -> DataFrame:
         "hvfhs_license_num", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
     return materialize(spark, fares.estimate_fares(trips, model, "pickup_datetime", "dropoff_datetime"),
                        "for_hire_fare_estimates", "table", work_path(spark, "for_hire_fare_estimates"))
+
+
+def fare_audit(spark: SparkSession, root: str, factor: float = 3, min_trips: int = 20) -> DataFrame:
+    """Metered trips that cost more than ``factor`` times the usual fare of their
+    route, on routes with at least ``min_trips`` trips."""
+    facts = fact_trips(spark, root)
+    usual = materialize(spark, demand.usual_fares(facts), "usual_fares", "table", work_path(spark, "fare_audit"))
+    return demand.fares_above_usual(facts, usual, factor, min_trips)
+
+
+def shareable_trips(spark: SparkSession, root: str, wait_seconds: int = 300) -> DataFrame:
+    """Per route, how many pairs of metered trips could have shared a car."""
+    return demand.shared_pairs(_fact_plan(spark, root), wait_seconds)
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and date, the most trips under way at one moment, and when."""
+    trips = None
+    for feed, table in FEED_TABLES.items():
+        pickup, dropoff = FEED_TIMES[feed]
+        part = read_table(spark, root, table).select(
+            F.lit(feed).alias("feed"), F.col(pickup).alias("pickup"), F.col(dropoff).alias("dropoff"))
+        trips = part if trips is None else trips.unionByName(part)
+    return demand.peaks_under_way(trips)
