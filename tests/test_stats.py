@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tripworks.operators import stats
 from tripworks.operators.stats import kth_smallest, lower_median, lower_medians
 
 
@@ -33,3 +34,15 @@ def test_empty_and_all_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "a double")
     assert lower_median(df, "a") is None
     assert lower_medians(df, ["a"]) == {"a": None}
+
+
+def test_infinite_and_extreme_values_are_only_counted(spark, monkeypatch):
+    monkeypatch.setattr(stats, "_walk_distinct", None)  # would bring distinct values to the driver
+    rng = random.Random(3)
+    finite = [rng.uniform(-1.7e308, 1.7e308) for _ in range(500)] + [rng.uniform(0, 9) for _ in range(500)]
+    rows = [(x, x, float("inf")) for x in finite]
+    rows += [(float("inf"), float("-inf"), 1.0)] * 300 + [(float("-inf"), 2.0, float("inf"))] * 100
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    want = {name: _lower_median(column) for name, column in zip("abc", zip(*rows))}
+    assert lower_medians(df, ["a", "b", "c"], buckets=8, small=10) == want
+    assert kth_smallest(df, "a", 1) == float("-inf") and kth_smallest(df, "a", len(rows)) == float("inf")

@@ -6,12 +6,13 @@ current value range (one grouped aggregate of at most ``buckets`` rows),
 keeps the bucket that holds the wanted rank, and narrows the range to it.
 A few passes reach a bucket holding one distinct value or few enough rows to
 order directly. Only bucket counts and that last small set reach the driver.
+Infinite values are only counted, so they never widen the range.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,108 +21,86 @@ BUCKETS = 4096
 SMALL = 20_000
 
 
-def kth_smallest(values: DataFrame, col: str, k: int, buckets: int = BUCKETS,
-                 small: int = SMALL):
-    """The k-th smallest (1-based) non-NULL value of ``col``."""
-    x = F.col(col).cast("double")
-    frame = values.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    lo, hi, n = frame.agg(F.min("x"), F.max("x"), F.count(F.lit(1))).first()
-    if n == 0 or k < 1 or k > n:
-        return None
-    rank = k
-    while True:
-        if lo == hi:
-            return lo
-        part = frame.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
-        count = part.count()
-        if count <= small:
-            rows = part.orderBy("x").limit(rank).collect()
-            return rows[rank - 1][0]
-        width = (hi - lo) / buckets
-        if not math.isfinite(width) or width == 0:
-            return _walk_distinct(part, rank)
-        b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-        counts = sorted(part.groupBy(b.alias("b")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .collect(), key=lambda r: r["b"])
-        seen = 0
-        for r in counts:
-            if seen + r["n"] >= rank:
-                rank -= seen
-                lo, hi = r["lo"], r["hi"]
-                break
-            seen += r["n"]
-
-
-def _walk_distinct(part: DataFrame, rank: int):
-    """The rank-th value of a range too narrow to bucket: it holds only a
-    few distinct doubles, so count rows per distinct value and walk them."""
-    seen = 0
-    for r in part.groupBy("x").agg(F.count(F.lit(1)).alias("n")).orderBy("x").collect():
-        seen += r["n"]
-        if seen >= rank:
-            return r["x"]
-    return None
-
-
-def lower_median(values: DataFrame, col: str):
-    """Smallest value with at least half of the non-NULL values at or below it."""
-    n = values.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
-    if n == 0:
-        return None
-    return kth_smallest(values, col, (n + 1) // 2)
-
-
-def lower_medians(values: DataFrame, cols: Sequence[str], buckets: int = BUCKETS,
-                  small: int = SMALL) -> dict[str, float | None]:
-    """:func:`lower_median` of several columns at once: every pass counts
-    all still-open columns' buckets in one grouped aggregate over one scan."""
+def _at_ranks(values: DataFrame, cols: Sequence[str], rank_of: Callable[[int], int],
+              buckets: int, small: int) -> dict[str, float | None]:
+    """Each column's value at rank ``rank_of(n)`` (from 1) of its n values; every
+    pass counts all still-open columns' buckets in one grouped aggregate."""
     long = values.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in cols]))
         .alias("v")).select("v.c", "v.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
-    stats = {r["c"]: r for r in long.groupBy("c").agg(
-        F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).collect()}
-    out: dict[str, float | None] = {c: None for c in cols}
-    # column -> [lo, hi, rank within [lo, hi]]
-    open_ = {c: [r["lo"], r["hi"], (r["n"] + 1) // 2] for c, r in stats.items() if r["n"]}
+    x = F.col("x")
+    finite = F.abs(x) < math.inf
+    out: dict[str, float | None] = dict.fromkeys(cols)
+    open_ = {}  # column -> [lo, hi, rank within [lo, hi]]
+    for r in long.groupBy("c").agg(
+            F.min(F.when(finite, x)).alias("lo"), F.max(F.when(finite, x)).alias("hi"),
+            F.count_if(finite).alias("inside"), F.count_if(x == -math.inf).alias("below"),
+            F.count(F.lit(1)).alias("n")).collect():
+        rank = rank_of(r["n"])
+        if not 1 <= rank <= r["n"]:
+            continue
+        if r["below"] < rank <= r["below"] + r["inside"]:
+            open_[r["c"]] = [r["lo"], r["hi"], rank - r["below"]]
+        else:
+            out[r["c"]] = -math.inf if rank <= r["below"] else math.inf
     while open_:
         for c in [c for c, (lo, hi, _) in open_.items() if lo == hi]:
             out[c] = open_.pop(c)[0]
+        # Halves, as the distance between two finite values can overflow.
+        width = {c: (hi / 2 - lo / 2) / buckets for c, (lo, hi, _) in open_.items()}
+        for c in [c for c, w in width.items() if w == 0]:
+            lo, hi, rank = open_.pop(c)
+            out[c] = _walk_distinct(long.where((F.col("c") == c) & x.between(lo, hi)), rank)
         if not open_:
             break
-        cond = F.lit(False)
+        inside, bucket = F.lit(False), F.lit(None).cast("bigint")
         for c, (lo, hi, _) in open_.items():
-            cond = cond | ((F.col("c") == c) & (F.col("x") >= lo) & (F.col("x") <= hi))
-        part = long.where(cond)
-        width = {c: (hi - lo) / buckets for c, (lo, hi, _) in open_.items()}
-        for c in [c for c, w in width.items() if not math.isfinite(w) or w == 0]:
-            out[c] = _walk_distinct(part.where(F.col("c") == c), open_.pop(c)[2])
-            del width[c]
-        if not open_:
-            break
-        bucket = None
-        for c, (lo, _, _) in open_.items():
-            b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width[c])), F.lit(buckets - 1))
-            bucket = F.when(F.col("c") == c, b) if bucket is None else bucket.when(
-                F.col("c") == c, b)
-        counts = part.groupBy("c", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
-        per_col: dict[str, list] = {}
-        for r in counts:
-            per_col.setdefault(r["c"], []).append(r)
-        for c, rows in per_col.items():
+            inside = inside | ((F.col("c") == c) & x.between(lo, hi))
+            place = F.floor((x / 2 - F.lit(lo / 2)) / F.lit(width[c]))
+            bucket = F.when(F.col("c") == c, F.least(place, F.lit(buckets - 1))).otherwise(bucket)
+        counts: dict[str, list] = {}
+        for r in long.where(inside).groupBy("c", bucket.alias("b")).agg(
+                F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect():
+            counts.setdefault(r["c"], []).append(r)
+        for c, rows in counts.items():
             lo, hi, rank = open_[c]
-            total = sum(r["n"] for r in rows)
-            if total <= small:
-                picked = (part.where(F.col("c") == c).select("x").orderBy("x")
-                          .limit(rank).collect())
-                out[c] = picked[rank - 1][0]
+            if sum(r["n"] for r in rows) <= small:
+                kept = long.where((F.col("c") == c) & x.between(lo, hi)).orderBy("x").limit(rank).collect()
+                out[c] = kept[rank - 1]["x"]
                 del open_[c]
                 continue
-            seen = 0
             for r in sorted(rows, key=lambda r: r["b"]):
-                if seen + r["n"] >= rank:
-                    open_[c] = [r["lo"], r["hi"], rank - seen]
+                if r["n"] >= rank:
+                    open_[c] = [r["lo"], r["hi"], rank]
                     break
-                seen += r["n"]
+                rank -= r["n"]
     return out
+
+
+def kth_smallest(values: DataFrame, col: str, k: int, buckets: int = BUCKETS,
+                 small: int = SMALL) -> float | None:
+    """The k-th smallest (1-based) non-NULL value of ``col``."""
+    return _at_ranks(values, [col], lambda n: k, buckets, small)[col]
+
+
+def _walk_distinct(part: DataFrame, rank: int):
+    """The rank-th value of a range too narrow to bucket: it holds at most
+    a few thousand distinct doubles, so count rows per distinct value and walk them."""
+    seen = 0
+    for r in part.groupBy("x").agg(F.count(F.lit(1)).alias("n")).orderBy("x").collect():
+        seen += r["n"]
+        if seen >= rank:
+            return r["x"]
+    return None
+
+
+def lower_medians(values: DataFrame, cols: Sequence[str], buckets: int = BUCKETS,
+                  small: int = SMALL) -> dict[str, float | None]:
+    """Per column, the smallest value with at least half of the non-NULL values
+    at or below it."""
+    return _at_ranks(values, cols, lambda n: (n + 1) // 2, buckets, small)
+
+
+def lower_median(values: DataFrame, col: str) -> float | None:
+    """:func:`lower_medians` of one column."""
+    return lower_medians(values, [col])[col]
