@@ -111,6 +111,11 @@ def test_duplicate_keys_tell_copies_from_collisions(spark):
     assert got == {T0: (2, 1), T0 + dt.timedelta(seconds=1): (2, 2)}
 
 
+def test_rows_with_nulls_in_other_places_are_distinct(spark):
+    df = spark.createDataFrame([(1, 5, None), (1, None, 5), (1, None, 5)], "k int, a int, b int")
+    assert [tuple(r) for r in duplicate_keys(df, ["k"]).collect()] == [(1, 3, 2)]
+
+
 def test_materialize_in_a_schema_with_a_format(spark, tmp_path):
     from tripworks.operators.layout import materialize
 

@@ -130,13 +130,15 @@ def duplicate_keys(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``distinct_rows``, the distinct full rows among them (NULLs equal).
 
     Two grouped aggregates with map-side combining: first per distinct row,
-    then per key.
+    then per key. Rows travel as their key and a 128-bit digest, not in full.
     """
-    cols = raw.columns
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    per_row = raw.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    # The hash skips NULLs, so where they are is hashed too.
+    row = [*(F.col(c).isNull() for c in raw.columns), *(F.col(c) for c in raw.columns)]
+    per_row = raw.where(present).groupBy(
+        *keys, F.xxhash64(*row).alias("__a"), F.xxhash64(F.lit(1), *row).alias("__b")).agg(F.count(F.lit(1)).alias("__n"))
     return (per_row.groupBy(*keys)
             .agg(F.sum("__n").cast("bigint").alias("rows"),
                  F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
