@@ -63,6 +63,33 @@ def test_backfill_rerun_and_month_replacement(spark):
         ("2019-06", "B1"), ("2019-06", "B1"), ("2019-07", "B9")]
 
 
+def test_backfill_reads_each_landing_file_once(spark):
+    rows = "B00001,2019-06-02 10:00:00,,1,2,\n" * 50_000
+    folder = landing({f"fhv_tripdata_2019-0{m}.csv": f"{HEADER}\n{rows}" for m in (6, 7)})
+    size = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+
+    def bytes_read() -> int:
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    table = ingest.monthly_backfill(spark, folder, "fhv", tempfile.mkdtemp(prefix="lake-"))
+    assert size <= bytes_read() - before < 1.5 * size
+    assert table.count() == 100_000
+
+
+def test_backfill_of_odd_rows_and_of_files_without_rows(spark):
+    june = "fhv_tripdata_2019-06.csv"
+    folder = landing({june: f"{HEADER}\n,,,,,\nB1,2019-06-02 10:00:00,,,,\n,,,,,\n",
+                      "fhv_tripdata_2019-07.csv": f"{HEADER}\n"})
+    lake = tempfile.mkdtemp(prefix="lake-")
+    loaded = ingest.monthly_backfill(spark, folder, "fhv", lake)
+    assert sorted((r["dispatching_base_num"] or "", r["load_month"]) for r in loaded.collect()) == [
+        ("", "2019-06"), ("", "2019-06"), ("B1", "2019-06")]
+    with open(os.path.join(folder, june), "w", encoding="utf-8") as fh:
+        fh.write(f"{HEADER}\n")
+    assert ingest.monthly_backfill(spark, folder, "fhv", lake).count() == 0
+
+
 def test_seed_keeps_na_texts_and_spaces(spark):
     folder = landing({"zones.csv": 'LocationID,Borough,Zone,service_zone\n'
                                    '1,EWR,Newark Airport,EWR\n'

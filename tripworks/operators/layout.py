Monthly backfill: read each landing file once and write it without a shuffle

Symptom: monthly_feed_ingest read every landing file three times a load: to list the months present, to sample range bounds, and to write.
Evidence: for 2.2 million trips loaded twice, 17.6 million rows read, 405 MB shuffled and 1930 s of JVM CPU per GB of input; the two sampling scans and the two scans into the shuffle were its slowest stages.
Fix: a file holds one month, so each task writes the rows it reads straight to their month's folder; the months that had rows are collected during that write, and a task keeps its few folders open instead of sorting its rows first.
Effect: at 1 GB of input CPU 1402 -> 778 s, shuffle 4.06 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 5.37 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7067 -> 4358 s, shuffle 24.36 -> 8.17 GB, spill 6.36 -> 6.59 GB, read 83.67 -> 32.23 GB, longest task 132 -> 105 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1370 -> 889 s, shuffle 4.04 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 5.35 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -9,7 +9,8 @@ points them there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +32,27 @@ def parquet_settings(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+# Partition folders that a task keeps open at once where it need not sort its rows.
+OPEN_FOLDERS = 32
+
+
+@contextmanager
+def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
+    """For partitioned writes whose tasks see few partition values each: they
+    write rows as they come, where Spark would hold and sort a task's rows by
+    folder first. It still sorts what goes beyond ``OPEN_FOLDERS`` folders."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import file_month
-from tripworks.operators.layout import parquet_settings
-from tripworks.schemas import FEED_TIMES, FEEDS
+from tripworks.operators.layout import parquet_settings, unsorted_partition_writes
+from tripworks.schemas import FEEDS
 from tripworks.sources.csv_feeds import csv_scan_typed, list_files
 
 _NAME = re.compile(r"(?:^|/)(yellow|green|fhv|fhvhv)_tripdata_(\d{4}-\d{2})\.[^/]+$")
@@ -56,15 +56,15 @@ def monthly_backfill(spark: SparkSession, landing: str, feed: str, lake: str,
     rows = csv_scan_typed(spark, chosen, FEEDS[feed]).withColumn(
         "load_month", file_month(F.col("_metadata.file_name")))
     parquet_settings(spark)
-    # Range bounds on (month, pickup) split a big month over several tasks,
-    # each writing one file of the month's folder.
-    present = {r["load_month"] for r in rows.select("load_month").distinct().collect()}
-    pickup = FEED_TIMES[feed][0]
-    (rows.repartitionByRange("load_month", pickup)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_month").parquet(lake))
+    # A file holds one month, so each task writes the rows it reads straight to
+    # their month's folder; a big file is read, and written, by several tasks.
+    written = Observation()
+    with unsorted_partition_writes(spark):
+        (rows.observe(written, F.collect_set("load_month").alias("months"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_month").parquet(lake))
     # A file without rows replaces its month with nothing.
-    for month in sorted({month_of(f) for f in chosen} - present):
+    for month in sorted({month_of(f) for f in chosen} - set(written.get["months"])):
         (rows.where("false").drop("load_month").write.mode("overwrite")
          .parquet(f"{lake.rstrip('/')}/load_month={month}"))
     return spark.read.parquet(lake)
