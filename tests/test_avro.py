@@ -111,3 +111,15 @@ def test_expression_decoder_matches_python_decoder(spark):
             assert row is not None, raw
             for g, w in zip(row, want):
                 assert g == w or (g != g and w != w), (raw, row, want)
+
+
+def test_decoder_reads_each_field_once_and_compiles(spark):
+    value = reference_value(*ROWS[0])
+    df = spark.createDataFrame([(bytearray(value),), (bytearray(),), (None,)], "value binary")
+    decoded = rides.decode_avro(df)
+    execution = decoded._jdf.queryExecution()
+    assert execution.executedPlan().toString().count("conv(") == len(rides.AVRO_VALUE)
+    # The JVM runs methods over 8000 bytes without compiling them.
+    code = execution.debug().codegenToSeq()
+    assert code.size() == 1 and code.apply(0)._3().maxMethodCodeSize() < 8000
+    assert [r["ride"] and r["ride"]["vendorId"] for r in decoded.collect()] == [1, None, None]

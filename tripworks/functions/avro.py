Avro decoding: read each field's bytes once, in code that the JVM compiles

Symptom: ride_avro_decode spent most of its time decoding values; every byte was parsed from hex text again for each rule that looked at it.
Evidence: for 2.1 million messages the decoding stage took 45 s of JVM CPU, because its generated code was too long to compile; the whole query took 1531 s of JVM CPU per GB of input.
Fix: a field's bytes become one number, read once, and shifts and masks take the value from it; the cache keeps the decoded rides without the messages' key and value.
Effect: at 1 GB of input CPU 1376 -> 688 s, shuffle 0.52 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.21 GB, longest task 71 -> 33 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6032 -> 2800 s, shuffle 3.10 -> 3.07 GB, spill 0.67 -> 0.64 GB, read 28.95 -> 24.22 GB, longest task 313 -> 49 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1323 -> 683 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.21 GB, longest task 70 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,9 +7,9 @@ computed exactly from the value (sign, exponent by ``log2`` with a
 correction step, mantissa by exact scaling; zeros, subnormals, infinities
 and NaN included).
 
-Decoding works on the value's hex text: each field's bytes are read at the
-position the previous field ended, in one projection per field, so a value
-that is cut short, too long or out of range decodes to NULL.
+Decoding reads each field's bytes once, as one number, at the position the
+previous field ended; a value that is cut short, too long or out of range
+decodes to NULL.
 
 :func:`decode_record` and :func:`float32_bits` state the same rules in
 plain Python and NumPy, for checking the expressions.
@@ -130,37 +130,43 @@ def decode_record(buf: bytes | None, kinds: Sequence[str]) -> tuple | None:
         return None
 
 
-def _byte(hexed: Column, size: Column, pos: Column) -> Column:
-    """The byte at 0-based ``pos`` of a value given as hex text; NULL past
-    its end."""
-    return F.when(pos < size, F.conv(hexed.substr(pos * 2 + 1, F.lit(2)), 16, 10).cast("bigint"))
-
-
-def _varint_columns(hexed: Column, size: Column, start: Column) -> tuple[Column, Column]:
-    """(zigzag-decoded int, end position) of a varint at ``start``; NULL when
-    it runs past the end or does not fit 32 bits."""
-    bs = [_byte(hexed, size, start + k) for k in range(5)]
-    length = None
-    for k, b in enumerate(bs):
-        last_ok = b < (16 if k == 4 else 128)
-        step = F.when(b.isNull(), F.lit(None)).when(last_ok, F.lit(k + 1))
-        length = step if length is None else length.when(b.isNull(), F.lit(None)).when(
-            last_ok, F.lit(k + 1))
-    total = None
-    for k, b in enumerate(bs):
-        part = F.when(length > k, F.shiftleft(b.bitwiseAND(0x7F), 7 * k)).otherwise(F.lit(0))
-        total = part if total is None else total + part
-    value = F.shiftright(total, 1).bitwiseXOR(-total.bitwiseAND(1))
-    return F.when(length.isNotNull(), value.cast("int")), start + length
-
-
-def _float_columns(hexed: Column, size: Column, start: Column) -> tuple[Column, Column]:
-    """(float, end position) of four little-endian IEEE-754 bytes at
-    ``start``; NULL when they run past the end."""
-    bs = [_byte(hexed, size, start + k) for k in range(4)]
-    bits = bs[0]
-    for k in range(1, 4):
-        bits = bits.bitwiseOR(F.shiftleft(bs[k], 8 * k))
+def _number(value: Column, start: Column, size: int) -> Column:
+    """The ``size`` bytes from 0-based ``start`` on as one number, first byte
+    highest; bytes past the value's end, or of no value, count as 0."""
+    digits = F.rpad(F.hex(value.substr(start + 1, F.lit(size))), 2 * size, "0")
+    return F.coalesce(F.conv(digits, 16, 10).cast("bigint"), F.lit(0))
+
+
+def _gathered(number: Column, size: int, bits: int) -> Column:
+    """The low ``bits`` bits of each byte put together, first byte lowest."""
+    out = F.lit(0).cast("bigint")
+    for k in range(size):
+        at = 8 * (size - 1 - k)
+        byte, left = number.bitwiseAND(((1 << bits) - 1) << at), bits * k - at
+        out = out.bitwiseOR(F.shiftleft(byte, left) if left >= 0 else F.shiftright(byte, -left))
+    return out
+
+
+def _varint_length(number: Column) -> Column:
+    """Bytes that a varint takes, from its first five; NULL when it does not fit
+    32 bits."""
+    length = F
+    for k, more in enumerate((0x80, 0x80, 0x80, 0x80, 0xF0)):
+        length = length.when(number.bitwiseAND(more << 8 * (4 - k)) == 0, F.lit(k + 1))
+    return length
+
+
+def _varint_bits(number: Column, length: Column) -> Column:
+    """The zigzag-coded int in a varint's ``length`` bytes."""
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), 7 * length) - 1
+    return _gathered(number, 5, 7).bitwiseAND(mask)
+
+
+def _zigzag_int(total: Column) -> Column:
+    return F.shiftright(total, 1).bitwiseXOR(-total.bitwiseAND(1)).cast("int")
+
+
+def _float_value(bits: Column) -> Column:
     negative = F.shiftright(bits, 31) == 1
     exponent = F.shiftright(bits, 23).bitwiseAND(0xFF)
     mantissa = bits.bitwiseAND(0x7FFFFF).cast("double")
@@ -169,29 +175,32 @@ def _float_columns(hexed: Column, size: Column, start: Column) -> tuple[Column,
                  .when(exponent == 0, mantissa * F.lit(2.0 ** -149))
                  .otherwise((1 + mantissa / F.lit(2.0 ** 23)) *
                             F.pow(F.lit(2.0), exponent.cast("double") - 127)))
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.when(bs[3].isNotNull(), value.cast("float")), start + 4
+    return F.when(negative, -magnitude).otherwise(magnitude).cast("float")
 
 
 def decode_records(df: DataFrame, col: str, schema: T.StructType, out: str) -> DataFrame:
     """Adds ``out``: the record of ``int`` and ``float`` fields decoded from
     the Avro binary in ``col``, or NULL when the bytes are not exactly one
     such record."""
-    hexed, size = F.col("__avro_hex"), F.col("__avro_size")
-    df = df.withColumn("__avro_hex", F.hex(F.col(col))).withColumn(
-        "__avro_size", F.length(F.col(col)))
-    end = F.lit(0)
-    names = []
+    end, record, helpers = F.lit(0), [], []
+
+    def keep(name: str, value: Column) -> Column:
+        # As a column of its own, a value used several times is computed once.
+        nonlocal df
+        df = df.withColumn(name, value)
+        helpers.append(name)
+        return F.col(name)
+
     for i, field in enumerate(schema.fields):
-        reader = _varint_columns if isinstance(field.dataType, T.IntegerType) else _float_columns
-        value, next_end = reader(hexed, size, end)
-        df = df.withColumn(f"__avro_{i}", value).withColumn(f"__avro_end{i}", next_end)
-        end = F.col(f"__avro_end{i}")
-        names.append(f"__avro_{i}")
-    complete = (end == size)
-    for n in names:
-        complete = complete & F.col(n).isNotNull()
-    record = F.struct(*[F.col(n).alias(f.name) for n, f in zip(names, schema.fields)])
-    helpers = ["__avro_hex", "__avro_size", *names,
-               *[f"__avro_end{i}" for i in range(len(schema.fields))]]
-    return df.withColumn(out, F.when(F.col(col).isNotNull() & complete, record)).drop(*helpers)
+        start = end
+        if isinstance(field.dataType, T.IntegerType):
+            number = keep(f"__avro_number{i}", _number(F.col(col), start, 5))
+            end = keep(f"__avro_end{i}", start + _varint_length(number))
+            value = _zigzag_int(keep(f"__avro_bits{i}", _varint_bits(number, end - start)))
+        else:
+            number = keep(f"__avro_number{i}", _number(F.col(col), start, 4))
+            end = start + 4
+            value = _float_value(keep(f"__avro_bits{i}", _gathered(number, 4, 8)))
+        record.append(value.alias(field.name))
+    # A field cut short ends past the value's end, and so does every later one.
+    return df.withColumn(out, F.when(end == F.length(F.col(col)), F.struct(*record))).drop(*helpers)

@@ -366,7 +366,7 @@ def ride_avro_publish(spark: SparkSession, root: str, partitions: int = 8) -> Da
 def decode_avro_rides(messages: DataFrame) -> DataFrame:
     """The five ride fields of every Avro message that decodes; the others
     are counted and logged, then skipped."""
-    decoded = rides.decode_avro(messages).cache()
+    decoded = rides.decode_avro(messages).select("ride").cache()
     failed = decoded.where(F.col("ride").isNull()).count()
     if failed:
         log.warning("ride_avro_decode: %d messages failed to decode and were skipped", failed)
