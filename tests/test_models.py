@@ -102,6 +102,28 @@ def test_error_test_stops_the_build(spark, tmp_path):
         raise AssertionError("the build should stop")
 
 
+def test_build_keeps_trips_as_delivered(spark, tmp_path, monkeypatch):
+    raw = green_rows(spark, [
+        {"VendorID": 1, "lpep_pickup_datetime": T0, "PULocationID": 1, "DOLocationID": 3, "total_amount": 1.0},
+        {"VendorID": 1, "lpep_pickup_datetime": T0, "PULocationID": 1, "DOLocationID": 3, "total_amount": 2.0},
+        {"VendorID": None, "lpep_pickup_datetime": T0, "PULocationID": 1, "DOLocationID": 3, "total_amount": 4.0},
+    ])
+    yellow = raw.limit(0).withColumnsRenamed(
+        {"lpep_pickup_datetime": "tpep_pickup_datetime",
+         "lpep_dropoff_datetime": "tpep_dropoff_datetime"}).drop("ehail_fee", "trip_type")
+    plans, run_tests = [], core.trip_data_tests
+
+    def look(spark, green, *rest):
+        plans.append(green._jdf.queryExecution().executedPlan().toString())
+        return run_tests(spark, green, *rest)
+
+    monkeypatch.setattr(core, "trip_data_tests", look)
+    built = core.build_warehouse(spark, raw, yellow, zones(spark), str(tmp_path))
+    assert [float(r["revenue_monthly_total_amount"]) for r in built.mart.collect()] == [1.0]
+    typed, kept = plans[0].split("InMemoryTableScan", 1)
+    assert "decimal(38,9)" in typed and "decimal(38,9)" not in kept
+
+
 def test_duplicate_keys_tell_copies_from_collisions(spark):
     rows = [(1, T0, 1.0), (1, T0, 1.0), (1, T0 + dt.timedelta(seconds=1), 1.0),
             (1, T0 + dt.timedelta(seconds=1), 2.0), (None, T0, 1.0), (None, T0, 1.0)]

Warehouse build: keep the deduplicated trips as delivered, not as decimals

Symptom: monthly_zone_revenue kept every staged trip with nine exact decimals and its hashed id in memory, for the facts and the data tests.
Evidence: for 2.7 million raw trips each build kept 178 MB; in two runs an executor's peak memory was 2131 and 1760 MB, with 4.4 and 3.2 s of garbage collection, and 1057 and 1247 s of JVM CPU per GB of input.
Fix: the rows left after removing duplicates are kept instead, before they are typed; the facts make the decimals as they are written, and the tests compute only the columns they look at.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 1053 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.69 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3392 -> 3043 s, shuffle 11.64 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 15.29 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1102 -> 997 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.70 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tripworks.operators.layout import materialize
 from tripworks.operators.relational import join_roles
 from tripworks.plans.quality import DataTestFailure, ModelTests, raise_on_error, run_model_tests
-from tripworks.plans.staging import dim_zones, stage_fhv, stage_green, stage_yellow
+from tripworks.plans.staging import (GREEN_FEED, YELLOW_FEED, dim_zones, first_trips, stage_fhv, stage_green,
+                                     stage_yellow)
 
 ZONE_ROLES = {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"}
 
@@ -138,12 +139,17 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     The declared tests then run; with ``stop_on_error`` an error-severity
     failure raises :class:`~tripworks.plans.quality.DataTestFailure`.
     """
+    # No model has the landing file's name, so it is not kept either.
+    green_raw, yellow_raw = green_raw.drop("source_file"), yellow_raw.drop("source_file")
     stg_green = materialize(spark, stage_green(green_raw), "stg_green_tripdata", "view")
     stg_yellow = materialize(spark, stage_yellow(yellow_raw), "stg_yellow_tripdata", "view")
-    # The facts and the staging tests both read the staged trips: keep them
-    # (memory, spilling to disk) for the build instead of deduplicating twice.
-    for staged in (stg_green, stg_yellow):
-        staged.persist(StorageLevel.MEMORY_AND_DISK)
+    # The facts and the staging tests both read the staged trips: keep the rows
+    # behind them (memory, spilling to disk) for the build instead of deduplicating
+    # twice. Spark finds them in the views' plans. They are kept as delivered: exact
+    # decimals take more room, and only the facts need them.
+    kept = [first_trips(green_raw, GREEN_FEED), first_trips(yellow_raw, YELLOW_FEED)]
+    for trips in kept:
+        trips.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         zones = materialize(spark, dim_zones(seed), "dim_zones", "table", location)
         facts = materialize(spark, fact_trips(stg_green, stg_yellow, zones), "fact_trips",
@@ -153,8 +159,8 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
         report = trip_data_tests(spark, stg_green, stg_yellow, seed, mart, custom_tests)
         report = spark.createDataFrame(report.collect(), report.schema)
     finally:
-        for staged in (stg_green, stg_yellow):
-            staged.unpersist()
+        for trips in kept:
+            trips.unpersist()
     warehouse = Warehouse(stg_green, stg_yellow, zones, facts, mart, report)
     if stop_on_error:
         try:

@@ -42,14 +42,20 @@ def dedup_order(raw: DataFrame, feed: MeteredFeed) -> list[str]:
     return head + rest
 
 
+def first_trips(raw: DataFrame, feed: MeteredFeed) -> DataFrame:
+    """The raw trips that staging keeps: those with a vendor, one per vendor and
+    pickup time, the first by :func:`dedup_order`."""
+    return first_per_key(raw.where(F.col("VendorID").isNotNull()),
+                         ["VendorID", feed.pickup], dedup_order(raw, feed))
+
+
 def stage_metered(raw: DataFrame, feed: MeteredFeed) -> DataFrame:
     """Typed, deduplicated trips of a metered feed, with a trip id and payment label.
 
     Rows without a vendor are dropped; among rows sharing (vendor, pickup
     time) the first by :func:`dedup_order` is kept.
     """
-    kept = first_per_key(raw.where(F.col("VendorID").isNotNull()),
-                         ["VendorID", feed.pickup], dedup_order(raw, feed))
+    kept = first_trips(raw, feed)
     pickup_type = raw.schema[feed.pickup].dataType
     trip_type = F.col("trip_type") if feed.trip_type is None else F.lit(feed.trip_type)
     money = {c: F.col(c).cast(MONEY) for c in MONEY_COLUMNS}
